@@ -61,3 +61,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+def materialize(df):
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    Used for small intermediate tables that several later steps read, so the
+    fact scans under them run once and the lineage is cut (a lost executor
+    then re-reads the checkpoint instead of recomputing from the facts).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

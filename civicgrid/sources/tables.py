@@ -89,10 +89,13 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Project ``df`` onto ``schema``: cast present columns, add absent ones as NULL."""
+def conform(df: DataFrame, schema: StructType, keep: list[str] | None = None) -> DataFrame:
+    """Project ``df`` onto ``schema``: cast present columns, add absent ones as NULL.
+
+    Columns named in ``keep`` are carried in front unchanged.
+    """
     present = {f.name.lower(): f.name for f in df.schema.fields}
-    cols = []
+    cols = [F.col(k) for k in (keep or [])]
     for field in schema.fields:
         src = present.get(field.name.lower())
         if src is None:
@@ -102,11 +105,20 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One warehouse table under ``root`` as a typed DataFrame."""
+def read_table(spark: SparkSession, root: str, name: str, with_row_index: bool = False) -> DataFrame:
+    """One warehouse table under ``root`` as a typed DataFrame.
+
+    ``with_row_index`` adds ``row_index``, the row's 0-based position in its
+    Parquet file, taken from the reader's file metadata (no shuffle and no
+    ordering step), so repeated rows keep distinct identities.
+    """
     df = spark.read.parquet(table_path(root, name))
+    keep = None
+    if with_row_index:
+        df = df.withColumn("row_index", F.col("_metadata.row_index"))
+        keep = ["row_index"]
     if name in SCHEMAS:
-        return conform(df, schema_of(name))
+        return conform(df, schema_of(name), keep)
     return df
 
 
