@@ -9,6 +9,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -24,6 +25,8 @@ def duckdb_views(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
