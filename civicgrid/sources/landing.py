@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicgrid.functions.columns import dashboard_band, table_stat
+from civicgrid.functions.columns import dashboard_band
 
 # Python-style outer white space (str.strip), used where text must be trimmed
 # of new lines and tabs as well as spaces.
@@ -115,10 +115,11 @@ def alerts_by_district(feed_with_district: DataFrame, districts: DataFrame) -> D
     name, and those are equi-joined with the district names: the work is
     bounded by text length, not by the product of the two tables.
     """
-    longest = table_stat(districts, F.max(F.length("district")))
+    # Longest district name: one number, needed inside the array expressions.
+    longest = districts.agg(F.max(F.length("district"))).first()[0] or 0
     text = F.col("alert_district")
     n = F.length(text)
-    lengths = F.sequence(F.lit(0), F.least(n, F.coalesce(longest, F.lit(0))))
+    lengths = F.sequence(F.lit(0), F.least(n, F.lit(int(longest))))
     subs = F.array_distinct(
         F.flatten(
             F.transform(
