@@ -24,6 +24,11 @@ FILLED = [f"{c}__f" for c in MODEL_FEATURES]
 SEED = 42
 
 
+def class1(probability) -> F.Column:
+    """Class-1 probability; 0 when the model only ever saw the negative class."""
+    return F.coalesce(F.get(vector_to_array(probability), 1), F.lit(0.0))
+
+
 def _base_stages() -> list:
     return [
         Imputer(inputCols=MODEL_FEATURES, outputCols=FILLED, strategy="mean"),
@@ -82,7 +87,7 @@ def fit_boosting(train: DataFrame) -> PipelineModel:
 def class1_probability(model: PipelineModel, rows: DataFrame, out: str = "p") -> DataFrame:
     scored = model.transform(rows)
     keep = [c for c in rows.columns]
-    return scored.select(*keep, vector_to_array("probability")[1].alias(out))
+    return scored.select(*keep, class1(F.col("probability")).alias(out))
 
 
 class KernelSVM:

@@ -211,8 +211,14 @@ def outbreak_notebook_training(spark: SparkSession, root: str) -> DataFrame:
     fit_rows, cal_rows = OM.latest_rows(train, max(1, n // 10))
     test_x = test.select(*KEY, *O.MODEL_FEATURES, O.LABEL)
     results = []
+    classes = fit_rows.agg(F.count_distinct(O.LABEL)).first()[0]
     for name in ["random_forest", "boosting", "svm"]:
-        if name == "svm":
+        if classes < 2:
+            # A training window with one class cannot separate anything: every
+            # candidate scores the training positive share.
+            share = fit_rows.agg(F.avg(O.LABEL)).first()[0] or 0.0
+            scored = test_x.withColumn("p", F.lit(float(share)))
+        elif name == "svm":
             svm = OM.KernelSVM().fit(fit_rows)
             cal = OM.Calibrator().fit(svm.margin(cal_rows))
             scored = cal.apply(svm.margin(test_x))

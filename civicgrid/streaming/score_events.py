@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicgrid.functions.columns import outbreak_band, round_half_even
+from civicgrid.operators.outbreak_models import class1
 from civicgrid.operators.outbreak_panel import MODEL_FEATURES
 from civicgrid.sources.tables import schema_of
 
@@ -138,7 +139,7 @@ def rejects(events: DataFrame) -> DataFrame:
 def score(decoded: DataFrame, model: PipelineModel) -> DataFrame:
     """Class-1 probability and rounded percentage of each decoded event."""
     scored = model.transform(decoded)
-    raw = vector_to_array("probability")[1]
+    raw = class1(F.col("probability"))
     return scored.select(*decoded.columns, raw.alias("raw_score")).withColumn(
         "risk_pct", round_half_even(100.0 * F.col("raw_score"), 2)
     )
