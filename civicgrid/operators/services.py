@@ -86,6 +86,14 @@ def daily_resolved(requests: DataFrame, as_of) -> DataFrame:
 def _calendar(arrivals: DataFrame, as_of) -> DataFrame:
     """Every day from each group's first arrival to ``as_of``."""
     firsts = arrivals.groupBy(*GROUP).agg(F.min("req_day").alias("first_day"))
+    # The groups are few but each expands to one row per calendar day, so
+    # spread them over a fixed number of partitions before the explode;
+    # adaptive execution would otherwise merge the tiny pre-explode shuffle
+    # into one task and run the whole dense panel there. The count differs
+    # from the aggregate's so the planner keeps this repartition, and the
+    # window below reuses it.
+    n = 2 * int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = firsts.repartition(n, *GROUP)
     return firsts.select(
         *GROUP, F.explode(F.sequence(F.col("first_day"), _date(as_of))).alias("req_day")
     )
@@ -148,12 +156,72 @@ FORECAST_COLUMNS = [
 ]
 
 
+def latest_panel_row(requests: DataFrame, as_of, count_all_resolutions: bool = False) -> DataFrame:
+    """The daily panel's ``as_of`` row of every group, without building the panel.
+
+    Every rolling statistic on that row covers the last N days before
+    ``as_of`` (fewer when the group started later), and the backlog is the
+    difference of the group's totals, so one aggregation over the sparse
+    per-day aggregates gives exactly the values the dense panel would hold on
+    its last day. This avoids materialising one row per group and calendar
+    day, which typo dates can stretch over a century.
+    """
+    d = _date(as_of)
+    keys = GROUP + ["req_day"]
+    arrivals = daily_arrivals(requests, as_of)
+    resolved = daily_resolved(requests, as_of)
+    if count_all_resolutions:
+        firsts = arrivals.groupBy(*GROUP).agg(F.min("req_day").alias("__first"))
+        res = (
+            resolved.join(firsts, GROUP, "inner")
+            .where((F.col("req_day") >= F.col("__first")) & (F.col("req_day") <= d))
+            .drop("__first")
+        )
+        days = arrivals.join(res, keys, "full")
+    else:
+        days = arrivals.join(resolved, keys, "left")
+    age = F.datediff(d, F.col("req_day"))
+
+    def within(n: int, c: str):
+        return F.when(age < n, F.col(c))
+
+    g = days.groupBy(*GROUP).agg(
+        F.min(F.when(F.col("req_count").isNotNull(), F.col("req_day"))).alias("first_day"),
+        F.sum("req_count").alias("arrived"),
+        F.sum("resolved_count").alias("closed"),
+        F.sum(within(7, "req_count")).alias("last7"),
+        F.sum(within(14, "req_count")).alias("last14"),
+        F.sum(within(28, "req_count")).alias("last28"),
+        F.sum(F.when((age >= 7) & (age < 14), F.col("req_count"))).alias("prev7"),
+        F.avg(within(7, "avg_sat")).alias("avg_sat_7d"),
+        F.avg(within(28, "sla_breach_rate")).alias("sla_breach_rate_28d"),
+    )
+    span = F.datediff(d, F.col("first_day")) + 1
+
+    def mean(total: str, n: int):
+        return F.coalesce(F.col(total), F.lit(0)) / F.least(span, F.lit(n)).cast("double")
+
+    prev7 = F.coalesce(F.col("prev7"), F.lit(0))
+    return g.where(F.col("first_day").isNotNull()).select(
+        *GROUP,
+        d.alias("req_day"),
+        F.greatest(F.col("arrived") - F.coalesce(F.col("closed"), F.lit(0)), F.lit(0)).cast("double").alias("open_eod"),
+        mean("last7", 7).alias("req_count_7d_ma"),
+        mean("last14", 14).alias("req_count_14d_ma"),
+        mean("last28", 28).alias("req_count_28d_ma"),
+        F.when(prev7 == 0, F.lit(0.0))
+        .otherwise((F.coalesce(F.col("last7"), F.lit(0)) - prev7) / prev7)
+        .alias("wow_change_pct"),
+        "avg_sat_7d",
+        "sla_breach_rate_28d",
+    )
+
+
 def forecasts(requests: DataFrame, as_of, count_all_resolutions: bool = False) -> DataFrame:
     """Per district and service: next-week and next-month demand, SLA breach,
-    satisfaction and backlog clearance time, read off the panel's ``as_of`` row."""
+    satisfaction and backlog clearance time, from the panel's ``as_of`` row."""
     require_columns(requests, ["request_date", "district"])
-    panel = daily_panel(requests, as_of, count_all_resolutions)
-    latest = panel.where(F.col("req_day") == _date(as_of))
+    latest = latest_panel_row(requests, as_of, count_all_resolutions)
     ma7 = F.col("req_count_7d_ma")
     rate = F.col("sla_breach_rate_28d")
     next7 = 7.0 * ma7 * clip(1.0 + 0.5 * F.col("wow_change_pct"), 0.5, 1.5)
