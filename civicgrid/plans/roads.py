@@ -9,7 +9,7 @@ from civicgrid.operators import roads as R
 from civicgrid.operators import road_models as M
 from civicgrid.operators import services as S
 from civicgrid.operators import store
-from civicgrid.plans.services import ROAD_DEMAND_TYPES
+from civicgrid.plans.services import ROAD_DEMAND_TYPES, ROAD_RECENT_DEMAND_SQL
 from civicgrid.sources.tables import Tables
 
 DEFAULT_AS_OF = "2024-09-30"
@@ -242,3 +242,110 @@ SELECT t.district, t.year, t.vehicles, k.road_km,
        CASE WHEN k.road_km <> 0 THEN t.vehicles / k.road_km END AS vehicle_density_per_km
 FROM totals t LEFT JOIN km k USING (district)
 """
+
+
+def _nn(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+def _clamp(x: str, lo: float, hi: float) -> str:
+    return f"CASE WHEN ({x}) < {lo} THEN {lo} WHEN ({x}) > {hi} THEN {hi} ELSE ({x}) END"
+
+
+def _mm(c: str, st: str = "st") -> str:
+    lo, hi = f"{st}.lo_{c}", f"{st}.hi_{c}"
+    return (
+        f"CASE WHEN {lo} IS NULL OR {hi} = {lo} OR isinf({lo}) OR isinf({hi}) THEN 0.0 "
+        f"ELSE ({c} - {lo}) / ({hi} - {lo}) END"
+    )
+
+
+def _stats(cols: list[str], src: str) -> str:
+    parts = ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in cols)
+    return f"SELECT {parts} FROM {src}"
+
+
+_IMPACT_COLS = ["traffic_volume_daily", "vehicle_density_per_km", "road_length_km", "rainfall_mm_last_month"]
+
+_FEATURES = f"""
+r AS (SELECT DISTINCT ON (road_id) * FROM infrastructure_roads),
+cmax AS (SELECT max({_nn('condition_score')}) AS m FROM r),
+demand AS ({ROAD_RECENT_DEMAND_SQL}),
+dens AS ({ROAD_VEHICLE_DENSITY_SQL}),
+rain AS ({ROAD_MONTH_RAINFALL_SQL}),
+bud AS ({LATEST_DISTRICT_BUDGET_SQL}),
+base AS (
+  SELECT r.road_id, r.district, {_nn('r.road_length_km')} AS road_length_km, r.surface_type,
+         {_nn('r.condition_score')} AS condition_score, {_nn('r.traffic_volume_daily')} AS traffic_volume_daily,
+         date_diff('day', r.last_maintenance_date, DATE '2024-09-30')::INTEGER AS days_since_maintenance,
+         dens.vehicle_density_per_km, rain.rainfall_mm_last_month,
+         coalesce(demand.recent_demand, 0)::DOUBLE AS svc_reports_last_qtr,
+         bud.budget_utilization_ratio, bud.total_budget_allocated_cr,
+         {_clamp("100 - (CASE WHEN cmax.m <= 1 THEN 100.0 WHEN cmax.m <= 10 THEN 10.0 ELSE 1.0 END) * " + _nn('r.condition_score'), 0.0, 100.0)} AS cond_severity
+  FROM r
+  LEFT JOIN demand ON demand.district = r.district
+  LEFT JOIN dens ON dens.district = r.district
+  LEFT JOIN rain ON rain.district = r.district
+  LEFT JOIN bud ON bud.district = r.district
+  CROSS JOIN cmax
+),
+st AS ({_stats(_IMPACT_COLS, 'base')}),
+features AS (
+  SELECT road_id, district, road_length_km, surface_type, condition_score, traffic_volume_daily,
+         days_since_maintenance, vehicle_density_per_km, rainfall_mm_last_month, svc_reports_last_qtr,
+         budget_utilization_ratio, total_budget_allocated_cr,
+         coalesce({_clamp(
+             "100 * (0.85 * (0.6 * " + _mm('traffic_volume_daily') + " + 0.3 * " + _mm('vehicle_density_per_km')
+             + " + 0.1 * " + _mm('road_length_km') + ") + 0.15 * " + _mm('rainfall_mm_last_month') + ")", 0.0, 100.0)}, 0.0)
+           AS traffic_impact_0_100,
+         cond_severity
+  FROM base, st
+)"""
+
+ROAD_FEATURES_SQL = "WITH " + _FEATURES + "\nSELECT * FROM features\n"
+
+_RULE_COLS = ["cond_severity", "traffic_volume_daily", "days_since_maintenance", "svc_reports_last_qtr"]
+
+_RULES = _FEATURES + f""",
+st2 AS ({_stats(_RULE_COLS, 'features')}),
+scaled AS (
+  SELECT features.*,
+         {_mm('cond_severity', 'st2')} AS mm_sev, {_mm('traffic_volume_daily', 'st2')} AS mm_traffic,
+         {_mm('days_since_maintenance', 'st2')} AS mm_days, {_mm('svc_reports_last_qtr', 'st2')} AS mm_svc
+  FROM features, st2
+),
+probs AS (
+  SELECT *, {_clamp("0.15 + 0.85 * (0.4 * mm_sev + 0.25 * mm_traffic + 0.2 * mm_days + 0.15 * mm_svc)", 0.0, 1.0)} AS p
+  FROM scaled
+),
+rules AS (
+  SELECT road_id, district, p AS repair_probability_90d,
+         road_length_km * CASE lower(trim(surface_type)) WHEN 'asphalt' THEN 0.8 WHEN 'concrete' THEN 1.2
+                                WHEN 'gravel' THEN 0.3 WHEN 'dirt' THEN 0.2 ELSE 0.7 END AS repair_cost_estimate_cr,
+         traffic_impact_0_100,
+         CASE WHEN p IS NULL OR mm_sev IS NULL THEN NULL
+              ELSE {_clamp("100 * (0.5 * p + 0.3 * traffic_impact_0_100 / 100 + 0.18 * mm_sev + 0.02 * coalesce(mm_svc, 0))", 0.0, 100.0)}
+         END AS priority_rank_0_100
+  FROM probs
+)"""
+
+ROAD_RULE_SCORES_SQL = "WITH " + _RULES + "\nSELECT * FROM rules\n"
+
+ROAD_DISTRICT_SUMMARY_SQL = "WITH " + _RULES + """,
+s AS (SELECT coalesce(district, 'Unknown') AS d, * FROM rules),
+top AS (
+  SELECT d, road_id || ' (Urgency: ' || coalesce(round_even(priority_rank_0_100, 0), 0)::BIGINT || '%)' AS line,
+         row_number() OVER (PARTITION BY d ORDER BY priority_rank_0_100 DESC NULLS LAST, road_id) AS rn
+  FROM s
+)
+SELECT s.d AS district,
+       count(*) FILTER (WHERE repair_probability_90d >= 0.8 OR priority_rank_0_100 >= 80)::BIGINT AS critical_roads,
+       round_even(100 * avg(repair_probability_90d), 2) AS avg_prob_pct,
+       round_even(sum(repair_probability_90d * CASE WHEN repair_cost_estimate_cr < 0 THEN 0
+                                                    ELSE repair_cost_estimate_cr END), 2) AS backlog_cr,
+       round_even(avg(traffic_impact_0_100), 1) AS avg_impact,
+       any_value(top.line) AS top_factor_line,
+       'Critical Roads: ' || count(*) FILTER (WHERE repair_probability_90d >= 0.8 OR priority_rank_0_100 >= 80) AS alert_title
+FROM s JOIN top ON top.d = s.d AND top.rn = 1
+GROUP BY s.d
+"""

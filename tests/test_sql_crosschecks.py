@@ -26,6 +26,9 @@ CASES = [
     (roads, "road_vehicle_density"),
     (roads, "road_month_rainfall"),
     (roads, "road_repair_labels"),
+    (roads, "road_features"),
+    (roads, "road_rule_scores"),
+    (roads, "road_district_summary"),
     (safety, "env_stress"),
 ]
 
