@@ -73,6 +73,18 @@ def crime_weekly(safety: DataFrame) -> DataFrame:
     )
 
 
+def crime_wide(long: DataFrame, keys: list[str], types: list[str]) -> DataFrame:
+    """Wide form of per-type crime counts: one ``crime_<type>`` column per given
+    type, 0 where a key has none. The type list is passed in, so the output
+    schema does not depend on the data."""
+    return (
+        long.groupBy(*keys)
+        .pivot("crime_type", types)
+        .agg(F.sum("count"))
+        .select(*keys, *[F.coalesce(F.col(f"`{t}`"), F.lit(0)).cast("bigint").alias(f"crime_{t}") for t in types])
+    )
+
+
 def crime_district_totals(safety: DataFrame) -> DataFrame:
     """All-time crime counts per district and crime type."""
     rows = safety.withColumn("district_norm", district_key("district")).where(

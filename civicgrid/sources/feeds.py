@@ -50,3 +50,15 @@ def first_available(
         except Exception:
             continue
     return spark.createDataFrame([], schema)
+
+
+def read_first_json(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """The first of ``paths`` that holds a readable JSON document or JSON Lines
+    file with at least one row, read with ``schema``; empty when none does."""
+    cands = []
+    for path in paths:
+        try:
+            cands.append(spark.read.schema(schema).option("multiLine", "true").json(path))
+        except Exception:
+            cands.append(None)
+    return first_available(spark, cands, schema)

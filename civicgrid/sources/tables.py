@@ -105,14 +105,30 @@ def conform(df: DataFrame, schema: StructType, keep: list[str] | None = None) ->
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, root: str, name: str, with_row_index: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    with_row_index: bool = False,
+    limit: int | None = None,
+    optional: bool = False,
+) -> DataFrame:
     """One warehouse table under ``root`` as a typed DataFrame.
 
     ``with_row_index`` adds ``row_index``, the row's 0-based position in its
     Parquet file, taken from the reader's file metadata (no shuffle and no
-    ordering step), so repeated rows keep distinct identities.
+    ordering step), so repeated rows keep distinct identities. ``limit``
+    caps the rows read (for sampling runs); an ``optional`` table that cannot
+    be read comes back as an empty frame of its declared schema.
     """
-    df = spark.read.parquet(table_path(root, name))
+    try:
+        df = spark.read.parquet(table_path(root, name))
+    except Exception:
+        if not optional or name not in SCHEMAS:
+            raise
+        return spark.createDataFrame([], schema_of(name))
+    if limit is not None:
+        df = df.limit(limit)
     keep = None
     if with_row_index:
         df = df.withColumn("row_index", F.col("_metadata.row_index"))
