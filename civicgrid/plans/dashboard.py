@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,21 +26,47 @@ class Dashboard:
 
     def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, now: str = PL.DEFAULT_NOW):
         self.spark = spark
-        t = Tables(spark, root)
-        self.t = t
-        road_summary = R.district_summary(R.rule_scores(PR._features(t, as_of)))
-        self.road_summary = materialize(road_summary)
-        self.records = R.district_records(self.road_summary)
-        self.stations = materialize(PS._stations(t, as_of))
-        self.safety_summary = materialize(Y.district_summary(self.stations))
-        self.safety_backfill = Y.summary_backfill(self.stations, self.safety_summary)
-        self.forecasts = materialize(S.forecasts(t.requests, as_of))
-        self.services_summary = S.district_summary(self.forecasts)
-        self.services_weekly = S.weekly_summary(self.forecasts)
-        self.alerts = L.alert_documents(t.landing)
+        self.t = Tables(spark, root)
+        self.as_of = as_of
+        self.alerts = L.alert_documents(self.t.landing)
         self.feed = L.alert_feed(self.alerts, now)
         self.latest = L.latest_alerts(self.alerts, PL.ALERT_LIMIT)
 
+    # Each pipeline output is built (and checkpointed) only when a table
+    # needs it, and at most once per dashboard run.
+
+    @cached_property
+    def road_summary(self) -> DataFrame:
+        return materialize(R.district_summary(R.rule_scores(PR._features(self.t, self.as_of))))
+
+    @property
+    def records(self) -> DataFrame:
+        return R.district_records(self.road_summary)
+
+    @cached_property
+    def stations(self) -> DataFrame:
+        return materialize(PS._stations(self.t, self.as_of))
+
+    @cached_property
+    def safety_summary(self) -> DataFrame:
+        return materialize(Y.district_summary(self.stations))
+
+    @property
+    def safety_backfill(self) -> DataFrame:
+        return Y.summary_backfill(self.stations, self.safety_summary)
+
+    @cached_property
+    def forecasts(self) -> DataFrame:
+        return materialize(S.forecasts(self.t.requests, self.as_of))
+
+    @property
+    def services_summary(self) -> DataFrame:
+        return S.district_summary(self.forecasts)
+
+    @property
+    def services_weekly(self) -> DataFrame:
+        return S.weekly_summary(self.forecasts)
+
     def cross_features(self) -> DataFrame:
         return RP.cross_domain_features(self.records, self.safety_backfill, self.services_weekly)
 
