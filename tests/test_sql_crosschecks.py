@@ -30,6 +30,9 @@ CASES = [
     (roads, "road_rule_scores"),
     (roads, "road_district_summary"),
     (safety, "env_stress"),
+    (safety, "safety_hotspot_batch"),
+    (safety, "safety_district_summary"),
+    (safety, "safety_summary_backfill"),
 ]
 
 
