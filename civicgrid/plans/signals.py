@@ -310,3 +310,185 @@ days AS (
 SELECT d.district_norm, d.report_date, d.week_start, e.pm25_level, e.pm10_level, e.air_quality_index
 FROM days d LEFT JOIN env e USING (district_norm, week_start)
 """
+
+
+# Per-report list of {t: crime type, n: positive per-type total} from the
+# crime JSON (same rules as the report total of the safety job).
+_CRIME_LIST_SQL = """(
+  SELECT list({'t': t, 'n': n}) FROM (
+    SELECT t, sum(c) AS n FROM (
+      SELECT json_extract_string(e, '$.type') AS t,
+             CASE WHEN NOT json_exists(e, '$.count') THEN 1
+                  WHEN TRY_CAST(json_extract_string(e, '$.count') AS DOUBLE) IS NULL
+                    OR isnan(TRY_CAST(json_extract_string(e, '$.count') AS DOUBLE))
+                    OR abs(TRY_CAST(json_extract_string(e, '$.count') AS DOUBLE)) >= 9.0e18 THEN 0
+                  ELSE trunc(TRY_CAST(json_extract_string(e, '$.count') AS DOUBLE))::BIGINT END AS c
+      FROM unnest(CASE WHEN json_valid(s.crime_reports) AND ltrim(s.crime_reports) LIKE '[%'
+                       THEN json_extract(s.crime_reports, '$[*]') ELSE [] END) AS u(e)
+      WHERE json_type(e) = 'OBJECT'
+    ) WHERE t IS NOT NULL AND t <> '' AND c <> 0
+    GROUP BY t HAVING sum(c) > 0
+  )
+)"""
+
+_CRIME_ROWS = f"""
+crime_rows AS (
+  SELECT district_norm, week_start, last_updated, x.t AS crime_type, x.n AS n
+  FROM (
+    SELECT {_norm_sql('s.district')} AS district_norm, {_week_sql('s.last_updated')} AS week_start,
+           s.last_updated, unnest({_CRIME_LIST_SQL}) AS x
+    FROM public_safety_reports s
+  )
+  WHERE district_norm IS NOT NULL
+)"""
+
+CRIME_WEEKLY_SQL = "WITH " + _CRIME_ROWS + """
+SELECT district_norm, week_start, crime_type, sum(n)::BIGINT AS count
+FROM crime_rows WHERE last_updated IS NOT NULL
+GROUP BY district_norm, week_start, crime_type HAVING sum(n) > 0
+"""
+
+CRIME_DISTRICT_TOTALS_SQL = "WITH " + _CRIME_ROWS + """
+SELECT district_norm, crime_type, sum(n)::BIGINT AS count
+FROM crime_rows GROUP BY district_norm, crime_type HAVING sum(n) > 0
+"""
+
+_SOURCES = f"""
+hw AS ({HEALTH_WEEKLY_SQL}),
+ew AS ({ENV_WEEKLY_SQL}),
+sw AS ({SERVICES_WEEKLY_SQL}),
+cw AS ({CRIME_WEEKLY_SQL}),
+tagged AS (
+  SELECT DISTINCT district_norm, week_start, 'health' AS source FROM hw
+  UNION ALL SELECT DISTINCT district_norm, week_start, 'env' FROM ew
+  UNION ALL SELECT DISTINCT district_norm, week_start, 'services' FROM sw
+  UNION ALL SELECT DISTINCT district_norm, week_start, 'safety' FROM cw
+),
+keys AS (SELECT district_norm, list_sort(list(DISTINCT source)) AS sources FROM tagged GROUP BY district_norm),
+pop AS ({POPULATION_DEDUPE_SQL})"""
+
+SIGNAL_DISTRICT_KEYS_SQL = "WITH " + _SOURCES + "\nSELECT district_norm, sources FROM keys\n"
+
+DISTRICT_KEY_OVERLAP_SQL = "WITH " + _SOURCES + """
+SELECT district_norm FROM keys WHERE district_norm IN (SELECT district_norm FROM pop)
+"""
+
+DISTRICT_KEY_GAPS_SQL = "WITH " + _SOURCES + """
+SELECT district_norm, 'missing_population' AS gap FROM keys
+WHERE district_norm NOT IN (SELECT district_norm FROM pop)
+UNION ALL
+SELECT district_norm, 'missing_signal' FROM pop
+WHERE district_norm NOT IN (SELECT district_norm FROM keys)
+"""
+
+SOURCE_PROFILE_SQL = "WITH " + _SOURCES + """
+SELECT source, count(*)::BIGINT AS rows, count(DISTINCT district_norm)::BIGINT AS districts,
+       min(week_start) AS first_week, max(week_start) AS last_week
+FROM tagged GROUP BY source
+"""
+
+_FILL = ["patient_inflow_mean", *O.ENV_MEANS]
+
+
+def _fill_sql(c: str) -> str:
+    return (
+        f"coalesce(last_value({c} IGNORE NULLS) OVER (PARTITION BY district_norm ORDER BY week_start "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), "
+        f"first_value({c} IGNORE NULLS) OVER (PARTITION BY district_norm ORDER BY week_start "
+        f"ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS {c}"
+    )
+
+
+_PANEL = _SOURCES + f""",
+grid AS (
+  SELECT k.district_norm, w.week_start
+  FROM (SELECT district_norm FROM keys WHERE district_norm IN (SELECT district_norm FROM pop)) k,
+       (SELECT DISTINCT week_start FROM tagged) w
+),
+joined AS (
+  SELECT g.district_norm, g.week_start,
+         coalesce(hw.health_events, 0)::BIGINT AS health_events, coalesce(hw.outbreak_count, 0)::BIGINT AS outbreak_count,
+         coalesce(sw.services_events, 0)::BIGINT AS services_events, coalesce(sw.complaint_count, 0)::BIGINT AS complaint_count,
+         hw.patient_inflow_mean, {", ".join("ew." + c for c in O.ENV_MEANS)},
+         pop.total_population, pop.population_density_per_sqkm, pop.avg_household_size
+  FROM grid g
+  LEFT JOIN hw USING (district_norm, week_start)
+  LEFT JOIN ew USING (district_norm, week_start)
+  LEFT JOIN sw USING (district_norm, week_start)
+  LEFT JOIN pop USING (district_norm)
+),
+filled AS (
+  SELECT district_norm, week_start, health_events, outbreak_count, services_events, complaint_count,
+         {", ".join(_fill_sql(c) for c in _FILL)},
+         total_population, population_density_per_sqkm, avg_household_size
+  FROM joined
+),
+med AS (SELECT {", ".join(f"median({c}) AS m_{c}" for c in _FILL)} FROM filled),
+panel AS (
+  SELECT district_norm, week_start, health_events, outbreak_count, services_events, complaint_count,
+         {", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in _FILL)},
+         total_population, population_density_per_sqkm, avg_household_size
+  FROM filled, med
+),
+features AS (
+  SELECT *,
+    {", ".join(
+        f"avg({src}) OVER (PARTITION BY district_norm ORDER BY week_start ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING) AS {dst}_roll_{n}w"
+        for src, dst in (("pm25_level", "pm25"), ("patient_inflow_mean", "patient_inflow")) for n in (1, 2, 4))},
+    CASE WHEN coalesce(sum(outbreak_count) OVER (PARTITION BY district_norm ORDER BY week_start
+                       ROWS BETWEEN 1 FOLLOWING AND 2 FOLLOWING), 0) > 0 THEN 1 ELSE 0 END::INTEGER AS outbreak_next_14d
+  FROM panel
+),
+complete AS (
+  SELECT * FROM features WHERE {" AND ".join(f"{c} IS NOT NULL" for c in O.MODEL_FEATURES)}
+),
+cut AS (SELECT quantile_cont(date_diff('day', DATE '1970-01-01', week_start), 0.8) AS c FROM complete),
+split AS (
+  SELECT complete.*, CASE WHEN date_diff('day', DATE '1970-01-01', week_start) <= cut.c THEN 'train' ELSE 'test' END AS split
+  FROM complete, cut
+)"""
+
+OUTBREAK_WEEKLY_PANEL_SQL = "WITH " + _PANEL + f"\nSELECT {', '.join(O.PANEL_COLUMNS)} FROM panel\n"
+
+OUTBREAK_TRAINING_FEATURES_SQL = "WITH " + _PANEL + f"\nSELECT {', '.join(O.FEATURE_COLUMNS)} FROM features\n"
+
+OUTBREAK_TIME_SPLIT_SQL = "WITH " + _PANEL + "\nSELECT district_norm, week_start, split FROM split\n"
+
+LABEL_BALANCE_SQL = "WITH " + _PANEL + """
+SELECT 'all' AS scope, count(*)::BIGINT AS rows, count(*) FILTER (WHERE outbreak_count > 0)::BIGINT AS outbreak_cells,
+       avg(outbreak_next_14d) AS positive_rate FROM features
+UNION ALL
+SELECT split, count(*)::BIGINT, count(*) FILTER (WHERE outbreak_count > 0)::BIGINT, avg(outbreak_next_14d)
+FROM split GROUP BY split
+"""
+
+JOIN_COVERAGE_SQL = "WITH " + _PANEL + """,
+cells AS (SELECT count(*) AS n FROM panel)
+SELECT t.source, count(*)::BIGINT AS hits, any_value(cells.n)::BIGINT AS cells, count(*) / any_value(cells.n) AS share
+FROM panel p JOIN tagged t USING (district_norm, week_start), cells
+GROUP BY t.source
+"""
+
+NULL_COVERAGE_SQL = "WITH " + _PANEL + ",\nlong AS (\n" + "\n  UNION ALL ".join(
+    f"SELECT district_norm, '{c}' AS column_name, CASE WHEN {c} IS NULL THEN 0.0 ELSE 1.0 END AS present FROM features"
+    for c in O.MODEL_FEATURES
+) + """
+)
+SELECT NULL::VARCHAR AS district_norm, column_name, avg(present) AS coverage FROM long GROUP BY column_name
+UNION ALL
+SELECT district_norm, column_name, avg(present) FROM long GROUP BY district_norm, column_name
+"""
+
+OUTBREAK_FUTURE_LABELS_SQL = "WITH " + _PANEL + f""",
+outbreaks AS (
+  SELECT DISTINCT {_norm_sql('district')} AS district_norm, report_date AS d
+  FROM health_facilities
+  WHERE report_date IS NOT NULL AND lower(trim(disease_outbreak)) IS NOT NULL
+    AND lower(trim(disease_outbreak)) NOT IN ('', 'none', 'null', 'nan')
+)
+SELECT p.district_norm, p.week_start,
+       CASE WHEN EXISTS (SELECT 1 FROM outbreaks o WHERE o.district_norm = p.district_norm
+                         AND o.d > p.week_start AND o.d <= p.week_start + INTERVAL 14 DAY) THEN 1 ELSE 0 END::INTEGER
+         AS has_future_outbreak
+FROM panel p
+"""

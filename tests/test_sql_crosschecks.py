@@ -21,6 +21,19 @@ CASES = [
     (signals, "district_key_normalize"),
     (signals, "outbreak_top_values"),
     (signals, "week_aligned_env"),
+    (signals, "crime_weekly"),
+    (signals, "crime_district_totals"),
+    (signals, "signal_district_keys"),
+    (signals, "district_key_overlap"),
+    (signals, "district_key_gaps"),
+    (signals, "source_profile"),
+    (signals, "outbreak_weekly_panel"),
+    (signals, "outbreak_training_features"),
+    (signals, "outbreak_time_split"),
+    (signals, "label_balance"),
+    (signals, "join_coverage"),
+    (signals, "null_coverage"),
+    (signals, "outbreak_future_labels"),
     (roads, "fiscal_year_parse"),
     (roads, "latest_district_budget"),
     (roads, "road_vehicle_density"),
