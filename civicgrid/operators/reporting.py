@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicgrid.functions.columns import clip, dashboard_band, table_stat
+from civicgrid.functions.columns import clip, dashboard_band, num, table_stat
 
 CROSS_FEATURES = [
     "backlog_cr", "avg_impact", "critical_roads_count", "safety_risk", "efficiency", "resolution",
@@ -76,8 +76,8 @@ def ridge_fill(features: DataFrame, records: DataFrame) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, latest: DataFrame, records: DataFrame, services: DataFrame, budgets: DataFrame) -> DataFrame:
     """The four headline figures as one row of scalar aggregates."""
-    alloc = F.col("total_budget_allocated_cr")
-    amount = F.when(alloc.isNull() | (alloc == 0), F.col("budget_utilized_cr")).otherwise(alloc)
+    alloc = num("total_budget_allocated_cr")
+    amount = F.when(alloc.isNull() | (alloc == 0), num("budget_utilized_cr")).otherwise(alloc)
     high = table_stat(records, F.count_if(F.col("level") == "high"))
     total = table_stat(records, F.count(F.lit(1)))
     return spark.range(1).select(

@@ -14,6 +14,7 @@ from civicgrid.operators import services as S
 from civicgrid.plans import landing as PL
 from civicgrid.plans import roads as PR
 from civicgrid.plans import safety as PS
+from civicgrid.plans import services as PSV
 from civicgrid.session import materialize
 from civicgrid.sources import landing as L
 from civicgrid.sources.tables import Tables
@@ -272,3 +273,49 @@ def dashboard_build(spark: SparkSession, root: str) -> DataFrame:
     from civicgrid.session import work_dir
 
     return run_dashboard_build(spark, root, work_dir(spark, "dashboard"))
+
+
+def _nn(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+HEADLINE_KPIS_SQL = f"""
+WITH la AS ({PL.LATEST_ALERTS_SQL}),
+rs AS ({PR.ROAD_DISTRICT_SUMMARY_SQL}),
+ss AS ({PSV.SERVICES_DISTRICT_SUMMARY_SQL})
+SELECT (SELECT count(*) FILTER (WHERE level = 'critical') FROM la)::BIGINT AS critical_alerts,
+       (SELECT count(*) FILTER (WHERE critical_roads > 0) / greatest(count(*), 1) FROM rs)::DOUBLE AS high_risk_share,
+       (SELECT coalesce(sum(pending), 0) FROM ss)::BIGINT AS pending_total,
+       (SELECT sum(CASE WHEN {_nn('total_budget_allocated_cr')} IS NULL OR total_budget_allocated_cr = 0
+                        THEN {_nn('budget_utilized_cr')} ELSE total_budget_allocated_cr END)
+        FROM department_budgets) AS budget_total_cr
+"""
+
+KPI_BACKFILL_SQL = f"""
+WITH af AS ({PL.ALERT_FEED_SQL}),
+rs AS ({PR.ROAD_DISTRICT_SUMMARY_SQL})
+SELECT (SELECT count(*) FILTER (WHERE level = 'critical') FROM af)::BIGINT AS critical_alerts,
+       (SELECT count(*) FILTER (WHERE avg_prob_pct >= 50) FROM rs)::BIGINT AS high_risk_districts,
+       true AS supplied
+"""
+
+CROSS_DOMAIN_FEATURES_SQL = f"""
+WITH rs AS ({PR.ROAD_DISTRICT_SUMMARY_SQL}),
+sb AS ({PS.SAFETY_SUMMARY_BACKFILL_SQL}),
+sw AS ({PSV.SERVICES_WEEKLY_SUMMARY_SQL}),
+keys AS (
+  SELECT district FROM rs UNION SELECT district FROM sb UNION SELECT district FROM sw
+)
+SELECT k.district,
+       coalesce(rs.backlog_cr, 0)::DOUBLE AS backlog_cr, coalesce(rs.avg_impact, 0)::DOUBLE AS avg_impact,
+       coalesce(rs.critical_roads, 0)::DOUBLE AS critical_roads_count,
+       coalesce(sb.risk, 0)::DOUBLE AS safety_risk, coalesce(sb.efficiency, 0)::DOUBLE AS efficiency,
+       coalesce(sb.resolution, 0)::DOUBLE AS resolution, coalesce(sb.hotspots, 0)::DOUBLE AS hotspots,
+       coalesce(sw.volume_7d, 0)::DOUBLE AS volume_7d, coalesce(sw.avg_eta_days, 0)::DOUBLE AS avg_eta_days,
+       coalesce(sw.avg_satisfaction, 0)::DOUBLE AS avg_satisfaction
+FROM keys k
+LEFT JOIN rs ON rs.district = k.district
+LEFT JOIN sb ON sb.district = k.district
+LEFT JOIN sw ON sw.district = k.district
+WHERE k.district IS NOT NULL
+"""

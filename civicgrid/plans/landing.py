@@ -132,3 +132,45 @@ def run_upload_ingest(spark: SparkSession, root: str, out_dir: str) -> DataFrame
     )
     final.write.mode("overwrite").parquet(f"{out_dir}/ingest_report")
     return final
+
+
+_ALERTS = """
+docs AS (SELECT path, decode(content) AS t FROM landing_objects WHERE starts_with(path, 'alerts/')),
+alerts AS (
+  SELECT path,
+         json_extract_string(t, '$.district') AS district, json_extract_string(t, '$.level') AS level,
+         json_extract_string(t, '$.title') AS title, json_extract_string(t, '$.description') AS description,
+         json_extract_string(t, '$.trigger') AS trigger,
+         CASE WHEN json_type(json_extract(t, '$.actions')) = 'ARRAY'
+              THEN json_extract_string(t, '$.actions[*]') ELSE [] END AS actions,
+         json_extract_string(t, '$.time') AS time_text,
+         TRY_CAST(json_extract_string(t, '$.raw_score') AS DOUBLE) AS raw_score,
+         timezone('UTC', TRY_CAST(json_extract_string(t, '$.time') AS TIMESTAMPTZ)) AS time
+  FROM docs WHERE json_valid(t) AND json_type(t::JSON) = 'OBJECT'
+)"""
+
+LATEST_ALERTS_SQL = "WITH " + _ALERTS + """
+SELECT row_number() OVER (ORDER BY time DESC, path)::INTEGER AS rank, path, district, level, title, time
+FROM alerts WHERE time IS NOT NULL
+ORDER BY time DESC, path LIMIT 5
+"""
+
+ALERT_FEED_SQL = "WITH " + _ALERTS + """,
+aged AS (
+  SELECT *, greatest(floor(epoch(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch(time AT TIME ZONE 'UTC')), 0)::BIGINT AS secs
+  FROM alerts
+)
+SELECT path, coalesce(district, 'Unknown') AS district,
+       coalesce(level, CASE WHEN 100 * coalesce(raw_score, 0) >= 70 THEN 'critical'
+                            WHEN 100 * coalesce(raw_score, 0) >= 50 THEN 'high'
+                            WHEN 100 * coalesce(raw_score, 0) >= 30 THEN 'medium' ELSE 'low' END) AS level,
+       coalesce(title, 'Alert') AS title, coalesce(description, '') AS description, coalesce(trigger, '') AS trigger,
+       actions,
+       CASE WHEN time_text IS NULL THEN 'just now'
+            WHEN time IS NULL THEN time_text
+            WHEN secs >= 86400 THEN (secs // 86400) || ' day' || CASE WHEN secs // 86400 > 1 THEN 's' ELSE '' END || ' ago'
+            WHEN secs >= 3600 THEN (secs // 3600) || ' hour' || CASE WHEN secs // 3600 > 1 THEN 's' ELSE '' END || ' ago'
+            WHEN secs >= 60 THEN (secs // 60) || ' minute' || CASE WHEN secs // 60 > 1 THEN 's' ELSE '' END || ' ago'
+            ELSE secs || ' second' || CASE WHEN secs <> 1 THEN 's' ELSE '' END || ' ago' END AS age
+FROM aged
+"""

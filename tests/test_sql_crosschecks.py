@@ -2,7 +2,7 @@
 
 import pytest
 
-from civicgrid.plans import roads, safety, services, signals
+from civicgrid.plans import dashboard, landing, roads, safety, services, signals
 from oracle import assert_matches_sql
 
 CASES = [
@@ -46,6 +46,11 @@ CASES = [
     (safety, "safety_hotspot_batch"),
     (safety, "safety_district_summary"),
     (safety, "safety_summary_backfill"),
+    (landing, "latest_alerts"),
+    (landing, "alert_feed"),
+    (dashboard, "headline_kpis"),
+    (dashboard, "kpi_backfill"),
+    (dashboard, "cross_domain_features"),
 ]
 
 
