@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicgrid.functions.columns import clip, num, round_half_even
+from civicgrid.operators.quantiles import exact_median
 
 GROUP = ["district", "service_type"]
 
@@ -58,15 +59,17 @@ def daily_arrivals(requests: DataFrame, as_of) -> DataFrame:
             & F.col("service_type").isNotNull()
         )
     )
-    return (
-        labelled.groupBy(*GROUP, F.col("request_date").alias("req_day"))
-        .agg(
-            F.count("request_id").alias("req_count"),
-            F.avg(num("satisfaction_score")).alias("avg_sat"),
-            F.median(num("response_time_hours")).alias("med_resp_h"),
-            F.avg("sla_breach").alias("sla_breach_rate"),
-        )
+    keys = [*GROUP, "req_day"]
+    days = labelled.withColumn("req_day", F.col("request_date"))
+    sums = days.groupBy(*keys).agg(
+        F.count("request_id").alias("req_count"),
+        F.avg(num("satisfaction_score")).alias("avg_sat"),
+        F.avg("sla_breach").alias("sla_breach_rate"),
     )
+    # The median goes by rank position rather than one buffer per group, so
+    # a district-day holding most of the requests is still split over tasks.
+    medians = exact_median(days, keys, num("response_time_hours"), "med_resp_h")
+    return sums.join(medians, keys, "left").select(*keys, "req_count", "avg_sat", "med_resp_h", "sla_breach_rate")
 
 
 def daily_resolved(requests: DataFrame, as_of) -> DataFrame:
