@@ -492,3 +492,17 @@ SELECT p.district_norm, p.week_start,
          AS has_future_outbreak
 FROM panel p
 """
+
+# Reports numbered by their position in the table as read.
+_NUMBERED = "numbered AS (SELECT row_number() OVER () - 1 AS row_index, * FROM public_safety_reports)"
+
+CRIME_EXPLODE_SQL = "WITH " + _NUMBERED + f"""
+SELECT row_index, station_id, x.t AS crime_type, x.n::BIGINT AS count
+FROM (SELECT s.row_index, s.station_id, unnest({_CRIME_LIST_SQL}) AS x FROM numbered s)
+"""
+
+CRIME_STATION_TOTALS_SQL = "WITH " + _NUMBERED + f"""
+SELECT s.row_index, s.station_id, s.last_updated,
+       list_sum(list_transform({_CRIME_LIST_SQL}, lambda x: x.n))::BIGINT AS crime_count_total
+FROM numbered s WHERE s.last_updated <= DATE '2024-09-30'
+"""

@@ -22,6 +22,8 @@ CASES = [
     (signals, "outbreak_top_values"),
     (signals, "week_aligned_env"),
     (signals, "crime_weekly"),
+    (signals, "crime_explode"),
+    (signals, "crime_station_totals"),
     (signals, "crime_district_totals"),
     (signals, "signal_district_keys"),
     (signals, "district_key_overlap"),
