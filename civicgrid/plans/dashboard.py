@@ -319,3 +319,14 @@ LEFT JOIN sb ON sb.district = k.district
 LEFT JOIN sw ON sw.district = k.district
 WHERE k.district IS NOT NULL
 """
+
+ALERTS_BY_DISTRICT_SQL = f"""
+WITH {PL.ALERT_ROWS_CTE.strip()},
+af AS ({PL.ALERT_FEED_SQL}),
+cd AS ({CROSS_DOMAIN_FEATURES_SQL})
+SELECT d.district, a.path, af.title, af.level
+FROM alerts a
+JOIN af ON af.path = a.path
+JOIN (SELECT DISTINCT district FROM cd) d ON contains(a.district, d.district)
+WHERE a.district IS NOT NULL
+"""

@@ -134,7 +134,8 @@ def run_upload_ingest(spark: SparkSession, root: str, out_dir: str) -> DataFrame
     return final
 
 
-_ALERTS = """
+# The stored alert documents as rows, one CTE named ``alerts``.
+ALERT_ROWS_CTE = """
 docs AS (SELECT path, decode(content) AS t FROM landing_objects WHERE starts_with(path, 'alerts/')),
 alerts AS (
   SELECT path,
@@ -149,13 +150,13 @@ alerts AS (
   FROM docs WHERE json_valid(t) AND json_type(t::JSON) = 'OBJECT'
 )"""
 
-LATEST_ALERTS_SQL = "WITH " + _ALERTS + """
+LATEST_ALERTS_SQL = "WITH " + ALERT_ROWS_CTE + """
 SELECT row_number() OVER (ORDER BY time DESC, path)::INTEGER AS rank, path, district, level, title, time
 FROM alerts WHERE time IS NOT NULL
 ORDER BY time DESC, path LIMIT 5
 """
 
-ALERT_FEED_SQL = "WITH " + _ALERTS + """,
+ALERT_FEED_SQL = "WITH " + ALERT_ROWS_CTE + """,
 aged AS (
   SELECT *, greatest(floor(epoch(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch(time AT TIME ZONE 'UTC')), 0)::BIGINT AS secs
   FROM alerts

@@ -16,6 +16,7 @@ from civicgrid.operators import outbreak_models as OM
 from civicgrid.operators import outbreak_panel as O
 from civicgrid.operators import store
 from civicgrid.session import ensure_checkpoint_dir, materialize
+from civicgrid.plans.signals import OUTBREAK_CLASS_WEIGHTS_SQL
 from civicgrid.sources.tables import Tables
 
 KEY = ["district_norm", "week_start"]

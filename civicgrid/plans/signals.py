@@ -506,3 +506,13 @@ SELECT s.row_index, s.station_id, s.last_updated,
        list_sum(list_transform({_CRIME_LIST_SQL}, lambda x: x.n))::BIGINT AS crime_count_total
 FROM numbered s WHERE s.last_updated <= DATE '2024-09-30'
 """
+
+# Balanced class weights and the boosting positive weight of the train split.
+OUTBREAK_CLASS_WEIGHTS_SQL = "WITH " + _PANEL + """,
+tr AS (SELECT outbreak_next_14d AS label FROM split WHERE split = 'train'),
+tot AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg FROM tr)
+SELECT label::INTEGER AS label, count(*)::BIGINT AS rows,
+       any_value(tot.n) / (2.0 * count(*)) AS balanced_weight,
+       CASE WHEN any_value(tot.pos) = 0 THEN 1.0 ELSE any_value(tot.neg) / any_value(tot.pos) END AS pos_weight
+FROM tr, tot GROUP BY label
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from civicgrid.plans import dashboard, landing, roads, safety, services, signals
+from civicgrid.plans import dashboard, landing, outbreak, roads, safety, services, signals
 from oracle import assert_matches_sql
 
 CASES = [
@@ -53,6 +53,8 @@ CASES = [
     (dashboard, "headline_kpis"),
     (dashboard, "kpi_backfill"),
     (dashboard, "cross_domain_features"),
+    (dashboard, "alerts_by_district"),
+    (outbreak, "outbreak_class_weights"),
 ]
 
 
