@@ -175,3 +175,41 @@ SELECT path, coalesce(district, 'Unknown') AS district,
             ELSE secs || ' second' || CASE WHEN secs <> 1 THEN 's' ELSE '' END || ' ago' END AS age
 FROM aged
 """
+
+# Python-style outer white space, for DuckDB's regular expressions.
+_WS_SQL = r"[\t\n\x0b\x0c\r \x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')"
+
+
+def _offset_sql(x: str) -> str:
+    return f"coalesce(trunc(TRY_CAST(json_extract_string({x}) AS DOUBLE))::BIGINT, 0)"
+
+
+DOCUMENT_PAGE_TEXT_SQL = f"""
+WITH docs AS (
+  SELECT regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\\.json$', '') AS file_name, decode(content) AS t
+  FROM landing_objects WHERE starts_with(path, 'extracted/')
+),
+parsed AS (
+  SELECT file_name, json_extract_string(t, '$.text') AS text,
+         CASE WHEN json_type(json_extract(t, '$.pages')) = 'ARRAY' THEN json_extract(t, '$.pages[*]') ELSE [] END AS pages
+  FROM docs WHERE json_valid(t) AND json_type(t::JSON) = 'OBJECT'
+),
+paged AS (
+  SELECT file_name, text, unnest(pages) AS p, generate_subscripts(pages, 1) AS page_number
+  FROM parsed WHERE len(pages) > 0
+)
+SELECT file_name, page_number::INTEGER AS page_number,
+       {_strip_sql('''array_to_string(list_transform(
+           CASE WHEN json_type(json_extract(p, '$.layout.textAnchor.textSegments')) = 'ARRAY'
+                THEN json_extract(p, '$.layout.textAnchor.textSegments[*]') ELSE [] END,
+           lambda s: substring(text, ''' + _offset_sql("s, '$.startIndex'") + ''' + 1,
+                               greatest(''' + _offset_sql("s, '$.endIndex'") + ' - ' + _offset_sql("s, '$.startIndex'") + ''', 0))), '')''')}
+         AS text_content
+FROM paged
+UNION ALL
+SELECT file_name, 1, {_strip_sql("coalesce(text, '')")} FROM parsed WHERE len(pages) = 0
+"""

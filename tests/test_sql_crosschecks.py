@@ -50,6 +50,7 @@ CASES = [
     (safety, "safety_summary_backfill"),
     (landing, "latest_alerts"),
     (landing, "alert_feed"),
+    (landing, "document_page_text"),
     (dashboard, "headline_kpis"),
     (dashboard, "kpi_backfill"),
     (dashboard, "cross_domain_features"),
