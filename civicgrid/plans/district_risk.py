@@ -14,6 +14,7 @@ from civicgrid.functions.crime import crime_total
 from civicgrid.operators import outbreak_panel as O
 from civicgrid.operators import roads as R
 from civicgrid.plans import roads as PR
+from civicgrid.plans import signals as PSG
 from civicgrid.session import ensure_checkpoint_dir, materialize
 from civicgrid.sources.tables import Tables
 
@@ -71,6 +72,53 @@ def district_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile(t, _records(t))
 
 
+def _keyed_sql(table: str) -> str:
+    return f"(SELECT *, {PSG.district_key_sql('district')} AS district_norm FROM {table})"
+
+
+DISTRICT_PROFILE_SQL = f"""
+WITH pop AS ({PSG.POPULATION_DEDUPE_SQL}),
+health AS (
+  SELECT district_norm, avg(patient_inflow_daily) AS patient_inflow_mean,
+         sum(CASE WHEN lower(trim(disease_outbreak)) IS NOT NULL
+                   AND lower(trim(disease_outbreak)) NOT IN ('', 'none', 'null', 'nan') THEN 1 ELSE 0 END) AS outbreak_count
+  FROM {_keyed_sql('health_facilities')} WHERE district_norm IS NOT NULL GROUP BY district_norm
+),
+env AS (
+  SELECT district_norm, {PSG.ENV_MEANS_SQL}
+  FROM {_keyed_sql('environment_monitoring')} WHERE district_norm IS NOT NULL GROUP BY district_norm
+),
+crime AS (
+  SELECT district_norm, sum(list_sum(list_transform({PSG.REPORT_CRIMES_SQL}, lambda x: x.n))) AS total_crime_count
+  FROM {_keyed_sql('public_safety_reports')} s WHERE district_norm IS NOT NULL GROUP BY district_norm
+),
+req AS (
+  SELECT district_norm, count(*) AS service_requests_count
+  FROM {_keyed_sql('citizen_services_requests')} WHERE district_norm IS NOT NULL GROUP BY district_norm
+),
+roads AS (
+  SELECT district_norm, sum(backlog_cr) AS backlog_cr, sum(critical_roads) AS critical_roads_count,
+         avg(avg_prob_pct) AS risk
+  FROM (SELECT *, {PSG.district_key_sql('district')} AS district_norm FROM ({PR.ROAD_DISTRICT_SUMMARY_SQL}))
+  WHERE district_norm IS NOT NULL GROUP BY district_norm
+),
+keys AS (
+  SELECT district_norm FROM pop UNION SELECT district_norm FROM health UNION SELECT district_norm FROM env
+  UNION SELECT district_norm FROM crime UNION SELECT district_norm FROM req UNION SELECT district_norm FROM roads
+)
+SELECT k.district_norm,
+       {", ".join(f"coalesce({c}::DOUBLE, 0.0) AS {c}" for c in PROFILE_FEATURES + ["risk"])}
+FROM keys k
+LEFT JOIN pop USING (district_norm) LEFT JOIN health USING (district_norm) LEFT JOIN env USING (district_norm)
+LEFT JOIN crime USING (district_norm) LEFT JOIN req USING (district_norm) LEFT JOIN roads USING (district_norm)
+"""
+
+DISTRICT_FEATURE_TABLE_SQL = f"""
+SELECT district_norm, [{", ".join(PROFILE_FEATURES)}]::DOUBLE[] AS features, risk AS target
+FROM ({DISTRICT_PROFILE_SQL})
+"""
+
+
 def district_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Model-ready feature vector and risk target per district."""
     p = district_profile(spark, root)

@@ -228,7 +228,7 @@ def join_coverage(spark: SparkSession, root: str) -> DataFrame:
 _KEY_SQL = """lower(trim(regexp_replace({c}, '\\s+', ' ', 'g')))"""
 
 
-def _norm_sql(c: str) -> str:
+def district_key_sql(c: str) -> str:
     k = _KEY_SQL.format(c=c)
     return f"CASE WHEN {k} IN ('', 'none', 'nan') THEN NULL ELSE {k} END"
 
@@ -243,19 +243,19 @@ SELECT district_norm, week_start, count(*)::BIGINT AS health_events,
        sum(CASE WHEN lower(trim(disease_outbreak)) IS NOT NULL
                  AND lower(trim(disease_outbreak)) NOT IN ('', 'none', 'null', 'nan') THEN 1 ELSE 0 END)::BIGINT
          AS outbreak_count
-FROM (SELECT *, {_norm_sql('district')} AS district_norm, {_week_sql('report_date')} AS week_start
+FROM (SELECT *, {district_key_sql('district')} AS district_norm, {_week_sql('report_date')} AS week_start
       FROM health_facilities)
 WHERE district_norm IS NOT NULL AND report_date IS NOT NULL
 GROUP BY district_norm, week_start
 """
 
-_ENV_AVG = ", ".join(
+ENV_MEANS_SQL = ", ".join(
     f"avg(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS {c}" for c in O.ENV_MEANS
 )
 
 ENV_WEEKLY_SQL = f"""
-SELECT district_norm, week_start, {_ENV_AVG}
-FROM (SELECT *, {_norm_sql('district')} AS district_norm, {_week_sql('last_inspection_date')} AS week_start
+SELECT district_norm, week_start, {ENV_MEANS_SQL}
+FROM (SELECT *, {district_key_sql('district')} AS district_norm, {_week_sql('last_inspection_date')} AS week_start
       FROM environment_monitoring)
 WHERE district_norm IS NOT NULL AND last_inspection_date IS NOT NULL
 GROUP BY district_norm, week_start
@@ -264,7 +264,7 @@ GROUP BY district_norm, week_start
 SERVICES_WEEKLY_SQL = f"""
 SELECT district_norm, week_start, count(*)::BIGINT AS services_events,
        count(service_type)::BIGINT AS complaint_count
-FROM (SELECT *, {_norm_sql('district')} AS district_norm, {_week_sql('request_date')} AS week_start
+FROM (SELECT *, {district_key_sql('district')} AS district_norm, {_week_sql('request_date')} AS week_start
       FROM citizen_services_requests)
 WHERE district_norm IS NOT NULL AND request_date IS NOT NULL
 GROUP BY district_norm, week_start
@@ -275,13 +275,13 @@ SELECT district_norm, district_id, total_population, population_density_per_sqkm
        last_updated
 FROM (SELECT *, row_number() OVER (PARTITION BY district_norm
                                    ORDER BY last_updated DESC NULLS LAST, district_id) AS rn
-      FROM (SELECT *, {_norm_sql('district')} AS district_norm FROM population_demographics)
+      FROM (SELECT *, {district_key_sql('district')} AS district_norm FROM population_demographics)
       WHERE district_norm IS NOT NULL)
 WHERE rn = 1
 """
 
 DISTRICT_KEY_NORMALIZE_SQL = f"""
-SELECT raw_district, {_norm_sql('raw_district')} AS district_norm, count(*)::BIGINT AS rows
+SELECT raw_district, {district_key_sql('raw_district')} AS district_norm, count(*)::BIGINT AS rows
 FROM (SELECT district AS raw_district FROM health_facilities
       UNION ALL SELECT district FROM environment_monitoring
       UNION ALL SELECT district FROM citizen_services_requests
@@ -304,7 +304,7 @@ WEEK_ALIGNED_ENV_SQL = f"""
 WITH env AS ({ENV_WEEKLY_SQL}),
 days AS (
   SELECT DISTINCT district_norm, report_date, {_week_sql('report_date')} AS week_start
-  FROM (SELECT {_norm_sql('district')} AS district_norm, report_date FROM health_facilities)
+  FROM (SELECT {district_key_sql('district')} AS district_norm, report_date FROM health_facilities)
   WHERE district_norm IS NOT NULL AND report_date IS NOT NULL
 )
 SELECT d.district_norm, d.report_date, d.week_start, e.pm25_level, e.pm10_level, e.air_quality_index
@@ -314,7 +314,7 @@ FROM days d LEFT JOIN env e USING (district_norm, week_start)
 
 # Per-report list of {t: crime type, n: positive per-type total} from the
 # crime JSON (same rules as the report total of the safety job).
-_CRIME_LIST_SQL = """(
+REPORT_CRIMES_SQL = """(
   SELECT list({'t': t, 'n': n}) FROM (
     SELECT t, sum(c) AS n FROM (
       SELECT json_extract_string(e, '$.type') AS t,
@@ -335,8 +335,8 @@ _CRIME_ROWS = f"""
 crime_rows AS (
   SELECT district_norm, week_start, last_updated, x.t AS crime_type, x.n AS n
   FROM (
-    SELECT {_norm_sql('s.district')} AS district_norm, {_week_sql('s.last_updated')} AS week_start,
-           s.last_updated, unnest({_CRIME_LIST_SQL}) AS x
+    SELECT {district_key_sql('s.district')} AS district_norm, {_week_sql('s.last_updated')} AS week_start,
+           s.last_updated, unnest({REPORT_CRIMES_SQL}) AS x
     FROM public_safety_reports s
   )
   WHERE district_norm IS NOT NULL
@@ -481,7 +481,7 @@ SELECT district_norm, column_name, avg(present) FROM long GROUP BY district_norm
 
 OUTBREAK_FUTURE_LABELS_SQL = "WITH " + _PANEL + f""",
 outbreaks AS (
-  SELECT DISTINCT {_norm_sql('district')} AS district_norm, report_date AS d
+  SELECT DISTINCT {district_key_sql('district')} AS district_norm, report_date AS d
   FROM health_facilities
   WHERE report_date IS NOT NULL AND lower(trim(disease_outbreak)) IS NOT NULL
     AND lower(trim(disease_outbreak)) NOT IN ('', 'none', 'null', 'nan')
@@ -498,12 +498,12 @@ _NUMBERED = "numbered AS (SELECT row_number() OVER () - 1 AS row_index, * FROM p
 
 CRIME_EXPLODE_SQL = "WITH " + _NUMBERED + f"""
 SELECT row_index, station_id, x.t AS crime_type, x.n::BIGINT AS count
-FROM (SELECT s.row_index, s.station_id, unnest({_CRIME_LIST_SQL}) AS x FROM numbered s)
+FROM (SELECT s.row_index, s.station_id, unnest({REPORT_CRIMES_SQL}) AS x FROM numbered s)
 """
 
 CRIME_STATION_TOTALS_SQL = "WITH " + _NUMBERED + f"""
 SELECT s.row_index, s.station_id, s.last_updated,
-       list_sum(list_transform({_CRIME_LIST_SQL}, lambda x: x.n))::BIGINT AS crime_count_total
+       list_sum(list_transform({REPORT_CRIMES_SQL}, lambda x: x.n))::BIGINT AS crime_count_total
 FROM numbered s WHERE s.last_updated <= DATE '2024-09-30'
 """
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from civicgrid.plans import dashboard, landing, outbreak, roads, safety, services, signals
+from civicgrid.plans import dashboard, district_risk, landing, outbreak, roads, safety, services, signals
 from oracle import assert_matches_sql
 
 CASES = [
@@ -56,6 +56,8 @@ CASES = [
     (dashboard, "cross_domain_features"),
     (dashboard, "alerts_by_district"),
     (outbreak, "outbreak_class_weights"),
+    (district_risk, "district_profile"),
+    (district_risk, "district_feature_table"),
 ]
 
 
