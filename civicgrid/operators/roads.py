@@ -141,6 +141,9 @@ def road_features(
         "days_since_maintenance", "vehicle_density_per_km", "rainfall_mm_last_month", "svc_reports_last_qtr",
         "budget_utilization_ratio", "total_budget_allocated_cr", "traffic_impact_0_100", "cond_severity",
     )
+    # Written again: the rule scores scale these columns with scalar
+    # subqueries of their own, and nesting them over the unwritten impact
+    # expression re-plans the statistics (about 9x slower at small scale).
     return materialize(out)
 
 
