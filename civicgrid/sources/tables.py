@@ -8,7 +8,7 @@ as typed NULLs so that downstream code never probes for column names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -105,6 +105,20 @@ def conform(df: DataFrame, schema: StructType, keep: list[str] | None = None) ->
     return df.select(*cols)
 
 
+def with_table_row_index(df: DataFrame) -> DataFrame:
+    """``df`` read from Parquet with ``row_index``, its position across all files."""
+    located = df.withColumns({"__file": F.col("_metadata.file_path"), "__pos": F.col("_metadata.row_index")})
+    files = located.groupBy("__file").agg(F.count(F.lit(1)).alias("__rows"))
+    # One row per file, so a single ordered pass over the file list is cheap.
+    before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("__file", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__off"))
+    return (
+        located.join(offsets, "__file")
+        .withColumn("row_index", (F.col("__off") + F.col("__pos")).cast("bigint"))
+        .drop("__file", "__pos", "__off")
+    )
+
+
 def read_table(
     spark: SparkSession,
     root: str,
@@ -115,9 +129,11 @@ def read_table(
 ) -> DataFrame:
     """One warehouse table under ``root`` as a typed DataFrame.
 
-    ``with_row_index`` adds ``row_index``, the row's 0-based position in its
-    Parquet file, taken from the reader's file metadata (no shuffle and no
-    ordering step), so repeated rows keep distinct identities. ``limit``
+    ``with_row_index`` adds ``row_index``, the row's 0-based position in the
+    table as read: files in path order, rows in file order. It is the
+    reader's position inside the file plus the rows of all earlier files, so
+    repeated rows keep distinct identities without ordering the rows
+    themselves; only the one-row-per-file counts are ordered. ``limit``
     caps the rows read (for sampling runs); an ``optional`` table that cannot
     be read comes back as an empty frame of its declared schema.
     """
@@ -131,7 +147,7 @@ def read_table(
         df = df.limit(limit)
     keep = None
     if with_row_index:
-        df = df.withColumn("row_index", F.col("_metadata.row_index"))
+        df = with_table_row_index(df)
         keep = ["row_index"]
     if name in SCHEMAS:
         return conform(df, schema_of(name), keep)
