@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicgrid.sources import landing as L
+from civicgrid.session import work_dir
 from civicgrid.sources.tables import Tables
 
 # Reference instant for alert ages, so the feed is reproducible.
@@ -90,29 +91,42 @@ def run_upload_ingest(spark: SparkSession, root: str, out_dir: str) -> DataFrame
 
     Each CSV is parsed by Spark's CSV reader (header row, inferred types) from
     its decoded lines, renamed to the cleaned headers, and written to
-    ``out_dir/tables/<table_name>`` (created or replaced). The page rows of
-    extracted documents are appended to ``out_dir/document_pages``. A failing
-    file is recorded in the report and does not stop the others.
+    ``out_dir/tables/<table_name>`` (created or replaced; files that share a
+    table name are written in path order, so the last path wins). The page
+    rows of extracted documents are appended to ``out_dir/document_pages``. A
+    failing file is recorded in the report and does not stop the others.
+
+    Every file has its own schema, so each table is its own write. The lines
+    of all accepted files are decoded once and staged under the session's
+    checkpoint folder, partitioned by a hash of the path: each per-file read
+    then lists one partition folder instead of re-decoding the landing area,
+    and a lost executor re-reads the staged lines rather than the objects.
     """
     landing = _landing(spark, root)
     report = _report(landing)
     files = L.upload_files(landing)
     accepted = report.where(F.col("ok") & (F.col("ext") == ".csv")).select("path", "table_name")
-    headers = L.csv_headers(files)
-    # The list of accepted files is metadata (one short row per file).
-    targets = accepted.collect()
+    staged_dir = f"{work_dir(spark, 'upload-lines')}/lines"
+    files.join(accepted, "path", "left_semi").select(
+        F.xxhash64("path").alias("file_key"), "path", F.posexplode("lines").alias("line_no", "value")
+    ).where(F.col("value") != "").write.partitionBy("file_key").parquet(staged_dir)
+    staged = spark.read.parquet(staged_dir)
+    # Per-file metadata only: one short row per accepted file and one per
+    # header column of those files.
+    targets = accepted.select("path", "table_name", F.xxhash64("path").alias("file_key")).orderBy("path").collect()
+    names_by_path: dict[str, list[str]] = {}
+    header_rows = L.csv_headers(files).join(accepted.select("path"), "path", "left_semi")
+    for r in header_rows.select("path", "position", "column_name").orderBy("path", "position").collect():
+        names_by_path.setdefault(r["path"], []).append(r["column_name"])
     outcomes = {}
     for row in targets:
         try:
-            lines = files.where(F.col("path") == row["path"]).select(F.explode("lines").alias("value"))
-            lines = lines.where(F.col("value") != "")
+            lines = staged.where((F.col("file_key") == row["file_key"]) & (F.col("path") == row["path"]))
+            lines = lines.orderBy("line_no").select("value")
             parsed = spark.read.option("header", "true").option("inferSchema", "true").csv(
                 lines.rdd.map(lambda r: r[0])
             )
-            names = [
-                r["column_name"]
-                for r in headers.where(F.col("path") == row["path"]).orderBy("position").collect()
-            ]
+            names = names_by_path.get(row["path"], [])
             if len(names) == len(parsed.columns):
                 parsed = parsed.toDF(*names)
             parsed.write.mode("overwrite").parquet(f"{out_dir}/tables/{row['table_name']}")
