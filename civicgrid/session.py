@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,29 +39,39 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    A cluster names a shared folder in that setting and it is used as is; only
-    when it is unset (local runs, tests) is a fresh local folder taken.
+    It is the one named by ``spark.checkpoint.dir``, else the one the Spark
+    context already has. Only a single-process ``local`` session may go
+    without either; it then takes a fresh local folder. On a cluster a local
+    folder would not be seen by the other machines, so that is an error.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="civicgrid-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured)
     return configured
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's intermediate tables under the checkpoint root."""
-    root = ensure_checkpoint_dir(spark)
-    if "://" in root:
-        import uuid
-
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    """The path of a new folder for a job's intermediate tables under the checkpoint root."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def write_table(df, name: str):
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    Like a checkpoint it cuts lineage and survives lost executors, but the
+    rows are computed once, stored by column and read only as far as needed.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df):
