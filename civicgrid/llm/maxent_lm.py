@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from civicgrid.llm.text import split_words, text_slices
 from civicgrid.session import write_table
 
 CLASSES = 16
@@ -34,7 +35,6 @@ BUCKET_BITS = 14
 UNITS = 2048
 CONTEXTS = 128
 HEAD_WORDS = 1 << 18
-SLICE_BYTES = 1 << 25
 STEP_TOKENS = 1 << 12
 SCORE_TOKENS = 1 << 14
 BLOCK_ROWS = 64
@@ -54,13 +54,8 @@ class Tokens:
 
 def tokenise(texts: pa.Array) -> Tokens:
     """Split at ASCII white space with A-Z lower-cased; null counts as empty."""
-    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    flat = words.flatten()
-    real = pc.not_equal(pc.binary_length(flat), 0).to_numpy(zero_copy_only=False)
-    before = np.concatenate([[0], np.cumsum(real)])
-    lengths = np.diff(before[words.offsets.to_numpy() - words.offsets[0].as_py()])
-    coded = flat.filter(pa.array(real)).dictionary_encode()
-    distinct = coded.dictionary
+    words = split_words(pc.ascii_lower(texts))
+    distinct = words.distinct
     hashes = np.fromiter(map(xxh64_intdigest, distinct.to_pylist()), np.uint64, len(distinct))
 
     starts = np.frombuffer(distinct.buffers()[1], np.int32)[distinct.offset : distinct.offset + len(distinct) + 1].astype(np.int64)
@@ -71,25 +66,14 @@ def tokenise(texts: pa.Array) -> Tokens:
         first[has] = (first[has] << np.uint64(8)) | letters[starts[:-1][has] + i]
     units = ((first * MIX[0]) >> np.uint64(64 - 11)).astype(np.int64)
 
-    ends = np.cumsum(lengths + 1)
+    ends = np.cumsum(words.sizes + 1)
     ids = np.full(int(ends[-1]) if len(ends) else 0, len(distinct), np.int64)
     inside = np.ones(len(ids), bool)
     inside[ends - 1] = False
-    ids[inside] = coded.indices.to_numpy()
+    ids[inside] = words.ids
     return Tokens(np.append(hashes, END), np.append(units, UNITS), ids, ends)
 
 
-def _slices(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Runs of texts of about ``SLICE_BYTES`` bytes, with where they start."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(column):
-        done = sizes[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
-        yield start, column.slice(start, stop - start)
-        start = stop
-
-
 def _before(values: np.ndarray, starts: np.ndarray, back: int) -> np.ndarray:
     """``values`` ``back`` tokens earlier, 0 before a text's start."""
     out = np.zeros_like(values)
@@ -141,7 +125,7 @@ def _count_words(train: DataFrame) -> tuple[DataFrame, np.ndarray]:
         follows = np.zeros(UNITS * CONTEXTS, np.int64)
         names = ["word", "unit", "n", "follows"]
         for batch in batches:
-            for _, texts in _slices(batch.column(0)):
+            for _, texts in text_slices(batch.column(0)):
                 tokens = tokenise(texts)
                 n = np.bincount(tokens.ids, minlength=len(tokens.hashes))
                 yield pa.RecordBatch.from_arrays([pa.array(tokens.hashes.view(np.int64)), pa.array(tokens.units), pa.array(n), pa.nulls(len(n), pa.binary())], names=names)
@@ -199,7 +183,7 @@ def _train_round(train: DataFrame, model: MaxentModel, rate: float) -> None:
         squares, bias_squares = np.full(start.shape, 1e-2, np.float32), np.full(CLASSES, 1e-2, np.float32)
         touched = np.zeros(len(start), np.int64)
         for batch in batches:
-            for _, texts in _slices(batch.column(0)):
+            for _, texts in text_slices(batch.column(0)):
                 tokens = tokenise(texts)
                 features, target = context_features(tokens), classes[tokens.units[tokens.ids]]
                 for at in range(0, len(target), STEP_TOKENS):
@@ -293,7 +277,7 @@ def score_texts(docs: DataFrame, model: MaxentModel, id_col: str = "doc_id", tex
         logs = np.log10(model.head_counts + 1)
         names = ["row", "word", id_col, "n_tokens", "n_known", "base_score", "score"]
         for batch in batches:
-            for first, texts in _slices(batch.column(1)):
+            for first, texts in text_slices(batch.column(1)):
                 tokens = tokenise(texts)
                 place = np.minimum(np.searchsorted(model.head, tokens.hashes), max(0, len(model.head) - 1))
                 known = model.head[place] == tokens.hashes if len(model.head) else np.zeros(len(tokens.hashes), bool)

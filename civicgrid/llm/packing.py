@@ -15,43 +15,68 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KNOWN_WORDS = 1 << 19
+from civicgrid.llm.text import split_words, text_slices
+
+KNOWN_WORDS = 1 << 20
 OPEN_WINDOWS = 1 << 12
+# A word of Latin letters with punctuation behind it, which the tokenizer takes apart in any case.
+# The letter left out, a capital I with a dot, ends in a combining mark when lower-cased.
+PUNCTUATED = r"^([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([.,;:!?#$%&*]+)$"
 
 
 class WordEncoder:
     """Encodes texts by a tokenizer that drops white space, remembering each word's ids.
 
-    Such a tokenizer never joins text across white space, so the ids of a text
-    are those of its words in turn. At most ``KNOWN_WORDS`` words are remembered.
+    Such a tokenizer never joins text across white space, nor letters with
+    punctuation, so the ids of a text are those of its words in turn. At most
+    about ``KNOWN_WORDS`` words are remembered.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
-        """For each UTF-8 text its ids as little-endian unsigned 32-bit numbers; none for null."""
-        for text in texts:
-            words = text.split() if text else []
-            new = [w for w in dict.fromkeys(words) if w not in self.known]
-            if new:
-                if len(self.known) + len(new) > KNOWN_WORDS:
-                    self.known.clear()
-                    new = list(dict.fromkeys(words))
-                encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
-            yield b"".join(map(self.known.__getitem__, words))
+        self.known: dict[str, bytes] = {}
+
+    def _remember(self, words: list[str]) -> None:
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = [w for w in dict.fromkeys(words) if w not in self.known]
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
+
+    def encode(self, texts: pa.StringArray) -> Iterator[np.ndarray]:
+        """The ids of each text, as unsigned 32-bit numbers; none for null."""
+        words = split_words(texts)
+        parts = [w.split(" ") for w in pc.replace_substring_regex(pc.ascii_lower(words.distinct), PUNCTUATED, r"\1 \2").to_pylist()]
+        self._remember([p for word in parts for p in word])
+        encoded = [self.known[w[0]] if len(w) == 1 else self.known[w[0]] + self.known[w[1]] for w in parts]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        pool, starts = np.frombuffer(b"".join(encoded), np.uint32), np.cumsum(sizes) - sizes
+        # Every word copies its run of the pool to where the words before it end.
+        lengths = sizes[words.ids]
+        ends = np.cumsum(lengths)
+        ids = pool[np.repeat(starts[words.ids] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        bounds = np.append(0, ends)[np.append(0, np.cumsum(words.sizes))]
+        return (ids[a:b] for a, b in pairwise(bounds))
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder per process, so that later tasks know the words of earlier ones."""
+    return WordEncoder(path)
 
 
 class SequencePacker:
@@ -141,13 +166,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     ``tokenizer_path`` must exist on every machine and name a tokenizer that
     drops white space.
     """
-    source = docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("__text"))
+    source = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("__text"))
     kind = source.schema[0].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(tokenizer_path)
+        encoder = _encoder(tokenizer_path)
         packer = SequencePacker(length, TaskContext.get().partitionId() << 32)
         kind_of_id = None
 
@@ -165,12 +190,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         rows: list[tuple] = []
         for batch in batches:
             kind_of_id = batch.schema[0].type
-            for name, ids in zip(batch.column(0).to_pylist(), encoder.encode(t.as_py() for t in batch.column(1))):
-                ids += end
-                rows.extend(packer.add((name, len(ids) // 4), ids))
-                if len(rows) > 4096:
-                    yield table(rows)
-                    rows = []
+            for first, texts in text_slices(batch.column(1)):
+                names = batch.column(0).slice(first, len(texts)).to_pylist()
+                for name, ids in zip(names, encoder.encode(texts)):
+                    ids = ids.tobytes() + end
+                    rows.extend(packer.add((name, len(ids) // 4), ids))
+                    if len(rows) > 4096:
+                        yield table(rows)
+                        rows = []
         rows.extend(packer.flush())
         if rows:
             yield table(rows)

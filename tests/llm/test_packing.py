@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -66,8 +67,9 @@ def test_word_by_word_encoding_is_the_tokenizers_own():
         "the " * 5000,
     ]
     whole = Tokenizer.from_file(PATH)
-    for text, ids in zip(texts, WordEncoder(PATH).encode(t.encode() for t in texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    texts += ["End. END!! end,.; x's. ça? 12. a.b c|. <|endoftext|>. don't!", "Σ. ΟΣ! e\u0301. \u0301! ﬁn. İ."]
+    for text, ids in zip(texts, WordEncoder(PATH).encode(pa.array(texts))):
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 @needs_tokenizer
