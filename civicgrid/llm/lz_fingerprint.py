@@ -10,9 +10,10 @@ agreeing slots estimates the sets' overlap.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,31 +24,71 @@ SLOTS = 128
 EMPTY = 0xFFFF
 
 
-def phrases(text: str) -> set[str]:
-    """The dictionary phrases of ``text``; what is left at the end is a phrase too."""
-    seen: set[str] = set()
-    add, start, end = seen.add, 0, len(text)
-    while start < end:
-        stop = start + 1
-        while (phrase := text[start:stop]) in seen and stop < end:
-            stop += 1
-        add(phrase)
-        start = stop
-    return seen
-
+def _parse(text: str, seen: dict[str, None], start: int) -> None:
+    """Add the phrases of ``text`` from ``start`` on, given those before it.
 
-def signature(text: str | None) -> str:
-    """The minimum hashes of a text's phrases, as ``SLOTS`` groups of four hex digits.
-
-    Slots that no phrase falls into hold ``ffff``; an empty or null text has nothing else.
+    With a phrase all its beginnings are known, so the search for the longest
+    may start at a likely length and go either way.
     """
-    found = phrases(text or "")
-    hashes = np.fromiter((xxh64_intdigest(p) for p in found), np.uint64, len(found))
-    least = np.full(SLOTS, np.iinfo(np.uint64).max, np.uint64)
-    np.minimum.at(least, (hashes % SLOTS).astype(np.intp), hashes // SLOTS)
-    # The least of many hashes has leading zeros; its low bits are evenly spread.
-    short = np.where(least == np.iinfo(np.uint64).max, EMPTY, least % EMPTY).astype(">u2")
-    return short.tobytes().hex()
+    end = len(text)
+    while start < end:
+        length = 3 if len(seen) < 400 else 4
+        phrase = text[start : start + length]
+        if phrase in seen:
+            stop = start + length + 1
+            while (phrase := text[start:stop]) in seen and stop < end:
+                stop += 1
+        else:
+            while length > 1 and (shorter := text[start : start + length - 1]) not in seen:
+                phrase = shorter
+                length -= 1
+        seen[phrase] = None
+        start += len(phrase)
+
+
+def phrases(text: str) -> list[str]:
+    """The dictionary phrases of ``text`` in order; what is left at the end is a phrase too."""
+    seen: dict[str, None] = {}
+    _parse(text, seen, 0)
+    return list(seen)
+
+
+def _common_start(a: str, b: str) -> int:
+    """How many characters ``a`` and ``b`` begin with alike."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def signatures(texts: Sequence[str | None]) -> list[str]:
+    """For each text the minimum hashes of its phrases, as ``SLOTS`` groups of four hex digits.
+
+    Slots that no phrase falls into hold ``ffff``; an empty or null text has
+    nothing else. Where a text begins like the one before it, the parse of
+    that part is used again.
+    """
+    out: list[str] = []
+    before, found, hashes = "", [], np.empty(0, np.uint64)
+    for text in texts:
+        text = text or ""
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        kept = int(np.searchsorted(ends, _common_start(before, text), "right"))
+        seen = dict.fromkeys(found[:kept])
+        _parse(text, seen, int(ends[kept - 1]) if kept else 0)
+        before, found = text, list(seen)
+        new = np.fromiter(map(xxh64_intdigest, found[kept:]), np.uint64, len(found) - kept)
+        hashes = np.concatenate([hashes[:kept], new])
+        least = np.full(SLOTS, np.iinfo(np.uint64).max, np.uint64)
+        np.minimum.at(least, (hashes % SLOTS).astype(np.intp), hashes // SLOTS)
+        # The least of many hashes has leading zeros; its low bits are evenly spread.
+        short = np.where(least == np.iinfo(np.uint64).max, EMPTY, least % EMPTY).astype(">u2")
+        out.append(short.tobytes().hex())
+    return out
 
 
 def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
@@ -61,19 +102,21 @@ def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [
-                pa.array([signature(t.as_py()) for t in column], pa.string()) if name in texts else column
-                for name, column in zip(batch.schema.names, batch.columns)
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            places = [i for i, name in enumerate(batch.schema.names) if name in texts]
+            marked = zip(*(signatures([t.as_py() for t in row]) for row in zip(*(batch.column(i) for i in places))))
+            columns = dict(enumerate(batch.columns)) | dict(zip(places, (pa.array(m, pa.string()) for m in marked)))
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=schema.names)
 
     return clean.mapInArrow(run, schema)
 
 
+@F.pandas_udf(T.DoubleType())
+def _agreeing_share(a: pd.Series, b: pd.Series) -> pd.Series:
+    left, right = (np.frombuffer(bytes.fromhex("".join(x)), ">u2").reshape(-1, SLOTS) for x in (a, b))
+    filled = (left != EMPTY) | (right != EMPTY)
+    return pd.Series(((left == right) & filled).sum(axis=1) / np.maximum(filled.sum(axis=1), 1))
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Share (0 to 1) of the slots filled in either fingerprint that agree; 1 for two empty texts."""
-    at = F.sequence(F.lit(1), F.lit(4 * SLOTS), F.lit(4))
-    slots = F.transform(at, lambda i: F.struct(F.substring(a, i, F.lit(4)).alias("a"), F.substring(b, i, F.lit(4)).alias("b")))
-    filled = F.filter(slots, lambda s: (s["a"] != "ffff") | (s["b"] != "ffff"))
-    same = F.size(F.filter(filled, lambda s: s["a"] == s["b"]))
-    return F.when(a == b, 1.0).otherwise(same / F.size(filled))
+    return F.when(a == b, 1.0).otherwise(_agreeing_share(a, b))

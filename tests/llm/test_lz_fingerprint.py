@@ -5,20 +5,29 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from civicgrid.llm.lz_fingerprint import likeness, phrases, signature, with_fingerprints
+from civicgrid.llm.lz_fingerprint import likeness, phrases, signatures, with_fingerprints
 
 
 def test_phrases_are_new_each_time():
-    assert phrases("aababcabcd") == {"a", "ab", "abc", "abcd"}
-    assert phrases("aaaa") == {"a", "aa"}
-    assert phrases("") == set()
+    assert phrases("aababcabcd") == ["a", "ab", "abc", "abcd"]
+    assert phrases("aaaa") == ["a", "aa"]
+    assert phrases("") == []
     rng = random.Random(8)
-    text = "".join(rng.choices("abc é\n", k=5000))
-    found, rest = phrases(text), text
-    while rest:
-        longest = max((p for p in found if rest.startswith(p)), key=len)
-        rest = rest[len(longest) :]
-    assert all(p[:-1] in found or len(p) == 1 for p in found)
+    for size in (0, 1, 7, 5000):
+        text = "".join(rng.choices("abc é\n", k=size))
+        expected, start = {}, 0
+        for stop in range(1, size + 1):
+            if text[start:stop] not in expected or stop == size:
+                expected[text[start:stop]] = None
+                start = stop
+        assert phrases(text) == list(expected)
+
+
+def test_texts_that_begin_alike_are_parsed_alike():
+    rng = random.Random(10)
+    text = "".join(rng.choices("ab", k=600))
+    versions = [text, text[:400] + "ba" * 50, text[:401], None, text[:3], text + "b", text + "b", "", text]
+    assert signatures(versions) == [signatures([v])[0] for v in versions]
 
 
 def test_likeness_estimates_the_overlap(spark):
@@ -30,9 +39,9 @@ def test_likeness_estimates_the_overlap(spark):
     got = with_fingerprints(table, {"a": "fa", "b": "fb"}).withColumn("near", likeness(F.col("fa"), F.col("fb"))).toPandas().set_index("id")
     assert list(got.columns) == ["fa", "fb", "near"]
     for i, (a, b) in enumerate(pairs):
-        true = len(phrases(a) & phrases(b)) / len(phrases(a) | phrases(b))
+        true = len({*phrases(a)} & {*phrases(b)}) / len({*phrases(a), *phrases(b)})
         assert got.near[i] == pytest.approx(true, abs=0.15)
-        assert got.fa[i] == signature(a) and (a != b or got.near[i] == 1)
+        assert got.fa[i] == signatures([a])[0] and (a != b or got.near[i] == 1)
     assert got.near[98] == 1 and got.near[99] == 0
 
 
