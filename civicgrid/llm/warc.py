@@ -202,7 +202,7 @@ def convert_arc(spark: SparkSession, source: str, target: str, revisit_bytes: in
         joined = joined.withColumn(name, F.when(other, F.col(name)))
     # The writer puts the line separator after every record, which closes it.
     lines = joined.mapInArrow(run, "record binary").select(F.col("record").cast("string"))
-    lines.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(target)
+    lines.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(target)
 
 
 def _sha1_hex(digest: str | None) -> str | None:
