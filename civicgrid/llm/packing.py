@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from civicgrid.llm.text import split_words, text_slices
 
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 3 << 18
+SLICE_BYTES = 1 << 23
 OPEN_WINDOWS = 1 << 12
 # A word of Latin letters with punctuation behind it, which the tokenizer takes apart in any case.
 # The letter left out, a capital I with a dot, ends in a combining mark when lower-cased.
@@ -50,19 +51,15 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def _remember(self, words: list[str]) -> None:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
-
     def encode(self, texts: pa.StringArray) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit numbers; none for null."""
         words = split_words(texts)
         parts = [w.split(" ") for w in pc.replace_substring_regex(pc.ascii_lower(words.distinct), PUNCTUATED, r"\1 \2").to_pylist()]
-        self._remember([p for word in parts for p in word])
-        encoded = [self.known[w[0]] if len(w) == 1 else self.known[w[0]] + self.known[w[1]] for w in parts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = [p for p in dict.fromkeys(p for word in parts for p in word) if p not in self.known]
+        self.known.update(zip(new, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        encoded = [b"".join([self.known[p] for p in word]) for word in parts]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         pool, starts = np.frombuffer(b"".join(encoded), np.uint32), np.cumsum(sizes) - sizes
         # Every word copies its run of the pool to where the words before it end.
@@ -190,7 +187,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         rows: list[tuple] = []
         for batch in batches:
             kind_of_id = batch.schema[0].type
-            for first, texts in text_slices(batch.column(1)):
+            for first, texts in text_slices(batch.column(1), SLICE_BYTES):
                 names = batch.column(0).slice(first, len(texts)).to_pylist()
                 for name, ids in zip(names, encoder.encode(texts)):
                     ids = ids.tobytes() + end

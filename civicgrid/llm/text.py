@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 25
+SLICE_BYTES = 1 << 24
 
 
 @dataclass
@@ -32,12 +32,12 @@ def split_words(texts: pa.StringArray) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), sizes)
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Runs of texts of about ``SLICE_BYTES`` bytes, with where they start, so that memory stays bounded."""
+def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of texts of about ``limit`` bytes, with where they start, so that memory stays bounded."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(column):
         done = sizes[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(sizes, done + limit, "right")))
         yield start, column.slice(start, stop - start)
         start = stop
