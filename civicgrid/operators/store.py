@@ -9,8 +9,8 @@ new snapshot folder. The folder being read is never overwritten.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,22 +22,23 @@ def upsert(existing: DataFrame | None, new: DataFrame, key: str, written_at: dt.
     if existing is None:
         return fresh
     kept = existing.join(new.select(key), key, "left_anti")
-    return kept.unionByName(fresh.select(*existing.columns))
-
-
-def latest_snapshot(store_dir: str) -> str | None:
-    """Path of the newest snapshot folder under ``store_dir`` (names sort by time)."""
-    if "://" in store_dir or not os.path.isdir(store_dir):
-        return None
-    snaps = sorted(d for d in os.listdir(store_dir) if d.startswith("snapshot="))
-    return os.path.join(store_dir, snaps[-1]) if snaps else None
+    # Jobs that share a store may fill different columns; none of them is lost.
+    return kept.unionByName(fresh, allowMissingColumns=True)
 
 
 def read_store(spark: SparkSession, store_dir: str | None) -> DataFrame | None:
+    """The newest snapshot under ``store_dir``, on any storage Spark reads; None if there is no store yet."""
     if not store_dir:
         return None
-    snap = latest_snapshot(store_dir)
-    return spark.read.parquet(snap) if snap else None
+    try:
+        snapshots = spark.read.parquet(store_dir)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+    # Snapshot names sort by time.
+    newest = snapshots.agg(F.max(F.col("snapshot").cast("string"))).first()[0]
+    return spark.read.parquet(f"{store_dir.rstrip('/')}/snapshot={newest}") if newest else None
 
 
 def write_snapshot(df: DataFrame, store_dir: str, written_at: dt.datetime | None = None) -> str:

@@ -40,9 +40,7 @@ def _report(landing: DataFrame) -> DataFrame:
     rows = L.data_rows(F.col("lines"))
     is_csv = F.col("ext") == ".csv"
     is_pdf = F.col("ext") == ".pdf"
-    joined = files.join(
-        pages, F.concat(files["file_name"], F.lit(".json")) == pages["doc_name"], "left"
-    )
+    joined = files.join(pages, files["file_name"] == pages["doc_name"], "left")
     ok = F.when(is_csv, rows > 0).when(is_pdf, F.col("pages").isNotNull()).otherwise(F.lit(False))
     loaded = F.when(is_csv, rows).when(is_pdf, F.coalesce("pages", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
     message = (
@@ -132,7 +130,7 @@ def run_upload_ingest(spark: SparkSession, root: str, out_dir: str) -> DataFrame
             parsed.write.mode("overwrite").parquet(f"{out_dir}/tables/{row['table_name']}")
             outcomes[row["path"]] = None
         except Exception as exc:  # one bad file must not stop the others
-            outcomes[row["path"]] = f"{type(exc).__name__}: {exc}"[:500]
+            outcomes[row["path"]] = f"{type(exc).__name__}: {exc}"
     pages = L.document_pages(landing)
     pages.write.mode("append").parquet(f"{out_dir}/document_pages")
     failures = spark.createDataFrame(

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-import json
-import os
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,10 +97,7 @@ def train_and_save(spark: SparkSession, root: str, out_dir: str | None = None) -
     best = tr.selected()
     path = out_dir or model_dir(spark, root)
     tr.model(best).write().overwrite().save(f"{path}/model")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-        with open(f"{path}/selected.json", "w") as fh:
-            json.dump({"model": best}, fh)
+    spark.createDataFrame([(best,)], "model string").coalesce(1).write.mode("overwrite").json(f"{path}/selected")
     write_csv(tr.panel.select(*O.PANEL_COLUMNS), f"{path}/weekly_panel_csv")
     return {"model": best, "path": path}
 
@@ -109,7 +105,11 @@ def train_and_save(spark: SparkSession, root: str, out_dir: str | None = None) -
 def load_model(spark: SparkSession, root: str, path: str | None = None) -> PipelineModel:
     """The saved outbreak model, training and saving it first when absent."""
     path = path or model_dir(spark, root)
-    if "://" in path or not os.path.isdir(f"{path}/model"):
+    try:
+        spark.read.text(f"{path}/selected").schema
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         train_and_save(spark, root, path)
     return PipelineModel.load(f"{path}/model")
 

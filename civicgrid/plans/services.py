@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicgrid.operators import services as S
-from civicgrid.sources.tables import Tables
+from civicgrid.sources.tables import Tables, read_table
 
 DEFAULT_AS_OF = "2024-09-30"
 
@@ -52,7 +52,8 @@ def services_daily_panel_all_resolutions(spark: SparkSession, root: str, as_of:
 
 def services_forecast_batch(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per district and service: demand, breach, satisfaction and backlog forecasts."""
-    return S.forecasts(Tables(spark, root).requests, as_of)
+    requests = read_table(spark, root, "citizen_services_requests", required=("request_date", "district"))
+    return S.forecasts(requests, as_of)
 
 
 def services_district_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -87,9 +88,7 @@ def run_services_batch(spark: SparkSession, root: str, out_dir: str, as_of: str
     """
     from civicgrid.sources.sinks import write_json_lines, write_keyed_object
 
-    req = Tables(spark, root).requests
-    S.require_columns(req, ["request_date", "district"])
-    fc = S.forecasts(req, as_of).persist()
+    fc = services_forecast_batch(spark, root, as_of).persist()
     try:
         rows = write_json_lines(fc, f"{out_dir}/service_forecasts")
         summary = S.district_summary(fc)

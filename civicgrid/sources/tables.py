@@ -124,8 +124,7 @@ def read_table(
     root: str,
     name: str,
     with_row_index: bool = False,
-    limit: int | None = None,
-    optional: bool = False,
+    required: tuple[str, ...] = (),
 ) -> DataFrame:
     """One warehouse table under ``root`` as a typed DataFrame.
 
@@ -133,18 +132,12 @@ def read_table(
     table as read: files in path order, rows in file order. It is the
     reader's position inside the file plus the rows of all earlier files, so
     repeated rows keep distinct identities without ordering the rows
-    themselves; only the one-row-per-file counts are ordered. ``limit``
-    caps the rows read (for sampling runs); an ``optional`` table that cannot
-    be read comes back as an empty frame of its declared schema.
+    themselves; only the one-row-per-file counts are ordered. Columns that
+    the files lack come back as NULL, but those in ``required`` must be there.
     """
-    try:
-        df = spark.read.parquet(table_path(root, name))
-    except Exception:
-        if not optional or name not in SCHEMAS:
-            raise
-        return spark.createDataFrame([], schema_of(name))
-    if limit is not None:
-        df = df.limit(limit)
+    df = spark.read.parquet(table_path(root, name))
+    if missing := set(required) - {c.lower() for c in df.columns}:
+        raise ValueError(f"{name} lacks required columns: {sorted(missing)}")
     keep = None
     if with_row_index:
         df = with_table_row_index(df)

@@ -2,8 +2,8 @@
 
 Each delivered request is one row ``(event_id, received_at, source, body)``.
 The stream decodes the JSON body with native VARIANT expressions, routes
-malformed bodies to a reject table, drops repeated deliveries with bounded
-state (``dropDuplicatesWithinWatermark`` on the event id), scores with a
+malformed bodies to a reject table, drops repeated deliveries by event id,
+however late they come, scores with a
 ``PipelineModel`` loaded once per query, and appends one alert per event to a
 file sink whose checkpoint makes a restart neither repeat nor skip events.
 """
@@ -22,10 +22,6 @@ from civicgrid.operators.outbreak_models import class1
 from civicgrid.operators.outbreak_panel import MODEL_FEATURES
 from civicgrid.sources.tables import schema_of
 
-# Repeated deliveries arrive close together; late events are stamped hours to
-# days early. Dedup state is kept this long behind the newest event time.
-DEDUP_WATERMARK = "30 days"
-
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 HIGH_RISK_ACTIONS = ["Deploy Health Teams", "Sanitation Drive"]
@@ -86,6 +82,7 @@ def reject_reason() -> Column:
         F.when(body.isin("", "{}", "[]"), F.lit("empty"))
         .when(parsed.isNull(), F.lit("not_json"))
         .when(~kind.startswith("OBJECT"), F.lit("not_object"))
+        .when(F.size(m) == 0, F.lit("empty"))
         .when(bad, F.lit("bad_feature"))
     )
 
@@ -95,9 +92,12 @@ def with_reason(events: DataFrame) -> DataFrame:
 
 
 def dedupe(events: DataFrame) -> DataFrame:
-    """One row per event id; repeated deliveries are identical rows."""
-    if events.isStreaming:
-        return events.withWatermark("received_at", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["event_id"])
+    """One row per event id; repeated deliveries are identical rows.
+
+    A stream keeps every id it has seen, since an event may be late by any
+    time and must not get lost. For a long-lived stream, use the RocksDB state
+    store, which keeps them on disk.
+    """
     return events.dropDuplicates(["event_id"])
 
 
@@ -121,9 +121,8 @@ def decode(events: DataFrame) -> DataFrame:
 
 def _sent_text(m: Column, f: str) -> Column:
     v = F.element_at(m, F.lit(f))
-    return F.when(~F.map_contains_key(m, f) | F.is_variant_null(v), F.lit("None")).otherwise(
-        F.try_variant_get(v, "$", "string")
-    )
+    # A variant drops a number's trailing zeros; the body still has them.
+    return F.when(~F.map_contains_key(m, f) | F.is_variant_null(v), F.lit("None")).otherwise(F.get_json_object("body", f"$.{f}"))
 
 
 DECODED_COLUMNS = ["event_id", "received_at", "district", *MODEL_FEATURES]
