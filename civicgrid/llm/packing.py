@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicgrid.llm.text import split_words, text_slices
+from civicgrid.llm.text import map_texts, split_words, text_slices
 
 KNOWN_WORDS = 3 << 18
 SLICE_BYTES = 1 << 23
@@ -199,4 +199,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         if rows:
             yield table(rows)
 
-    return source.mapInArrow(run, f"`{id_col}` {kind}, start long, length long, ids binary, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+    return map_texts(source, run, f"`{id_col}` {kind}, start long, length long, ids binary, ids_crc32 long, doc_tokens long, sequence_id long, offset long")

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicgrid.llm.components import connected_components
+from civicgrid.llm.text import map_texts
 from civicgrid.session import write_table
 
 SEED = 42
@@ -63,7 +64,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], names=[id_col, "fingerprint"])
 
     kind = source.schema[0].dataType.simpleString()
-    return source.mapInArrow(run, f"`{id_col}` {kind}, fingerprint long")
+    return map_texts(source, run, f"`{id_col}` {kind}, fingerprint long")
 
 
 def _signed(value: int) -> int:

@@ -1,15 +1,31 @@
-"""Splitting many texts into words at once, as arrays."""
+"""Handing texts to Python in small batches, and splitting many into words at once, as arrays."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 24
+BATCH_ROWS = 2_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def map_texts(docs: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """``docs.mapInArrow(run, schema)`` in batches of at most ``BATCH_ROWS`` rows.
+
+    Spark and Python each hold a few batches at a time, so those of Spark's
+    usual size would take hundreds of megabytes of texts. Spark has only a
+    session setting for it, which is lowered here and stays so.
+    """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        conf.set(BATCH_SETTING, str(BATCH_ROWS))
+    return docs.mapInArrow(run, schema)
 
 
 @dataclass

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicgrid.llm.text import map_texts
 from civicgrid.session import write_table
 
 WORD = re.compile(r"[^\W_]+")
@@ -125,7 +126,7 @@ def fit_chain(
         columns = [list(total), list(total.values()), *([seen[m][w] for w in total] for m in marks)]
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])], names=["word", "n", *marks])
 
-    counts = chosen.mapInArrow(count, "word string, n long, " + ", ".join(f"`{m}` long" for m in marks)).groupBy("word").agg(F.sum("n").alias("n"), *[F.sum(m).alias(m) for m in marks])
+    counts = map_texts(chosen, count, "word string, n long, " + ", ".join(f"`{m}` long" for m in marks)).groupBy("word").agg(F.sum("n").alias("n"), *[F.sum(m).alias(m) for m in marks])
     totals = chosen.agg(F.count("*"), *[F.coalesce(F.avg(m), F.lit(0.0)) for m in marks]).first()
     evidence = [(F.col(m) - F.col("n") * p) / F.sqrt(F.col("n") * p * (1 - p)) for m, p in zip(marks, totals[1:]) if 0 < p < 1]
     if not evidence:
@@ -140,7 +141,7 @@ def fit_chain(
             arrays = [pa.array([f[i] for f in found], pa.list_(kind)) for i, kind in enumerate((pa.int64(), pa.float64()))]
             yield pa.RecordBatch.from_arrays([*arrays, *batch.columns[1:]], names=["at", "value", *marks])
 
-    table = chosen.mapInArrow(features, "at array<long>, value array<double>, " + ", ".join(f"`{m}` int" for m in marks)).toPandas()
+    table = map_texts(chosen, features, "at array<long>, value array<double>, " + ", ".join(f"`{m}` int" for m in marks)).toPandas()
     sizes = table["at"].map(len).to_numpy(np.int64)
     rows = np.repeat(np.arange(len(table)), sizes)
     at, values = np.concatenate(table["at"].to_list()).astype(np.int64), np.concatenate(table["value"].to_list())
@@ -183,4 +184,4 @@ def classify(docs: DataFrame, chain: Chain, text_col: str = "text") -> DataFrame
             added = [c for i, t in enumerate(chain.thresholds) for c in (pa.array(scores[:, i]), pa.array(scores[:, i] >= t))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=schema.names)
 
-    return kept.mapInArrow(run, schema)
+    return map_texts(kept, run, schema)
