@@ -38,6 +38,19 @@ def clip(x: Column, lo: float | None = None, hi: float | None = None) -> Column:
     return out
 
 
+def is_whole_json(text: str | Column) -> Column:
+    """Whether the text is one JSON value and nothing else.
+
+    Spark's parsers stop after the first value and ignore what follows. Text
+    behind a value can close or continue a list or an object around it, but
+    never both kinds, so the value is read inside each.
+    """
+    t = col_(text)
+    in_list = F.json_array_length(F.concat(F.lit("["), t, F.lit("]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"value":'), t, F.lit("}")))
+    return F.coalesce(in_list == 1, F.lit(False)) & in_object.isNotNull()
+
+
 def district_key(c: str | Column) -> Column:
     """Comparable district key: white-space runs made one space, trimmed, lower-cased.
 

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicgrid.functions.columns import col_
+from civicgrid.functions.columns import col_, is_whole_json
 
 
 def crime_elements(c: str | Column) -> Column:
     """The list elements as JSON texts; NULL unless the text is a JSON list."""
     text = col_(c)
-    is_list = F.ltrim(text).startswith("[")
+    is_list = F.ltrim(text).startswith("[") & is_whole_json(text)
     return F.when(is_list, F.from_json(text, "array<string>"))
 
 

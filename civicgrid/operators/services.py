@@ -50,8 +50,8 @@ def sla_labels(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"sla_hours": hours, "sla_breach": breach})
 
 
-def daily_arrivals(requests: DataFrame, as_of) -> DataFrame:
-    """Arrivals per district, service and request day up to ``as_of``."""
+def _request_days(requests: DataFrame, as_of) -> DataFrame:
+    """Labelled requests made up to ``as_of``, with their day."""
     labelled = sla_labels(
         requests.where(
             (F.col("request_date") <= _date(as_of))
@@ -59,17 +59,26 @@ def daily_arrivals(requests: DataFrame, as_of) -> DataFrame:
             & F.col("service_type").isNotNull()
         )
     )
-    keys = [*GROUP, "req_day"]
-    days = labelled.withColumn("req_day", F.col("request_date"))
-    sums = days.groupBy(*keys).agg(
+    return labelled.withColumn("req_day", F.col("request_date"))
+
+
+def _day_sums(days: DataFrame) -> DataFrame:
+    """Number, satisfaction and SLA breaches of each district and service's requests a day."""
+    return days.groupBy(*GROUP, "req_day").agg(
         F.count("request_id").alias("req_count"),
         F.avg(num("satisfaction_score")).alias("avg_sat"),
         F.avg("sla_breach").alias("sla_breach_rate"),
     )
+
+
+def daily_arrivals(requests: DataFrame, as_of) -> DataFrame:
+    """Arrivals per district, service and request day up to ``as_of``."""
+    keys = [*GROUP, "req_day"]
+    days = _request_days(requests, as_of)
     # The median goes by rank position rather than one buffer per group, so
     # a district-day holding most of the requests is still split over tasks.
     medians = exact_median(days, keys, num("response_time_hours"), "med_resp_h")
-    return sums.join(medians, keys, "left").select(*keys, "req_count", "avg_sat", "med_resp_h", "sla_breach_rate")
+    return _day_sums(days).join(medians, keys, "left").select(*keys, "req_count", "avg_sat", "med_resp_h", "sla_breach_rate")
 
 
 def daily_resolved(requests: DataFrame, as_of) -> DataFrame:
@@ -171,7 +180,7 @@ def latest_panel_row(requests: DataFrame, as_of, count_all_resolutions: bool = F
     """
     d = _date(as_of)
     keys = GROUP + ["req_day"]
-    arrivals = daily_arrivals(requests, as_of)
+    arrivals = _day_sums(_request_days(requests, as_of))
     resolved = daily_resolved(requests, as_of)
     if count_all_resolutions:
         firsts = arrivals.groupBy(*GROUP).agg(F.min("req_day").alias("__first"))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+import datetime as dt
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicgrid.functions.columns import district_key
 from civicgrid.operators import reporting as RP
 from civicgrid.operators import roads as R
 from civicgrid.operators import safety as Y
 from civicgrid.operators import services as S
+from civicgrid.operators.store import upsert
 from civicgrid.plans import landing as PL
 from civicgrid.plans import roads as PR
 from civicgrid.plans import safety as PS
@@ -22,13 +25,18 @@ from civicgrid.sources.tables import Tables
 DEFAULT_AS_OF = "2024-09-30"
 
 
+def _by_key(df: DataFrame) -> DataFrame:
+    """Rows that name a district, which becomes its comparable key."""
+    return df.withColumn("district", district_key("district")).where(F.col("district").isNotNull())
+
+
 class Dashboard:
     """Each pipeline's district-level output, built once and reused by every table."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, now: str = PL.DEFAULT_NOW):
         self.spark = spark
         self.t = Tables(spark, root)
-        self.as_of = as_of
+        self.as_of, self.now = as_of, now
         self.alerts = L.alert_documents(self.t.landing)
         self.feed = L.alert_feed(self.alerts, now)
         self.latest = L.latest_alerts(self.alerts, PL.ALERT_LIMIT)
@@ -97,31 +105,32 @@ class Dashboard:
         return RP.headline_kpis(self.spark, self.latest, self.records, self.services_summary, self.t.budgets)
 
     def cards(self) -> DataFrame:
-        health = self.health_scores()
-        trig = self.records.select(
-            "district", F.lit("roads").alias("department"), F.col("top_factor").alias("latest_trigger")
-        ).unionByName(
-            self.safety_summary.select(
-                "district", F.lit("public_safety").alias("department"), F.col("top_factor_line").alias("latest_trigger")
-            )
-        ).unionByName(
-            self.services_summary.select(
-                "district", F.lit("citizen_services").alias("department"), F.col("alert").alias("latest_trigger")
-            )
+        """Card values of all departments, by the comparable district key that they share."""
+        triggers = [
+            ("health", self.alerts, "trigger", "time"),
+            ("roads", self.records, "top_factor", "risk"),
+            ("public_safety", self.safety_summary, "top_factor_line", "district"),
+            ("citizen_services", self.services_summary, "alert", "volume_per_day"),
+        ]
+        # Spellings of a district share a card; it shows the trigger of the latest or largest.
+        shown = [
+            _by_key(df).groupBy("district").agg(F.max_by(text, F.struct(F.col(text).isNotNull(), order, text)).alias("latest_trigger")).withColumn("department", F.lit(name))
+            for name, df, text, order in triggers
+        ]
+        return RP.department_cards(
+            self.health_scores(), _by_key(self.records), _by_key(self.stations), _by_key(self.services_summary),
+            reduce(DataFrame.unionByName, shown),
         )
-        return RP.department_cards(health, self.records, self.stations, self.services_summary, trig)
 
     def health_scores(self) -> DataFrame:
-        """Health card inputs: outbreak alert scores and mean inflow per alert district."""
+        """Health card inputs: a row for each outbreak alert's score and one for each district's mean inflow."""
         from civicgrid.operators.outbreak_panel import health_weekly
 
         inflow = health_weekly(self.t.health).groupBy(F.col("district_norm").alias("district")).agg(
             F.avg("patient_inflow_mean").alias("patient_inflow_mean")
         )
-        scores = self.alerts.where(F.col("district").isNotNull()).select(
-            F.lower(F.trim("district")).alias("district"), F.col("raw_score").alias("risk_score")
-        )
-        return inflow.join(scores, "district", "full")
+        scores = _by_key(self.alerts).select("district", F.col("raw_score").alias("risk_score"))
+        return inflow.unionByName(scores, allowMissingColumns=True)
 
     def snapshot(self) -> DataFrame:
         """Pipeline status rows with the nested dashboard document."""
@@ -143,7 +152,7 @@ class Dashboard:
                 {"ignoreNullFields": "false"},
             ).alias("j")
         )
-        risks = keyed(self.records, "district")
+        risks = keyed(upsert(None, self.records, "district", dt.datetime.fromisoformat(self.now)), "district")
         pipes = {
             "infrastructure": keyed(self.road_summary, "district"),
             "public_safety": keyed(self.safety_summary, "district"),
@@ -180,7 +189,7 @@ class Dashboard:
                 F.collect_list(F.struct(F.concat_ws(".", "department", "metric"), F.col("value")))
             ).alias("card_values")
         )
-        joined = det.join(cards, "district", "left")
+        joined = det.join(cards.withColumnRenamed("district", "__key"), district_key(det["district"]) == F.col("__key"), "left")
         has_any = (
             F.col("risk").isNotNull() | (F.size("triggers") > 0) | (F.size("insights") > 0)
             | F.coalesce(F.size("card_values") > 0, F.lit(False))

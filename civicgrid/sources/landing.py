@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicgrid.functions.columns import dashboard_band
+from civicgrid.functions.columns import dashboard_band, is_whole_json
 
 # Python-style outer white space (str.strip), used where text must be trimmed
 # of new lines and tabs as well as spaces.
@@ -42,7 +42,7 @@ def under(landing: DataFrame, prefix: str) -> DataFrame:
 def alert_documents(landing: DataFrame) -> DataFrame:
     """Alert objects whose content is a JSON object, with their raw fields."""
     a = under(landing, "alerts/").select("path", F.col("content").cast("string").alias("__t"))
-    a = a.where(F.json_object_keys("__t").isNotNull())
+    a = a.where(F.json_object_keys("__t").isNotNull() & is_whole_json("__t"))
 
     def field(name: str) -> Column:
         return F.get_json_object("__t", f"$.{name}")
@@ -226,7 +226,7 @@ def document_pages(landing: DataFrame) -> DataFrame:
     """One text row per page of each extracted document, sliced by its anchors."""
     docs = under(landing, "extracted/").select(
         "path", F.col("content").cast("string").alias("__t")
-    ).where(F.json_object_keys("__t").isNotNull())
+    ).where(F.json_object_keys("__t").isNotNull() & is_whole_json("__t"))
     docs = docs.select(
         F.regexp_replace(file_name(F.col("path")), r"\.json$", "").alias("file_name"),
         F.from_json("__t", _DOC_SCHEMA).alias("d"),
@@ -262,6 +262,10 @@ def document_pages(landing: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- stored text-model replies
 
+CODE_FENCE = "```(?:json)?"
+# What a line of a written list starts with: a number and a dot, or a bullet.
+LIST_MARKER = r"^(?:\d+\.|[*•-])\s+"
+
 # Defaults used when a district advice reply yields no action.
 DEFAULT_ADVICE_ACTION = "Review current operational data and identify key areas for improvement"
 DEFAULT_ADVICE_CONFIDENCE = 0.1
@@ -278,10 +282,14 @@ DEFAULT_FACTOR_STATUS = "⚠️"
 
 def clean_reply(content: Column) -> Column:
     """Reply text trimmed, code fences removed, cut to its outermost ``{...}`` span."""
-    t = F.trim(content.cast("string"))
-    t = F.regexp_replace(t, r"```json\s*|\s*```", "")
-    span = F.regexp_extract(t, r"(?s)(\{.*\})", 1)
-    return F.when(span != "", span).otherwise(t)
+    unfenced = strip_ws(F.regexp_replace(content.cast("string"), CODE_FENCE, ""))
+    first, last = F.instr(unfenced, "{"), F.length(unfenced) - F.instr(F.reverse(unfenced), "}") + 1
+    return F.when((first > 0) & (last <= F.length(unfenced)) & (last > first), unfenced.substr(first, last - first + 1)).otherwise(unfenced)
+
+
+def reply_value(text: Column) -> Column:
+    """The reply's JSON value; NULL if the text is anything more or less than one."""
+    return F.when(is_whole_json(text), F.try_parse_json(text))
 
 
 def _vtype(v: Column) -> Column:
@@ -311,8 +319,7 @@ def advice_replies(landing: DataFrame) -> DataFrame:
     """District advice replies validated or normalised into actions,
     confidence and explanation."""
     r = under(landing, "replies/district/").select("path", clean_reply(F.col("content")).alias("t"))
-    v = F.try_parse_json("t")
-    r = r.withColumn("v", v)
+    r = r.withColumn("v", reply_value(F.col("t")))
 
     conf_v = F.try_variant_get("v", "$.confidence", "variant")
     conf_num = F.when(F.coalesce(_vtype(conf_v).isin("BIGINT", "DOUBLE", "DECIMAL", "INT", "FLOAT", "SMALLINT", "TINYINT") | _vtype(conf_v).startswith("DECIMAL"), F.lit(False)),
@@ -336,10 +343,9 @@ def advice_replies(landing: DataFrame) -> DataFrame:
         return out
 
     text_for_lines = F.when(F.col("v").isNull(), F.col("t")).otherwise(F.to_json(F.col("v")))
-    lines = F.transform(F.split(text_for_lines, r"\r?\n"), lambda ln: F.trim(ln))
+    lines = F.transform(F.split(text_for_lines, "\n"), strip_ws)
     bullets = F.transform(
-        F.filter(lines, lambda ln: ln.rlike(r"^\d+\.\s+|^-\s+|^•\s+|^\*\s+")),
-        lambda ln: F.trim(F.regexp_replace(F.regexp_replace(ln, r"^\d+\.\s*", ""), r"^[-•*]\s*", "")),
+        F.filter(lines, lambda ln: ln.rlike(LIST_MARKER)), lambda ln: F.regexp_replace(ln, LIST_MARKER, "")
     )
     data_actions = F.transform(
         F.try_variant_get("v", "$.data.actions", "array<variant>"),
@@ -447,9 +453,14 @@ def _keyed_entries(v: Column, path: str) -> Column:
 
 
 def factor_replies(landing: DataFrame) -> DataFrame:
-    """Department factor replies flattened to one row per department factor."""
+    """Department factor replies flattened to one row per department factor.
+
+    The first shape that a reply has decides, even if it then holds no usable
+    factor; such a reply gets the defaults. Factors of a department named
+    more than once are numbered together.
+    """
     r = under(landing, "replies/department/").select("path", clean_reply(F.col("content")).alias("t"))
-    r = r.withColumn("v", F.try_parse_json("t"))
+    r = r.withColumn("v", reply_value(F.col("t")))
     v = F.col("v")
     all_factors = F.array(
         F.struct(
@@ -458,21 +469,28 @@ def factor_replies(landing: DataFrame) -> DataFrame:
         )
     )
     all_factors = F.filter(all_factors, lambda e: F.coalesce(F.size(e["factors"]) > 0, F.lit(False)))
+
+    def is_list(path: str) -> Column:
+        return F.try_variant_get(v, path, "array<variant>").isNotNull()
+
+    def has_lists(path: str) -> Column:
+        values = F.map_values(F.try_variant_get(v, path, "map<string,variant>"))
+        return F.exists(values, lambda x: F.coalesce(F.size(F.try_variant_get(x, "$", "array<variant>")) > 0, F.lit(False)))
+
     shapes = [
-        (all_factors, "valid"),
-        (_dept_entries(v, "$.factorsByDepartment", strict=True), "valid"),
-        (_dept_entries(v, "$", strict=False), "normalised"),
-        (_keyed_entries(v, "$"), "normalised"),
-        (_dept_entries(v, "$.data.factorsByDepartment", strict=False), "normalised"),
-        (_dept_entries(v, "$.data", strict=False), "normalised"),
-        (_keyed_entries(v, "$.data"), "normalised"),
+        (is_list("$.factors"), all_factors, "valid"),
+        (is_list("$.factorsByDepartment"), _dept_entries(v, "$.factorsByDepartment", strict=True), "valid"),
+        (is_list("$"), _dept_entries(v, "$", strict=False), "normalised"),
+        (has_lists("$"), _keyed_entries(v, "$"), "normalised"),
+        (is_list("$.data.factorsByDepartment"), _dept_entries(v, "$.data.factorsByDepartment", strict=False), "normalised"),
+        (is_list("$.data"), _dept_entries(v, "$.data", strict=False), "normalised"),
+        (has_lists("$.data"), _keyed_entries(v, "$.data"), "normalised"),
     ]
     chosen = F.lit(None).cast("array<struct<department:string,factors:array<struct<name:string,status:string>>>>")
     outcome = F.lit("default")
-    for arr, label in reversed(shapes):
-        ok = F.coalesce(F.size(arr) > 0, F.lit(False))
-        chosen = F.when(ok, arr).otherwise(chosen)
-        outcome = F.when(ok, F.lit(label)).otherwise(outcome)
+    for fits, arr, label in reversed(shapes):
+        chosen = F.when(fits, F.when(F.size(arr) > 0, arr)).otherwise(chosen)
+        outcome = F.when(fits, F.when(F.size(arr) > 0, F.lit(label)).otherwise("default")).otherwise(outcome)
     default = F.array(
         F.struct(
             F.lit("all").alias("department"),
@@ -490,10 +508,10 @@ def factor_replies(landing: DataFrame) -> DataFrame:
         F.when(v.isNull(), error).otherwise(F.coalesce(chosen, default)).alias("depts"),
         F.when(v.isNull(), F.lit("error")).otherwise(outcome).alias("outcome"),
     )
-    per_dept = r.select("path", "outcome", F.explode("depts").alias("d")).select(
-        "path", "outcome", F.col("d.department").alias("department"),
-        F.posexplode(F.slice("d.factors", 1, 3)).alias("i", "f"),
-    )
+    named = r.select("path", "outcome", "depts", F.explode(F.array_distinct("depts.department")).alias("department"))
+    own = F.filter("depts", lambda d: d["department"] == F.col("department"))
+    factors = F.flatten(F.transform(own, lambda d: d["factors"]))
+    per_dept = named.select("path", "outcome", "department", F.posexplode(F.slice(factors, 1, 3)).alias("i", "f"))
     return per_dept.select(
         "path", "department",
         F.when(F.col("outcome") == "error", F.lit(0)).otherwise(F.col("i") + 1).cast("int").alias("ordinal"),
