@@ -12,10 +12,10 @@ import math
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LinearSVC, LinearSVCModel, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicgrid.operators.outbreak_panel import LABEL, MODEL_FEATURES
@@ -107,15 +107,15 @@ class KernelSVM:
         self.svm = None
 
     def _rff(self, df: DataFrame) -> DataFrame:
-        x = vector_to_array("scaled")
         scale = math.sqrt(2.0 / self.n_components)
-        comps = []
-        for j in range(self.n_components):
-            dot = F.lit(float(self.b[j]))
-            for i in range(len(MODEL_FEATURES)):
-                dot = dot + x[i] * float(self.W[j, i])
-            comps.append(F.cos(dot) * scale)
-        return df.withColumn("rff", array_to_vector(F.array(*comps)))
+        # A row of the matrix each, with its shift in front.
+        matrix = F.lit(np.column_stack([self.b, self.W]).tolist())
+        x = F.concat(F.array(F.lit(1.0)), vector_to_array("scaled"))
+
+        def component(row: F.Column) -> F.Column:
+            return F.cos(F.aggregate(F.zip_with(x, row, lambda a, b: a * b), F.lit(0.0), lambda total, one: total + one)) * scale
+
+        return df.withColumn("rff", array_to_vector(F.transform(matrix, component)))
 
     def fit(self, train: DataFrame) -> "KernelSVM":
         stages = _base_stages() + [StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)]
@@ -154,9 +154,14 @@ def latest_rows(df: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
 
 
 class Calibrator:
-    """Sigmoid (Platt) calibration ``p = 1 / (1 + exp(a*s + b))`` of a score."""
+    """Sigmoid (Platt) calibration ``p = 1 / (1 + exp(a*s + b))`` of a score.
+
+    Where it can't be fitted, probabilities stay as they are, and ``margins``
+    go through the plain sigmoid.
+    """
 
-    def __init__(self):
+    def __init__(self, margins: bool = False):
+        self.margins = margins
         self.model = None
         self.calibrated = False
 
@@ -175,13 +180,48 @@ class Calibrator:
     def apply(self, scored: DataFrame, score: str = "raw_score", out: str = "p") -> DataFrame:
         if not self.calibrated:
             raw = F.col(score)
-            # An uncalibrated probability stays as it is; a margin is squashed.
-            return scored.withColumn(out, F.when((raw >= 0) & (raw <= 1), raw).otherwise(1.0 / (1.0 + F.exp(-raw))))
+            return scored.withColumn(out, 1.0 / (1.0 + F.exp(-raw)) if self.margins else raw)
         w = float(self.model.coefficients[0])
         c = float(self.model.intercept)
         return scored.withColumn(out, 1.0 / (1.0 + F.exp(-(F.col(score) * w + c))))
 
 
+class CalibratedModel:
+    """A fitted tree pipeline or ``KernelSVM`` with the calibration of its scores; can be saved and loaded."""
+
+    def __init__(self, model: PipelineModel | KernelSVM, calibrator: Calibrator):
+        self.model, self.calibrator = model, calibrator
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``raw_score`` and its calibrated probability ``p``."""
+        raw = self.model.margin(rows) if isinstance(self.model, KernelSVM) else class1_probability(self.model, rows, "raw_score")
+        return self.calibrator.apply(raw)
+
+    def save(self, path: str) -> None:
+        """Write all parts under ``path``, in place of a model saved there before."""
+        kernel = isinstance(self.model, KernelSVM)
+        parts = {"scaling": self.model.prep, "classifier": self.model.svm} if kernel else {"classifier": self.model}
+        if self.calibrator.calibrated:
+            parts["calibration"] = self.calibrator.model
+        for name, part in parts.items():
+            part.write().overwrite().save(f"{path}/{name}")
+        spark = SparkSession.active()
+        spark.createDataFrame([(kernel, self.calibrator.calibrated)], "kernel boolean, calibrated boolean").coalesce(1).write.mode("overwrite").json(f"{path}/parts")
+
+    @classmethod
+    def load(cls, path: str) -> CalibratedModel:
+        parts = SparkSession.active().read.schema("kernel boolean, calibrated boolean").json(f"{path}/parts").first()
+        calibrator = Calibrator(margins=parts["kernel"])
+        if parts["calibrated"]:
+            calibrator.model, calibrator.calibrated = LogisticRegressionModel.load(f"{path}/calibration"), True
+        if not parts["kernel"]:
+            return cls(PipelineModel.load(f"{path}/classifier"), calibrator)
+        # The feature map follows from its seed.
+        model = KernelSVM()
+        model.prep, model.svm = PipelineModel.load(f"{path}/scaling"), LinearSVCModel.load(f"{path}/classifier")
+        return cls(model, calibrator)
+
+
 def feature_importance(model: PipelineModel, top: int = 10):
     """(feature, importance) pairs of a fitted tree model, normalised to sum 1."""
     tree = model.stages[-1]

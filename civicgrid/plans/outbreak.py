@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -16,6 +17,7 @@ from civicgrid.operators import outbreak_panel as O
 from civicgrid.operators import store
 from civicgrid.session import ensure_checkpoint_dir, materialize
 from civicgrid.plans.signals import OUTBREAK_CLASS_WEIGHTS_SQL
+from civicgrid.sources.sinks import write_csv
 from civicgrid.sources.tables import Tables
 
 KEY = ["district_norm", "week_start"]
@@ -46,6 +48,7 @@ class OutbreakTraining:
         scored = OM.class1_probability(self.model(name), self.test.select(*KEY, *O.MODEL_FEATURES, O.LABEL))
         return scored.select(*KEY, F.col(O.LABEL).cast("int").alias("label"), "p")
 
+    @cached_property
     def evaluation(self) -> DataFrame:
         rows = None
         n_train = self.train.count()
@@ -62,7 +65,7 @@ class OutbreakTraining:
         return materialize(rows)
 
     def selected(self) -> str:
-        ev = self.evaluation().collect()
+        ev = self.evaluation.collect()
         best = None
         for name in CANDIDATES:
             r = next(x for x in ev if x["model"] == name)
@@ -72,16 +75,6 @@ class OutbreakTraining:
         return best[0]
 
 
-_CACHE: dict = {}
-
-
-def training(spark: SparkSession, root: str) -> OutbreakTraining:
-    key = (id(spark), root)
-    if key not in _CACHE:
-        _CACHE[key] = OutbreakTraining(spark, root)
-    return _CACHE[key]
-
-
 def model_dir(spark: SparkSession, root: str) -> str:
     """Default model location for a warehouse folder, under the checkpoint root."""
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
@@ -91,11 +84,12 @@ def model_dir(spark: SparkSession, root: str) -> str:
 def train_and_save(spark: SparkSession, root: str, out_dir: str | None = None) -> dict:
     """Train both candidates, keep the one with the best test average precision,
     save it with its imputer, and export the weekly panel as CSV."""
-    from civicgrid.sources.sinks import write_csv
+    return save_selected(spark, OutbreakTraining(spark, root), out_dir or model_dir(spark, root))
 
-    tr = training(spark, root)
+
+def save_selected(spark: SparkSession, tr: OutbreakTraining, path: str) -> dict:
+    """Save the better candidate of ``tr`` and its weekly panel under ``path``."""
     best = tr.selected()
-    path = out_dir or model_dir(spark, root)
     tr.model(best).write().overwrite().save(f"{path}/model")
     spark.createDataFrame([(best,)], "model string").coalesce(1).write.mode("overwrite").json(f"{path}/selected")
     write_csv(tr.panel.select(*O.PANEL_COLUMNS), f"{path}/weekly_panel_csv")
@@ -116,17 +110,17 @@ def load_model(spark: SparkSession, root: str, path: str | None = None) -> Pipel
 
 def outbreak_class_weights(spark: SparkSession, root: str) -> DataFrame:
     """Balanced class weights and the boosting positive weight of the training split."""
-    return OM.class_weights(training(spark, root).train)
+    return OM.class_weights(OutbreakTraining(spark, root).train)
 
 
 def outbreak_forest(spark: SparkSession, root: str) -> DataFrame:
     """Test-split class-1 probabilities of the balanced random forest."""
-    return training(spark, root).test_scores("random_forest")
+    return OutbreakTraining(spark, root).test_scores("random_forest")
 
 
 def outbreak_boosting(spark: SparkSession, root: str) -> DataFrame:
     """Test-split class-1 probabilities of the positively weighted boosted trees."""
-    return training(spark, root).test_scores("boosting")
+    return OutbreakTraining(spark, root).test_scores("boosting")
 
 
 def _calibration_split(tr: OutbreakTraining):
@@ -136,17 +130,17 @@ def _calibration_split(tr: OutbreakTraining):
 
 def outbreak_svm(spark: SparkSession, root: str) -> DataFrame:
     """Test-split probabilities of the calibrated kernel support-vector classifier."""
-    tr = training(spark, root)
+    tr = OutbreakTraining(spark, root)
     fit_rows, cal_rows = _calibration_split(tr)
     svm = OM.KernelSVM().fit(fit_rows)
-    cal = OM.Calibrator().fit(svm.margin(cal_rows))
+    cal = OM.Calibrator(margins=True).fit(svm.margin(cal_rows))
     test = cal.apply(svm.margin(tr.test.select(*KEY, *O.MODEL_FEATURES, O.LABEL)))
     return test.select(*KEY, F.col(O.LABEL).cast("int").alias("label"), "p")
 
 
 def outbreak_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Sigmoid calibration of the forest's scores on the latest tenth of training rows."""
-    tr = training(spark, root)
+    tr = OutbreakTraining(spark, root)
     fit_rows, cal_rows = _calibration_split(tr)
     model = OM.fit_forest(fit_rows)
     cal = OM.Calibrator().fit(OM.class1_probability(model, cal_rows, "raw_score"))
@@ -155,7 +149,7 @@ def outbreak_calibration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _selected_scores(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
-    tr = training(spark, root)
+    tr = OutbreakTraining(spark, root)
     best = tr.selected()
     return best, materialize(tr.test_scores(best))
 
@@ -180,18 +174,21 @@ def outbreak_recall_at_k(spark: SparkSession, root: str) -> DataFrame:
 
 def outbreak_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """The ten most important features of the fitted forest."""
-    pairs = OM.feature_importance(training(spark, root).model("random_forest"), 10)
+    pairs = OM.feature_importance(OutbreakTraining(spark, root).model("random_forest"), 10)
     return spark.createDataFrame(
         [(i + 1, f, v) for i, (f, v) in enumerate(pairs)], "rank int, feature string, importance double"
     )
 
 
 def outbreak_model_training(spark: SparkSession, root: str) -> DataFrame:
-    """Both candidates' test metrics and which one is selected (and saved)."""
-    tr = training(spark, root)
-    ev = tr.evaluation()
-    best = tr.selected()
-    return ev.select(
+    """Both candidates' test metrics and which one is selected.
+
+    That one is saved for scoring, and the weekly panel as CSV beside it, in
+    the folder's ``model_dir``.
+    """
+    tr = OutbreakTraining(spark, root)
+    best = save_selected(spark, tr, model_dir(spark, root))["model"]
+    return tr.evaluation.select(
         "model", "roc_auc", "average_precision", "brier", "f1", "n_train", "n_test",
         (F.col("model") == best).alias("selected"),
     )
@@ -199,7 +196,11 @@ def outbreak_model_training(spark: SparkSession, root: str) -> DataFrame:
 
 def outbreak_notebook_training(spark: SparkSession, root: str) -> DataFrame:
     """Forest (no depth limit), boosting and kernel SVM, each sigmoid-calibrated,
-    on a continuous weekly calendar; the best test ROC AUC is selected."""
+    on a continuous weekly calendar; the best test ROC AUC is selected.
+
+    That model is saved as ``notebook`` in the folder's ``model_dir``, unless
+    the training rows hold one class only and there is nothing to fit.
+    """
     t = Tables(spark, root)
     sig = O.WeeklySignals(t.health, t.env, t.requests, t.safety)
     weeks = sig.keys().agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
@@ -211,7 +212,7 @@ def outbreak_notebook_training(spark: SparkSession, root: str) -> DataFrame:
     n = train.count()
     fit_rows, cal_rows = OM.latest_rows(train, max(1, n // 10))
     test_x = test.select(*KEY, *O.MODEL_FEATURES, O.LABEL)
-    results = []
+    results, fitted = [], {}
     classes = fit_rows.agg(F.count_distinct(O.LABEL)).first()[0]
     for name in ["random_forest", "boosting", "svm"]:
         if classes < 2:
@@ -219,14 +220,15 @@ def outbreak_notebook_training(spark: SparkSession, root: str) -> DataFrame:
             # candidate scores the training positive share.
             share = fit_rows.agg(F.avg(O.LABEL)).first()[0] or 0.0
             scored = test_x.withColumn("p", F.lit(float(share)))
-        elif name == "svm":
-            svm = OM.KernelSVM().fit(fit_rows)
-            cal = OM.Calibrator().fit(svm.margin(cal_rows))
-            scored = cal.apply(svm.margin(test_x))
         else:
-            model = OM.fit_forest(fit_rows, max_depth=30) if name == "random_forest" else OM.fit_boosting(fit_rows)
-            cal = OM.Calibrator().fit(OM.class1_probability(model, cal_rows, "raw_score"))
-            scored = cal.apply(OM.class1_probability(model, test_x, "raw_score"))
+            if name == "svm":
+                model = OM.KernelSVM().fit(fit_rows)
+                cal = OM.Calibrator(margins=True).fit(model.margin(cal_rows))
+            else:
+                model = OM.fit_forest(fit_rows, max_depth=30) if name == "random_forest" else OM.fit_boosting(fit_rows)
+                cal = OM.Calibrator().fit(OM.class1_probability(model, cal_rows, "raw_score"))
+            fitted[name] = OM.CalibratedModel(model, cal)
+            scored = fitted[name].score(test_x)
         scored = materialize(scored.select(*KEY, F.col(O.LABEL).cast("int").alias("label"), "p"))
         m = MX.ranking_metrics(scored).first()
         r = MX.recall_at_k(scored, order=KEY).first()["recall_at_k"]
@@ -236,6 +238,8 @@ def outbreak_notebook_training(spark: SparkSession, root: str) -> DataFrame:
         auc = row[1] if row[1] is not None else -1.0
         if best is None or auc > best[1]:
             best = (row[0], auc)
+    if fitted:
+        fitted[best[0]].save(f"{model_dir(spark, root)}/notebook")
     return spark.createDataFrame(
         [(*r, r[0] == best[0]) for r in results],
         "model string, roc_auc double, average_precision double, brier double, recall_at_k double, selected boolean",
