@@ -1,15 +1,16 @@
 """Shards of near-equal size that keep equal texts together.
 
 Texts are ordered by a hash, and runs of equal hash ranges ("groups") are
-never split. The smallest shard capacity for which cutting that order
-greedily needs no more than the wanted number of shards is found by binary
-search; the cuts of that capacity are the shards. Only the sizes of the
-groups, at most ``GROUPS`` numbers however large the corpus, reach the driver.
+never split. The smallest shard capacity for which cutting that order needs no
+more than the wanted number of shards is found by binary search. A group that
+sets this capacity alone gets a shard of its own, and the search goes on for the
+groups on either side of it; the rest is cut near even shares. Only the sizes of
+the groups, at most ``GROUPS`` numbers however large the corpus, reach the driver.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -23,31 +24,66 @@ GROUPS = 1 << 16
 STRIPES = 1 << 10
 
 
-def _greedy_cuts(ends: list[int], capacity: int, shards: int) -> list[int] | None:
-    """Where each shard ends when filled up to ``capacity`` in order; None if groups are left over."""
-    cuts, filled = [], 0
-    for _ in range(shards):
-        at = bisect_right(ends, filled + capacity)
-        cuts.append(at)
-        if at == len(ends):
-            return cuts + [at] * (shards - len(cuts))
-        filled = ends[at - 1] if at else 0
-    return None
+def _fill(ends: list[int], start: int, stop: int, capacity: int, most: int) -> int:
+    """How many shards of ``capacity`` the groups from ``start`` to ``stop`` fill in order; ``most + 1`` if more than ``most``."""
+    used = 0
+    while start < stop and used <= most:
+        start = bisect_right(ends, ends[start] + capacity, start, stop + 1) - 1
+        used += 1
+    return used
+
+
+def _even_cuts(ends: list[int], start: int, stop: int, capacity: int, shards: int) -> list[int]:
+    """Cuts of the groups from ``start`` to ``stop`` near even shares, none above ``capacity``."""
+    latest = [stop]  # the first group from which 0, 1, ... shards are enough
+    for _ in range(shards - 1):
+        latest.append(bisect_left(ends, ends[latest[-1]] - capacity, start, latest[-1]))
+    cuts = []
+    for left in range(shards - 1, 0, -1):
+        furthest = bisect_right(ends, ends[start] + capacity, start, stop + 1) - 1
+        share = ends[start] + (ends[stop] - ends[start]) / (left + 1)
+        at = bisect_left(ends, share, start, stop)
+        if at > start and share - ends[at - 1] < ends[at] - share:
+            at -= 1
+        # Each shard gets a group while there are enough of them.
+        start = min(max(at, latest[left], start + 1), furthest, max(stop - left, start + 1))
+        cuts.append(start)
+    return cuts + [stop]
 
 
 def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
-    """End positions of ``shards`` runs of ``sizes`` whose largest total is as small as can be."""
-    if not sizes:
-        return [0] * shards
-    ends = list(accumulate(sizes))
-    low, high = max(max(sizes), -(-ends[-1] // shards)), ends[-1]
-    while low < high:
-        middle = (low + high) // 2
-        if _greedy_cuts(ends, middle, shards) is None:
-            low = middle + 1
-        else:
-            high = middle
-    return _greedy_cuts(ends, low, shards)
+    """End positions of ``shards`` runs of ``sizes`` whose largest total is as small as can be.
+
+    A group so large that it alone decides this gets a run of its own, and the
+    largest total of the other runs is again as small as can be.
+    """
+    filled = [i for i, size in enumerate(sizes) if size]
+    ends = [0, *accumulate(sizes[i] for i in filled)]
+    parts, alone, left = [(0, len(filled))] if filled else [], [], shards
+    while parts:
+        largest, where = max((sizes[filled[i]], i) for start, stop in parts for i in range(start, stop))
+        total = sum(ends[stop] - ends[start] for start, stop in parts)
+        low, high = max(largest, -(-total // left)), total
+        while low < high:
+            middle = (low + high) // 2
+            if sum(_fill(ends, *part, middle, left) for part in parts) > left:
+                low = middle + 1
+            else:
+                high = middle
+        if low > largest:
+            break
+        alone.append(where + 1)
+        left -= 1
+        split = [piece for start, stop in parts for piece in ([(start, where), (where + 1, stop)] if start <= where < stop else [(start, stop)])]
+        parts = [(start, stop) for start, stop in split if start < stop]
+
+    counts = [_fill(ends, *part, low, left) for part in parts]
+    for _ in range(left - sum(counts) if parts else 0):
+        fullest = max(range(len(parts)), key=lambda i: (ends[parts[i][1]] - ends[parts[i][0]]) / counts[i])
+        counts[fullest] += 1
+    cuts = alone + [cut for part, count in zip(parts, counts) for cut in _even_cuts(ends, *part, low, count)]
+    found = sorted(filled[cut - 1] + 1 for cut in cuts)[: shards - 1]
+    return found + [len(sizes)] * (shards - len(found))
 
 
 def _dense_positions(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:

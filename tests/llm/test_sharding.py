@@ -24,6 +24,17 @@ def test_cuts_are_the_best_there_are():
     assert minimax_cuts([], 3) == [0, 0, 0]
 
 
+def test_an_oversized_group_leaves_the_other_shards_even():
+    for hot in ({400: 5000}, {0: 5000}, {999: 1100}, {300: 4000, 301: 3000}):
+        sizes = [hot.get(i, 10) for i in range(1000)]
+        cuts = minimax_cuts(sizes, 16)
+        totals = sorted(sum(sizes[a:b]) for a, b in zip([0, *cuts], cuts))
+        others = totals[: -len(hot)]
+        assert totals[-len(hot) :] == sorted(hot.values())
+        assert min(others) > 0.8 * sum(others) / len(others) and max(others) < 1.2 * sum(others) / len(others)
+    assert minimax_cuts([3, 3, 3, 3], 3) in ([1, 2, 4], [1, 3, 4], [2, 3, 4])
+
+
 def test_shards_keep_equal_texts_and_every_row(spark):
     rng = random.Random(4)
     texts = [None, "", *("t%d" % rng.randint(0, 300) * rng.randint(1, 9) for _ in range(2000)), *["hot"] * 500]
