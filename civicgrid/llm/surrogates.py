@@ -1,6 +1,6 @@
 """Replacement of personal data by keyed surrogates of the same kind.
 
-E-mail addresses, IP addresses, card and phone numbers, secret tokens and
+E-mail addresses, IP addresses (v4 and v6), card and phone numbers, secret tokens and
 titled names are detected by pattern. All spellings of one entity get the
 same surrogate everywhere, drawn by a keyed hash: names keep gender and
 script, numbers their punctuation, card numbers a valid check digit if they
@@ -34,17 +34,20 @@ NAME_SYLLABLES = {
     "cyrillic": ("ба", "де", "фи", "го", "ка", "ле", "ми", "но", "па", "ре", "си", "то", "ве", "ви", "ма", "ру"),
 }
 
+HEX = "[0-9A-Fa-f]{1,4}"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
-    "card": r"(?<![\w+-])\d{4}(?:[ -]?\d{4}){3}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\w)",
+    # All eight groups, or fewer around "::" with a digit or a third colon, unlike names in program code.
+    "ipv6": rf"(?<![\w:.])(?:(?:{HEX}:){{7}}{HEX}|(?=[A-Fa-f:]{{0,39}}\d|(?:(?:{HEX})?:){{3}})(?:{HEX}(?::{HEX}){{0,6}})?::(?:{HEX}(?::{HEX}){{0,6}})?)(?![\w:]|\.\d)",
+    "card": r"(?<![\w+-])(?:\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5})(?![\w-])",
+    "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}|\+\d(?:[ .()/-]{0,3}\d){7,14})(?!\w)",
     "secret": r"(?<!\w)(?=[A-Fa-f]{0,63}\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)",
     "name": rf"(?<!\w)(?:{'|'.join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 ANY = "|".join(PATTERNS.values())
-# A quick look at each text: nothing is found without a digit, an @ or a title.
-HINT = rf"[0-9@]|{'|'.join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)}"
+# A quick look at each text: nothing is found without a digit, an @, a colon before a letter or colon, or a title.
+HINT = rf"[0-9@]|:[:A-Fa-f]|{'|'.join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)}"
 
 
 def _kind(entity: Column) -> Column:
@@ -52,6 +55,14 @@ def _kind(entity: Column) -> Column:
     return F.coalesce(*kinds, F.lit("name"))
 
 
+def _all_groups(address: Column) -> Column:
+    """An IPv6 address with all eight groups, without leading zeros."""
+    halves = F.split(F.lower(address), "::")
+    head, tail = (F.filter(F.split(F.coalesce(F.get(halves, F.lit(i)), F.lit("")), ":"), lambda g: g != "") for i in range(2))
+    zeros = F.array_repeat(F.lit("0"), F.lit(8) - F.size(head) - F.size(tail))
+    return F.concat_ws(":", F.transform(F.concat(head, zeros, tail), lambda g: F.regexp_replace(g, "^0+(?=.)", "")))
+
+
 def _identity(kind: Column, entity: Column) -> Column:
     """What all spellings of an entity have in common."""
     digits = F.regexp_replace(entity, r"\D", "")
@@ -62,6 +73,7 @@ def _identity(kind: Column, entity: Column) -> Column:
     name = F.lower(F.regexp_replace(entity, r"^[^ ]+ ", ""))
     return (
         F.when(kind == "card", digits)
+        .when(kind == "ipv6", _all_groups(entity))
         .when(kind == "phone", F.concat(code, F.lit("-"), digits.substr(F.length(code) + 1, F.lit(99))))
         .when(kind == "name", F.concat_ws(" ", script, gender, name))
         .otherwise(F.lower(entity))
@@ -100,7 +112,7 @@ def _draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
     def digits(length: Column) -> Column:
         return run(length, lambda i: F.when(i == 1, 2 + byte(i) % 8).otherwise(byte(i) % 10).cast("string"))
 
-    body = F.concat(identity.substr(1, 1), digits(F.lit(14)))
+    body = F.concat(identity.substr(1, 1), digits(F.length(identity) - 2))
     check = F.when(_luhn_sum(identity) % 10 == 0, F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))).otherwise(byte(F.lit(0)) % 10)
     code, number = F.substring_index(identity, "-", 1), F.substring_index(identity, "-", -1)
     local = F.substring_index(identity, "@", 1)
@@ -120,6 +132,7 @@ def _draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
         .when(kind == "phone", F.concat(code, F.lit("-"), digits(F.length(number))))
         .when(kind == "email", F.concat(run(F.length(local), lambda i: like(local, i)), F.lit("@"), run(F.lit(8), lambda i: letter(i + 50)), F.lit(".example.com")))
         .when(kind == "ip", F.concat_ws(".", *[(1 + byte(F.lit(i)) % 254).cast("string") for i in range(4)]))
+        .when(kind == "ipv6", F.concat_ws(":", F.lit("2001:db8"), *[F.concat(F.lit("a"), noise.substr(3 * i + 1, 3)) for i in range(6)]))
         .when(kind == "secret", noise.substr(F.lit(1), F.length(identity)))
         .otherwise(name)
     )
@@ -137,7 +150,7 @@ def _render(kind: Column, entity: Column, surrogate: Column) -> Column:
         lambda done: done["text"],
     )
     titled = F.concat(F.regexp_extract(entity, r"^[^ ]+ ", 0), F.initcap(F.regexp_replace(surrogate, r"^\S+ \S+ ", "")))
-    return F.when(kind.isin("card", "phone"), spelled).when(kind == "name", titled).when(entity == F.upper(entity), F.upper(surrogate)).otherwise(surrogate)
+    return F.when(kind.isin("card", "phone"), spelled).when(kind == "name", titled).when((entity == F.upper(entity)) & (entity != F.lower(entity)), F.upper(surrogate)).otherwise(surrogate)
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
