@@ -2,7 +2,10 @@
 
 E-mail addresses, IP addresses (v4 and v6), card and phone numbers, secret tokens and
 titled names are detected by pattern. All spellings of one entity get the
-same surrogate everywhere, drawn by a keyed hash: names keep gender and
+same surrogate everywhere, drawn by a keyed hash. Given and family names have
+surrogates of their own, so "Mr John Reed", "Dr Reed" and "John Reed" stay one
+person; names found with a title are replaced without one too in that text.
+Phone numbers are told apart by their national digits. Names keep gender and
 script, numbers their punctuation, card numbers a valid check digit if they
 had one. Surrogates that two entities would share, or that are real entities
 of the corpus, are drawn again until none is left.
@@ -34,6 +37,11 @@ NAME_SYLLABLES = {
     "cyrillic": ("ба", "де", "фи", "го", "ка", "ле", "ми", "но", "па", "ре", "си", "то", "ве", "ви", "ма", "ру"),
 }
 
+TITLE = rf"(?:{'|'.join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)})\.? "
+# A final "'s" is not part of the name.
+NAME = r"\p{Lu}(?:\p{L}|(?!'s(?!\p{L}))['-](?=\p{L}))+"
+# The country code, as set apart or else as assigned, and a trunk zero: what a surrogate keeps of a phone number.
+PHONE_START = r"^(?:\+(?:\d{1,3}(?=[ .()/-])|1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))?\D*0?"
 HEX = "[0-9A-Fa-f]{1,4}"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
@@ -43,7 +51,7 @@ PATTERNS = {
     "card": r"(?<![\w+-])(?:\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5})(?![\w-])",
     "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}|\+\d(?:[ .()/-]{0,3}\d){7,14})(?!\w)",
     "secret": r"(?<!\w)(?=[A-Fa-f]{0,63}\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)",
-    "name": rf"(?<!\w)(?:{'|'.join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"(?<!\w){TITLE}{NAME}(?: {NAME})?",
 }
 ANY = "|".join(PATTERNS.values())
 # A quick look at each text: nothing is found without a digit, an @, a colon before a letter or colon, or a title.
@@ -63,19 +71,35 @@ def _all_groups(address: Column) -> Column:
     return F.concat_ws(":", F.transform(F.concat(head, zeros, tail), lambda g: F.regexp_replace(g, "^0+(?=.)", "")))
 
 
+def _names(entity: Column) -> Column:
+    """The family name, after the given name if there is one."""
+    return F.split(F.regexp_replace(entity, f"^{TITLE}", ""), " ")
+
+
+def _script(entity: Column) -> Column:
+    return F.when(entity.rlike(r"\p{IsCyrillic}+$"), "cyrillic").otherwise("latin")
+
+
+def _given_names(spelled: DataFrame) -> DataFrame:
+    """The given names in ``spelled`` by ``script`` and ``name``, with an ``identity`` that holds the gender their titles agree on."""
+    entity = F.col("entity")
+    title = F.regexp_extract(entity, r"^([^ .]+)", 1)
+    gender = F.when(title.isin(*FEMALE_TITLES), "female").when(title.isin(*MALE_TITLES), "male")
+    names = spelled.where((F.col("kind") == "name") & (F.size(_names(entity)) == 2))
+    given = names.select(_script(entity).alias("script"), F.lower(_names(entity)[0]).alias("name"), gender.alias("gender"))
+    agreed = F.when(F.min("gender") == F.max("gender"), F.min("gender")).otherwise("other")
+    return given.groupBy("script", "name").agg(agreed.alias("gender")).select("script", "name", F.concat_ws(" ", "script", "gender", "name").alias("identity"))
+
+
 def _identity(kind: Column, entity: Column) -> Column:
     """What all spellings of an entity have in common."""
     digits = F.regexp_replace(entity, r"\D", "")
-    code = F.regexp_extract(entity, r"^\+(\d{1,3})[ .(-]", 1)
-    title = F.regexp_extract(entity, r"^([^ .]+)", 1)
-    gender = F.when(title.isin(*FEMALE_TITLES), "female").when(title.isin(*MALE_TITLES), "male").otherwise("other")
-    script = F.when(entity.rlike(r"\p{IsCyrillic}+$"), "cyrillic").otherwise("latin")
-    name = F.lower(F.regexp_replace(entity, r"^[^ ]+ ", ""))
+    family = F.lower(F.element_at(_names(entity), -1))
     return (
         F.when(kind == "card", digits)
         .when(kind == "ipv6", _all_groups(entity))
-        .when(kind == "phone", F.concat(code, F.lit("-"), digits.substr(F.length(code) + 1, F.lit(99))))
-        .when(kind == "name", F.concat_ws(" ", script, gender, name))
+        .when(kind == "phone", F.regexp_replace(F.regexp_replace(entity, PHONE_START, ""), r"\D", ""))
+        .when(kind == "name", F.concat_ws(" ", _script(entity), F.lit("other"), family))
         .otherwise(F.lower(entity))
     )
 
@@ -114,7 +138,6 @@ def _draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
 
     body = F.concat(identity.substr(1, 1), digits(F.length(identity) - 2))
     check = F.when(_luhn_sum(identity) % 10 == 0, F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))).otherwise(byte(F.lit(0)) % 10)
-    code, number = F.substring_index(identity, "-", 1), F.substring_index(identity, "-", -1)
     local = F.substring_index(identity, "@", 1)
 
     words = F.split(identity, " ")
@@ -125,32 +148,35 @@ def _draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
     for group, syllables in NAME_SYLLABLES.items():
         parts = F.array(*map(F.lit, syllables))
         family = F.when(script == group, run(attempt + 3, lambda i: F.get(parts, byte(i) % len(syllables)))).otherwise(family)
-    name = F.concat_ws(" ", script, F.get(words, F.lit(1)), F.when(F.size(words) > 3, F.lower(given)), family)
+    start = F.concat_ws(" ", script, F.get(words, F.lit(1)))
 
     return (
         F.when(kind == "card", F.concat(body, check.cast("string")))
-        .when(kind == "phone", F.concat(code, F.lit("-"), digits(F.length(number))))
+        .when(kind == "phone", digits(F.length(identity)))
         .when(kind == "email", F.concat(run(F.length(local), lambda i: like(local, i)), F.lit("@"), run(F.lit(8), lambda i: letter(i + 50)), F.lit(".example.com")))
         .when(kind == "ip", F.concat_ws(".", *[(1 + byte(F.lit(i)) % 254).cast("string") for i in range(4)]))
         .when(kind == "ipv6", F.concat_ws(":", F.lit("2001:db8"), *[F.concat(F.lit("a"), noise.substr(3 * i + 1, 3)) for i in range(6)]))
         .when(kind == "secret", noise.substr(F.lit(1), F.length(identity)))
-        .otherwise(name)
+        # Once the listed names are likely to be taken, a second name tells them apart.
+        .when(kind == "given", F.concat_ws(" ", start, F.lower(given), F.when(attempt > 3, family)))
+        .otherwise(F.concat_ws(" ", start, family))
     )
 
 
-def _render(kind: Column, entity: Column, surrogate: Column) -> Column:
+def _render(kind: Column, entity: Column, surrogate: Column, given: Column) -> Column:
     """The surrogate in the spelling of ``entity``: its punctuation, capitals and title."""
-    digits = F.regexp_replace(surrogate, "-", "")
+    kept = F.when(kind == "phone", F.regexp_extract(entity, PHONE_START, 0)).otherwise("")
     start = F.struct(F.lit(1).alias("at"), F.lit("").alias("text"))
     spelled = F.aggregate(
-        F.split(entity, ""),
+        F.split(entity.substr(F.length(kept) + 1, F.length(entity)), ""),
         start,
-        lambda done, c: F.when(c.rlike(r"\d"), F.struct((done["at"] + 1).alias("at"), F.concat(done["text"], digits.substr(done["at"], F.lit(1))).alias("text")))
+        lambda done, c: F.when(c.rlike(r"\d"), F.struct((done["at"] + 1).alias("at"), F.concat(done["text"], surrogate.substr(done["at"], F.lit(1))).alias("text")))
         .otherwise(F.struct(done["at"].alias("at"), F.concat(done["text"], c).alias("text"))),
         lambda done: done["text"],
     )
-    titled = F.concat(F.regexp_extract(entity, r"^[^ ]+ ", 0), F.initcap(F.regexp_replace(surrogate, r"^\S+ \S+ ", "")))
-    return F.when(kind.isin("card", "phone"), spelled).when(kind == "name", titled).when((entity == F.upper(entity)) & (entity != F.lower(entity)), F.upper(surrogate)).otherwise(surrogate)
+    names = F.concat_ws(" ", *[F.initcap(F.regexp_replace(n, r"^\S+ \S+ ", "")) for n in (given, surrogate)])
+    titled = F.concat(F.regexp_extract(entity, f"^{TITLE}", 0), names)
+    return F.when(kind.isin("card", "phone"), F.concat(kept, spelled)).when(kind == "name", titled).when((entity == F.upper(entity)) & (entity != F.lower(entity)), F.upper(surrogate)).otherwise(surrogate)
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -189,20 +215,38 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     hits = docs.where(text.rlike(HINT)).select(same.alias("__text"), found.alias("entities")).where(F.size("entities") > 0)
     hits = write_table(hits, "personal-data")
     entity = F.col("entity")
-    inside = hits.select("__text", F.explode("entities").alias("entity")).distinct()
+    # A titled name is looked for without its title as well, whole and by family name.
+    titled = F.col("entity").rlike(f"^{TITLE}")
+    untitled = F.array(F.array_join(_names(entity), " "), F.element_at(_names(entity), -1))
+    inside = hits.select("__text", F.explode("entities").alias("entity"))
+    inside = inside.select("__text", F.explode(F.when(titled, F.concat(F.array(entity), untitled)).otherwise(F.array(entity))).alias("entity")).distinct()
     spelled = inside.select("entity").distinct().withColumn("kind", _kind(entity))
     spelled = write_table(spelled.withColumn("identity", _identity(F.col("kind"), entity)), "personal-data-spellings")
-    drawn = distinct_surrogates(spelled.select("kind", "identity").distinct(), key)
-    rendered = spelled.join(drawn, ["kind", "identity"]).select("entity", _render(F.col("kind"), entity, F.col("surrogate")).alias("surrogate"))
-    by_text = inside.join(rendered, "entity").groupBy("__text").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("__surrogates"))
+    given = write_table(_given_names(spelled), "personal-data-given-names")
+    entities = spelled.select("kind", "identity").distinct().union(given.select(F.lit("given"), "identity"))
+    drawn = distinct_surrogates(entities, key)
+    given = given.join(drawn.where("kind = 'given'"), "identity").select("script", "name", F.col("surrogate").alias("given"))
+    has_given = (F.col("kind") == "name") & (F.size(_names(entity)) == 2)
+    named = spelled.withColumn("script", F.when(has_given, _script(entity))).withColumn("name", F.when(has_given, F.lower(_names(entity)[0])))
+    rendered = named.join(drawn, ["kind", "identity"]).join(given, ["script", "name"], "left")
+    rendered = rendered.select("entity", "kind", _render(F.col("kind"), entity, F.col("surrogate"), F.col("given")).alias("surrogate"))
+    bare = F.sort_array(F.collect_set(F.when((F.col("kind") == "name") & ~titled, entity)), asc=False)
+    # Whole names come first, as they may begin with a family name.
+    bare = F.concat(F.filter(bare, lambda n: n.contains(" ")), F.filter(bare, lambda n: ~n.contains(" ")))
+    lookup = F.when(F.size(bare) > 0, F.concat(F.lit(rf"{ANY}|(?<![\p{{L}}\d_-])(?:"), F.array_join(bare, "|"), F.lit(r")(?![\p{L}\d_-])")))
+    by_text = inside.join(rendered, "entity").groupBy("__text").agg(
+        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("__surrogates"), lookup.alias("__lookup")
+    )
     by_text = write_table(by_text, "personal-data-texts")
     if by_text.count() <= FEW_TEXTS:
         by_text = F.broadcast(by_text)
 
-    between = F.split(text, ANY, -1)
+    pattern = F.coalesce(F.col("__lookup"), F.lit(ANY))
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    between = F.split(text, pattern, -1)
     new = F.transform(found, lambda e: F.element_at(F.col("__surrogates"), e))
     rebuilt = F.concat_ws("", F.flatten(F.zip_with(between, new, lambda part, one: F.array(part, F.coalesce(one, F.lit(""))))))
     joined = docs.withColumn("__text", same).join(by_text, "__text", "left")
     if count_col:
         joined = joined.withColumn(count_col, F.when(F.col("__surrogates").isNull(), 0).otherwise(F.size(found)))
-    return joined.withColumn(text_col, F.when(F.col("__surrogates").isNull(), text).otherwise(rebuilt)).drop("__text", "__surrogates")
+    return joined.withColumn(text_col, F.when(F.col("__surrogates").isNull(), text).otherwise(rebuilt)).drop("__text", "__surrogates", "__lookup")
