@@ -233,7 +233,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     bare = F.sort_array(F.collect_set(F.when((F.col("kind") == "name") & ~titled, entity)), asc=False)
     # Whole names come first, as they may begin with a family name.
     bare = F.concat(F.filter(bare, lambda n: n.contains(" ")), F.filter(bare, lambda n: ~n.contains(" ")))
-    lookup = F.when(F.size(bare) > 0, F.concat(F.lit(rf"{ANY}|(?<![\p{{L}}\d_-])(?:"), F.array_join(bare, "|"), F.lit(r")(?![\p{L}\d_-])")))
+    lookup = F.when(F.size(bare) > 0, F.concat(F.lit(rf"{ANY}|(?<![\p{{L}}\d_-])(?:"), F.array_join(bare, "|"), F.lit(r")(?![\p{L}\d_@-])")))
     by_text = inside.join(rendered, "entity").groupBy("__text").agg(
         F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("__surrogates"), lookup.alias("__lookup")
     )
@@ -244,7 +244,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     pattern = F.coalesce(F.col("__lookup"), F.lit(ANY))
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.split(text, pattern, -1)
-    new = F.transform(found, lambda e: F.element_at(F.col("__surrogates"), e))
+    new = F.transform(found, lambda e: F.coalesce(F.element_at(F.col("__surrogates"), e), e))
     rebuilt = F.concat_ws("", F.flatten(F.zip_with(between, new, lambda part, one: F.array(part, F.coalesce(one, F.lit(""))))))
     joined = docs.withColumn("__text", same).join(by_text, "__text", "left")
     if count_col:
