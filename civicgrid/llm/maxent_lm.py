@@ -1,17 +1,19 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
-A word's probability is that of its class in context, times its share of the
-class. Classes gather words whose first letters tend to follow the same
-words. The class softmax sums weights of hashed context features: the last
-word, the ones before it (skips), and the last two together (an n-gram).
+A word is chosen in steps: its class, then ever smaller groups of the class's
+words, each by a softmax in context, and last by its share of the smallest
+group. Classes gather words whose first letters tend to follow the same
+words; groups go by the words' hashes. Every softmax starts from the counts
+and adds weights of hashed context features: the last word, the ones before
+it (skips), and the last two together (an n-gram).
 
 Training is distributed: in every round each task takes gradient steps over
 its own texts, and the steps are averaged by feature. Word counts come from
 all training texts. Frequent words travel with the model, at most
 ``HEAD_WORDS`` of them; the others are looked up by a join.
 
-Words are known by 64-bit hashes. The unseen words of a class share one
-outcome that counts as seen zero times, so all outcomes add up to one.
+Words are known by 64-bit hashes. The unseen words of a smallest group share
+one outcome that counts as seen zero times, so all outcomes add up to one.
 """
 
 from __future__ import annotations
@@ -30,12 +32,16 @@ from xxhash import xxh64_intdigest
 from civicgrid.llm.text import split_words, text_slices
 from civicgrid.session import write_table
 
-CLASSES = 16
-BUCKET_BITS = 14
+CLASSES = 16  # and groups of a class, and of a group
+LEVELS = 3
+NODES = sum(CLASSES**level for level in range(LEVELS))
+LEAVES = CLASSES**LEVELS
+BUCKET_BITS = 18
 UNITS = 2048
 CONTEXTS = 128
 HEAD_WORDS = 1 << 18
 STEP_TOKENS = 1 << 12
+TASK_TOKENS = 1 << 21
 SCORE_TOKENS = 1 << 14
 BLOCK_ROWS = 64
 END = np.uint64(0x9E3779B97F4A7C15)
@@ -85,34 +91,54 @@ def _before(values: np.ndarray, starts: np.ndarray, back: int) -> np.ndarray:
 
 
 def context_features(tokens: Tokens) -> np.ndarray:
-    """The buckets of each token's four context features."""
+    """Hashes of each token's four context features."""
     words = tokens.hashes[tokens.ids]
     starts = np.concatenate([[0], tokens.ends[:-1]]).astype(np.int64)
     one, two, three = (_before(words, starts, back) for back in (1, 2, 3))
-    mixed = np.stack([one * MIX[0], two * MIX[1], three * MIX[2], (one ^ (two * MIX[1])) * MIX[3]], axis=1)
-    return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
+    return np.stack([one * MIX[0], two * MIX[1], three * MIX[2], (one ^ (two * MIX[1])) * MIX[3]], axis=1)
+
+
+def choices(hashes: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For words of these classes, the softmax of each level, numbered from the top, and what it has to choose; a row a level.
+
+    The last softmax and choice together tell the smallest group.
+    """
+    nodes, chosen = [np.zeros(len(hashes), np.int64)], [classes]
+    for level in range(1, LEVELS):
+        nodes.append(nodes[-1] * CLASSES + chosen[-1] + 1)
+        chosen.append(((hashes >> np.uint64(64 - 4 * level)) & np.uint64(CLASSES - 1)).astype(np.int64))
+    return np.array(nodes), np.array(chosen)
+
+
+def leaf_of(nodes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The number of each word's smallest group."""
+    return (nodes[-1] - (NODES - CLASSES ** (LEVELS - 1))) * CLASSES + chosen[-1]
 
 
 @dataclass
 class MaxentModel:
-    """Class weights per feature bucket, classes of units, and the counts behind words' shares."""
+    """Weights per feature bucket, log shares by counts in every softmax, classes of units, and the counts behind words' shares."""
 
     weights: np.ndarray
-    bias: np.ndarray
+    shares: np.ndarray
     classes: np.ndarray
-    class_totals: np.ndarray
+    leaf_totals: np.ndarray
     head: np.ndarray
     head_counts: np.ndarray
     tokens: int
     words: int
     counts: DataFrame | None = None
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        """Log probabilities of all classes."""
-        total = self.weights.take(features[:, 0], axis=0)
-        for i in range(1, features.shape[1]):
-            total += self.weights.take(features[:, i], axis=0)
-        total += self.bias
+    def buckets(self, features: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Where the weights of ``features`` in these softmaxes are."""
+        mixed = (features ^ (nodes.astype(np.uint64) * MIX[3])[:, None]) * MIX[1]
+        return (mixed >> np.uint64(65 - len(self.weights).bit_length())).astype(np.uint32)
+
+    def scores(self, buckets: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Log probabilities of all choices in these softmaxes."""
+        total = self.shares.take(nodes, axis=0)
+        for i in range(buckets.shape[1]):
+            total += self.weights.take(buckets[:, i], axis=0)
         total -= total.max(axis=1, keepdims=True)
         total -= np.log(np.exp(total) @ np.ones((total.shape[1], 1), np.float32))
         return total
@@ -174,40 +200,51 @@ def group_units(follows: np.ndarray, classes: int) -> np.ndarray:
     return nearest
 
 
+def take_step(model: MaxentModel, squares: np.ndarray, touched: np.ndarray, features: np.ndarray, nodes: np.ndarray, chosen: np.ndarray, rate: float) -> None:
+    """Move ``model`` down the gradient of some tokens' choices; ``squares`` and ``touched`` add up slopes and uses by bucket."""
+    used = model.buckets(features, nodes)
+    error = np.exp(model.scores(used, nodes))
+    error[np.arange(len(chosen)), chosen] -= 1
+    flat = used.ravel()
+    # Sorting 16 bits at a time is fastest.
+    order = np.argsort(flat.astype(np.uint16), kind="stable")
+    order = order[np.argsort((flat >> 16).astype(np.uint16)[order], kind="stable")]
+    ranked = flat[order]
+    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+    rows = ranked[first]
+    times = np.diff(np.append(first, len(flat)))
+    slopes = error.take(order // used.shape[1], axis=0)
+    slope = slopes.take(first, axis=0)
+    often = times > 1
+    if often.any():
+        slope[often] = np.add.reduceat(slopes[np.repeat(often, times)], np.cumsum(times[often]) - times[often], axis=0)
+    total = squares.take(rows, axis=0) + slope**2
+    squares[rows] = total
+    model.weights[rows] = model.weights.take(rows, axis=0) - rate * slope / np.sqrt(total)
+    touched[rows] += times
+
+
 def _train_round(train: DataFrame, model: MaxentModel, rate: float) -> None:
     """Let every task take gradient steps over its texts, then move the model by their average."""
-    start, start_bias, classes = model.weights, model.bias, model.classes
+    start, shares, classes = model.weights, model.shares, model.classes
 
     def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = MaxentModel(start.copy(), start_bias.copy(), classes, *[None] * 3, 0, 0)
-        squares, bias_squares = np.full(start.shape, 1e-2, np.float32), np.full(CLASSES, 1e-2, np.float32)
-        touched = np.zeros(len(start), np.int64)
+        own = MaxentModel(start.copy(), shares, classes, *[None] * 3, 0, 0)
+        squares, touched = np.full(start.shape, 1e-2, np.float32), np.zeros(len(start), np.int64)
         for batch in batches:
             for _, texts in text_slices(batch.column(0)):
                 tokens = tokenise(texts)
-                features, target = context_features(tokens), classes[tokens.units[tokens.ids]]
-                for at in range(0, len(target), STEP_TOKENS):
-                    used, wanted = features[at : at + STEP_TOKENS], target[at : at + STEP_TOKENS]
-                    error = np.exp(own.scores(used))
-                    error[np.arange(len(wanted)), wanted] -= 1
-                    flat = used.ravel()
-                    order = np.argsort(flat, kind="stable")
-                    ranked = flat[order]
-                    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-                    rows = ranked[first]
-                    slope = np.add.reduceat(error.take(order // used.shape[1], axis=0), first, axis=0)
-                    squares[rows] += slope**2
-                    own.weights[rows] -= rate * slope / np.sqrt(squares[rows])
-                    slope = error.sum(axis=0)
-                    bias_squares += slope**2
-                    own.bias -= rate * slope / np.sqrt(bias_squares)
-                    touched[rows] += np.diff(np.append(first, len(flat)))
-        moved = np.vstack([own.weights - start, np.zeros((BLOCK_ROWS, CLASSES), np.float32)])
-        moved[len(start)] = own.bias - start_bias
-        weight = np.append(touched, np.full(BLOCK_ROWS, touched.sum()))
-        blocks = [b for b in range(len(weight) // BLOCK_ROWS) if weight[b * BLOCK_ROWS : (b + 1) * BLOCK_ROWS].any()]
-        cut = [slice(b * BLOCK_ROWS, (b + 1) * BLOCK_ROWS) for b in blocks]
-        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array([moved[c].tobytes() for c in cut], pa.binary()), pa.array([weight[c].tobytes() for c in cut], pa.binary())], names=["block", "moved", "weight"])
+                features = context_features(tokens)
+                nodes, chosen = choices(tokens.hashes, classes[tokens.units])
+                for at in range(0, len(features), STEP_TOKENS):
+                    ids = tokens.ids[at : at + STEP_TOKENS]
+                    for level in range(LEVELS):
+                        take_step(own, squares, touched, features[at : at + STEP_TOKENS], nodes[level][ids], chosen[level][ids], rate)
+        own.weights -= start
+        blocks = np.flatnonzero(touched.reshape(-1, BLOCK_ROWS).any(axis=1))
+        for some in np.array_split(blocks, len(blocks) // 512 + 1):
+            cut = [slice(b * BLOCK_ROWS, (b + 1) * BLOCK_ROWS) for b in some]
+            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array([own.weights[c].tobytes() for c in cut], pa.binary()), pa.array([touched[c].tobytes() for c in cut], pa.binary())], names=["block", "moved", "weight"])
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, list[np.ndarray]] = {}
@@ -221,14 +258,21 @@ def _train_round(train: DataFrame, model: MaxentModel, rate: float) -> None:
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(means, pa.binary())], names=["block", "moved"])
 
     moves = train.mapInArrow(steps, "block long, moved binary, weight binary").repartition("block").mapInArrow(average, "block long, moved binary")
-    weights, bias = start.copy(), start_bias.copy()
+    weights = start.copy()
     for block, moved in moves.collect():  # as large as the model
-        moved = np.frombuffer(moved, np.float32).reshape(BLOCK_ROWS, CLASSES)
-        if block * BLOCK_ROWS < len(weights):
-            weights[block * BLOCK_ROWS : (block + 1) * BLOCK_ROWS] += moved
-        else:
-            bias += moved[0]
-    model.weights, model.bias = weights, bias
+        weights[block * BLOCK_ROWS : (block + 1) * BLOCK_ROWS] += np.frombuffer(moved, np.float32).reshape(BLOCK_ROWS, CLASSES)
+    model.weights = weights
+
+
+def _group_totals(counts: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add-one counts of the smallest groups, and the log shares they give the choices of every softmax."""
+    parts = counts.groupBy("unit", F.shiftrightunsigned("word", 64 - 4 * (LEVELS - 1)).alias("group")).agg((F.sum("n") + F.count("*")).alias("n"))
+    by_leaf = parts.groupBy((F.get(F.lit(classes), F.col("unit").cast("int")) * (LEAVES // CLASSES) + F.col("group")).alias("leaf")).agg(F.sum("n"))
+    totals = np.ones(LEAVES)
+    for leaf, n in by_leaf.collect():  # LEAVES rows at most
+        totals[leaf] += n
+    levels = [totals.reshape(CLASSES**level, CLASSES, -1).sum(axis=2) for level in range(LEVELS)]
+    return totals, np.log(np.vstack([t / t.sum(axis=1, keepdims=True) for t in levels])).astype(np.float32)
 
 
 def fit_maxent(train: DataFrame, text_col: str = "text", rounds: int = 2, rate: float = 0.1) -> MaxentModel:
@@ -236,11 +280,8 @@ def fit_maxent(train: DataFrame, text_col: str = "text", rounds: int = 2, rate:
     texts = train.select(F.col(text_col).cast("string").alias("text"))
     counts, follows = _count_words(texts)
     classes = np.append(group_units(follows, CLASSES - 1), CLASSES - 1)
-    by_unit = counts.groupBy("unit").agg(F.sum("n"), F.count("*")).collect()  # UNITS rows at most
-    tokens, words = sum(r[1] for r in by_unit), sum(r[2] for r in by_unit)
-    class_totals = np.ones(CLASSES)
-    for unit, n, distinct in by_unit:
-        class_totals[classes[unit]] += n + distinct
+    tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    leaf_totals, shares = _group_totals(counts, classes)
 
     # The lowest count that leaves no more than HEAD_WORDS words.
     steps = sorted(counts.groupBy("n").agg(F.count("*")).collect(), reverse=True)
@@ -250,12 +291,13 @@ def fit_maxent(train: DataFrame, text_col: str = "text", rounds: int = 2, rate:
     hashes = head["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     model = MaxentModel(
-        np.zeros((1 << BUCKET_BITS, CLASSES), np.float32), np.zeros(CLASSES, np.float32), classes, class_totals,
+        np.zeros((1 << BUCKET_BITS, CLASSES), np.float32), shares, classes, leaf_totals,
         hashes[order], head["n"].to_numpy()[order], tokens, words, counts,
     )
     for turn in range(rounds):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
-        _train_round(part, model, rate)
+        # Each task hands on as much as the model's size, so small partitions are trained on together.
+        _train_round(part.coalesce(tokens // TASK_TOKENS + 1), model, rate)
     return model
 
 
@@ -273,7 +315,7 @@ def score_texts(docs: DataFrame, model: MaxentModel, id_col: str = "doc_id", tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        shares = np.log10(model.class_totals)
+        leaf_logs = np.log10(model.leaf_totals)
         logs = np.log10(model.head_counts + 1)
         names = ["row", "word", id_col, "n_tokens", "n_known", "base_score", "score"]
         for batch in batches:
@@ -282,18 +324,20 @@ def score_texts(docs: DataFrame, model: MaxentModel, id_col: str = "doc_id", tex
                 place = np.minimum(np.searchsorted(model.head, tokens.hashes), max(0, len(model.head) - 1))
                 known = model.head[place] == tokens.hashes if len(model.head) else np.zeros(len(tokens.hashes), bool)
                 log_count = np.where(known, logs[place], 0) if len(model.head) else np.zeros(len(known))
-                classes = model.classes[tokens.units]
-                features, target = context_features(tokens), classes[tokens.ids]
-                in_context = np.concatenate([
-                    np.take_along_axis(model.scores(features[at : at + SCORE_TOKENS]), target[at : at + SCORE_TOKENS, None], axis=1)[:, 0]
-                    for at in range(0, len(target), SCORE_TOKENS)
-                ])
+                nodes, chosen = choices(tokens.hashes, model.classes[tokens.units])
+                features, in_context = context_features(tokens), np.zeros(len(tokens.ids))
+                for at in range(0, len(in_context), SCORE_TOKENS):
+                    some = slice(at, at + SCORE_TOKENS)
+                    for level in range(LEVELS):
+                        node, choice = nodes[level][tokens.ids[some]], chosen[level][tokens.ids[some]]
+                        logs_of_all = model.scores(model.buckets(features[some], node), node)
+                        in_context[some] += logs_of_all[np.arange(len(choice)), choice]
                 starts = np.concatenate([[0], tokens.ends[:-1]])
                 per_token = log_count[tokens.ids]
                 sizes = np.diff(np.append(0, tokens.ends))
                 own = row + np.arange(len(texts))
                 seen = np.add.reduceat(per_token, starts)
-                score = seen + np.add.reduceat(in_context.astype(np.float64) / np.log(10) - shares[target], starts)
+                score = seen + np.add.reduceat(in_context / np.log(10) - leaf_logs[leaf_of(nodes, chosen)][tokens.ids], starts)
                 n_known = np.add.reduceat(known[tokens.ids].astype(np.int64), starts)
                 # A document's own row needs no lookup; its key only spreads such rows.
                 yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(own), batch.column(0).slice(first, len(texts)), pa.array(sizes), pa.array(n_known), pa.array(seen - sizes * space), pa.array(score)], names=names)

@@ -10,7 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from civicgrid.llm import maxent_lm
-from civicgrid.llm.maxent_lm import context_features, fit_maxent, score_texts, tokenise
+from civicgrid.llm.maxent_lm import choices, context_features, fit_maxent, leaf_of, score_texts, tokenise
 
 KIND = "doc_id long, text string, word string"
 
@@ -42,6 +42,7 @@ def test_tokens_and_contexts():
 @pytest.mark.parametrize("head", [1 << 18, 10])
 def test_scores(spark, monkeypatch, head):
     monkeypatch.setattr(maxent_lm, "HEAD_WORDS", head)
+    monkeypatch.setattr(maxent_lm, "TASK_TOKENS", 1000)
     train, test = make(11, 400), make(12, 60) + ["unseen words here"]
     model = fit_maxent(spark.createDataFrame([(i, t, "clash") for i, t in enumerate(train)], KIND).repartition(3))
     assert len(model.head) <= head
@@ -56,13 +57,30 @@ def test_scores(spark, monkeypatch, head):
         assert got.n_known[i] == sum(seen[w] > 0 for w in words_of(text))
     assert got.score.sum() > 0.97 * got.base_score.sum()
 
-    # All outcomes after one context: every known word, and the unseen words of each class.
-    tokens = tokenise(pa.array(["bar " * 3]))
-    context = np.exp(model.scores(context_features(tokens)[-1:]))[0]
-    mass = np.ones(len(context))
-    for row in model.counts.collect():
-        mass[model.classes[row.unit]] += row.n + 1
-    assert float((context * mass / model.class_totals).sum()) == pytest.approx(1, abs=1e-5)
+    # All outcomes after one context: every known word, and the unseen words of each smallest group.
+    context = context_features(tokenise(pa.array(["bar " * 3])))[-1:]
+    nodes = np.arange(maxent_lm.NODES)
+    after = np.exp(model.scores(model.buckets(context.repeat(len(nodes), axis=0), nodes), nodes))
+    rows = model.counts.toPandas()
+    path, chosen = choices(rows.word.to_numpy().view(np.uint64), model.classes[rows.unit])
+    mass = np.ones(maxent_lm.LEAVES)
+    np.add.at(mass, leaf_of(path, chosen), rows.n + 1)
+    assert mass == pytest.approx(model.leaf_totals)
+    reached = np.ones(1)
+    for level in range(maxent_lm.LEVELS):
+        first = sum(maxent_lm.CLASSES**above for above in range(level))
+        reached = (reached[:, None] * after[first : first + len(reached)]).ravel()
+    assert float((reached * mass / model.leaf_totals).sum()) == pytest.approx(1, abs=1e-5)
+
+
+def test_context_tells_words_of_a_class_apart(spark):
+    """Words with the same first letters are of one class, and here equally frequent."""
+    rng = random.Random(5)
+    pairs = ["red cartoon", "blue cartel"]
+    model = fit_maxent(spark.createDataFrame([(i, " ".join(rng.choices(pairs, k=50)), None) for i in range(400)], KIND).repartition(2))
+    tests = ["red cartoon", "red cartel", "blue cartel", "blue cartoon"]
+    got = score_texts(spark.createDataFrame([(i, t, None) for i, t in enumerate(tests)], KIND), model).toPandas().set_index("doc_id").score
+    assert got[0] > got[1] + 0.5 and got[2] > got[3] + 0.5
 
 
 def test_empty_tables(spark):
