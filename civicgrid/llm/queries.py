@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from civicgrid.llm.ball_tree import top_inner_products, whole_numbers
+from civicgrid.llm.divergence import source_divergence
 from civicgrid.llm.maxent_lm import fit_maxent, score_texts
 from civicgrid.llm.mixing import mix_sources, word_count
 from civicgrid.llm.packing import pack_documents
@@ -94,3 +96,53 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` without the toxic ones, judged by the labels of ``root``."""
     chain = _toxicity_chain(spark, docs, root)
     return classify(docs, chain).where("not is_toxic").select(*docs.columns)
+
+
+def source_divergence_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's word use lies from its language's other sources, and the ten terms that set it apart most."""
+    pairs, terms = source_divergence(_documents(spark, root))
+    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
+    columns = ["lang", "source", "part", "item", "value", rank.alias("rank")]
+    by_pair = pairs.withColumn("part", F.lit("pair")).withColumnRenamed("peer", "item").select(*columns)
+    by_term = terms.where("p > q").withColumn("part", F.lit("term")).withColumnRenamed("term", "item").select(*columns).where("rank <= 10")
+    return by_pair.unionByName(by_term)
+
+
+SOURCE_DIVERGENCE_AUDIT_SQL = """
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+tokens AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+),
+kept AS (SELECT lang, term, count(*) AS n FROM tokens GROUP BY lang, term HAVING count(DISTINCT doc) >= 10),
+langs AS (SELECT lang, count(*)::HUGEINT AS v, sum(n)::HUGEINT AS total FROM kept GROUP BY lang),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (SELECT lang, source, term, count(*) AS n FROM tokens SEMI JOIN kept USING (lang, term) GROUP BY ALL),
+cells AS (
+    SELECT lang, source, term, coalesce(c.n, 0)::HUGEINT AS n, sum(coalesce(c.n, 0)) OVER (PARTITION BY lang, source) AS total
+    FROM sources JOIN kept USING (lang) LEFT JOIN counts c USING (lang, source, term)
+),
+shares AS (
+    SELECT lang, source, term, c.n, 1 + (1000000000 * (c.n + 2)) // (c.total::HUGEINT + 2 * v) AS p,
+           1 + (1000000000 * (k.n + 2)) // (l.total + 2 * v) AS q
+    FROM cells c JOIN langs l USING (lang) JOIN kept k USING (lang, term)
+),
+pairs AS (
+    SELECT a.lang, a.source, b.source AS item, sum(((a.p - b.p) * (a.p - b.p)) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b ON a.lang = b.lang AND a.term = b.term AND a.source <> b.source GROUP BY ALL
+),
+found AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(value, 0) AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN pairs p ON p.lang = a.lang AND p.source = a.source AND p.item = b.source
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q)) // (p + q) FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item) AS rank
+FROM found
+QUALIFY part = 'pair' OR rank <= 10
+"""
