@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from civicgrid.llm.ball_tree import top_inner_products, whole_numbers
+from civicgrid.llm.centroids import cluster_vectors
 from civicgrid.llm.divergence import source_divergence
 from civicgrid.llm.maxent_lm import fit_maxent, score_texts
 from civicgrid.llm.mixing import mix_sources, word_count
@@ -98,6 +99,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return classify(docs, chain).where("not is_toxic").select(*docs.columns)
 
 
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector after ten rounds of k-means from eight drawn centroids."""
+    return cluster_vectors(spark.read.parquet(f"{root}/embeddings.parquet")).withColumnRenamed("id", "vec_id")
+
+
 def source_divergence_audit(spark: SparkSession, root: str) -> DataFrame:
     """How far each source's word use lies from its language's other sources, and the ten terms that set it apart most."""
     pairs, terms = source_divergence(_documents(spark, root))
