@@ -15,6 +15,7 @@ from civicgrid.llm.maxent_lm import fit_maxent, score_texts
 from civicgrid.llm.mixing import mix_sources, word_count
 from civicgrid.llm.packing import pack_documents
 from civicgrid.llm.sharding import shard_by_size
+from civicgrid.llm.shingle_join import shingle_groups
 from civicgrid.llm.simhash import near_duplicate_groups
 from civicgrid.llm.surrogates import replace_personal_data
 from civicgrid.llm.toxicity import Chain, classify, fit_chain
@@ -99,6 +100,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return classify(docs, chain).where("not is_toxic").select(*docs.columns)
 
 
+def shingle_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of every document over links between texts that share 85% of their four-word shingles."""
+    return shingle_groups(_documents(spark, root))
+
+
 def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
     """The cluster of every vector after ten rounds of k-means from eight drawn centroids."""
     return cluster_vectors(spark.read.parquet(f"{root}/embeddings.parquet")).withColumnRenamed("id", "vec_id")
