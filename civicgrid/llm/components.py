@@ -3,15 +3,24 @@
 Each round points every node's larger neighbours, then its smaller ones, at
 the smallest node it knows. A few rounds leave one star per component. Links
 stay in written tables; only their number and a checksum reach the driver.
+Graphs of up to ``SMALL`` links, a few megabytes, are finished by one task,
+as rounds of joins would take far longer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicgrid.session import write_table
 
+SMALL = 1 << 17
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -26,12 +35,36 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(own).where("a < b").distinct()
 
 
+def _in_one_task(links: DataFrame) -> DataFrame:
+    """``(node, root)`` of a small graph."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = pa.Table.from_batches(batches)
+        ends = pa.chunked_array([*links["a"].chunks, *links["b"].chunks]).combine_chunks()
+        nodes = ends.unique()
+        nodes = nodes.take(pc.sort_indices(nodes))
+        a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+        root, before = np.arange(len(nodes)), None
+        while before is None or (root != before).any():
+            before = root.copy()
+            low = np.minimum(root[a], root[b])
+            for end in (a, b):
+                np.minimum.at(root, root[end], low)
+            root = root[root]
+        yield pa.RecordBatch.from_arrays([nodes, nodes.take(pa.array(root))], names=["node", "root"])
+
+    kind = links.schema["a"].dataType.simpleString()
+    return write_table(links.coalesce(1).mapInArrow(run, f"node {kind}, root {kind}"), "components")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``links (a, b)``, a < b; the root is its component's smallest node."""
     current = write_table(links, "links")
     before = None
     while True:
         state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 31))).first()
+        if 0 < state[0] <= SMALL:
+            return _in_one_task(current)
         if state == before or state[0] == 0:
             break
         before = state

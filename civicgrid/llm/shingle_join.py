@@ -315,7 +315,7 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = _share_a_part(marked.select(F.explode("parts").alias("part"), "node"))
     distinct = marked.where("size > 0").groupBy("key", "node", "size").agg(F.min("text_hash").alias("text_hash"))
     wanted = write_table(distinct.join(groups, "node").select("key", "node", "size", "text_hash", "root"), "shingle-groups")
-    members = write_table(_with_blocks(_gather(docs, text_col, words, wanted), "root"), "shingle-members")
+    members = _with_blocks(write_table(_gather(docs, text_col, words, wanted), "shingle-members"), "root")
 
     # Chance agreements join large groups of unlike sets, but hardly ever again when the parts are dealt anew.
     large, deal = members.where("blocks > 1"), 0
@@ -333,8 +333,8 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)), pa.array(node)], names=["part", "node"])
 
         again = _share_a_part(map_texts(parts, redeal, "part long, node long"))
-        large = _with_blocks(large.drop("root", "blocks", "block").join(again, "node"), "root")
-        large = write_table(large, "shingle-members")
+        large = write_table(large.drop("root", "blocks", "block").join(again, "node"), "shingle-members")
+        large = _with_blocks(large, "root")
         settled.append(large.where("blocks = 1"))
         large = large.where("blocks > 1")
         before, left = left, large.count()

@@ -3,8 +3,10 @@
 import random
 
 import pandas as pd
+import pytest
 import xxhash
 
+from civicgrid.llm import components
 from civicgrid.llm.components import connected_components
 from civicgrid.llm.simhash import drop_near_duplicates, links, near_duplicate_groups, text_fingerprint
 
@@ -85,9 +87,17 @@ def test_empty_table(spark):
     assert drop_near_duplicates(docs).count() == 0
 
 
-def test_components_of_a_path_and_a_star(spark):
+@pytest.mark.parametrize("small", [0, 1 << 17])
+def test_components_of_a_path_and_a_star(spark, monkeypatch, small):
+    monkeypatch.setattr(components, "SMALL", small)
     path = [(i, i + 1) for i in range(50)]
     star = [(100, i) for i in range(101, 400)]
     found = connected_components(spark.createDataFrame(path + star, "a long, b long")).toPandas()
     assert dict(zip(found.node, found.root)) == {i: 0 for i in range(51)} | {i: 100 for i in range(100, 400)}
     assert isinstance(found, pd.DataFrame) and found.node.is_unique
+    rng = random.Random(8)
+    links = [tuple(sorted(rng.sample(range(300), 2))) for _ in range(160)]
+    root = slow_groups(list(range(300)), lambda a, b: a == b or (min(a, b), max(a, b)) in links)
+    names = [f"{i:03}".encode() for i in range(300)]
+    found = connected_components(spark.createDataFrame([(names[a], names[b]) for a, b in links], "a binary, b binary")).collect()
+    assert {bytes(r.node): bytes(r.root) for r in found} == {names[n]: names[root[n]] for link in links for n in link}
