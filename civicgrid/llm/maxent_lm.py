@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from civicgrid.llm.text import split_words, text_slices
+from civicgrid.llm.text import map_texts, split_words, text_slices
 from civicgrid.session import write_table
 
 CLASSES = 16  # and groups of a class, and of a group
@@ -44,6 +44,7 @@ STEP_TOKENS = 1 << 12
 TASK_TOKENS = 1 << 21
 SCORE_TOKENS = 1 << 14
 BLOCK_ROWS = 64
+SLICE_BYTES = 1 << 21
 END = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.array([0xD6E8FEB86659FD93, 0xA5A3564B8F3A9C4D, 0xC2B2AE3D27D4EB4F, 0x9FB21C651E98DF25], np.uint64)
 
@@ -151,7 +152,7 @@ def _count_words(train: DataFrame) -> tuple[DataFrame, np.ndarray]:
         follows = np.zeros(UNITS * CONTEXTS, np.int64)
         names = ["word", "unit", "n", "follows"]
         for batch in batches:
-            for _, texts in text_slices(batch.column(0)):
+            for _, texts in text_slices(batch.column(0), SLICE_BYTES):
                 tokens = tokenise(texts)
                 n = np.bincount(tokens.ids, minlength=len(tokens.hashes))
                 yield pa.RecordBatch.from_arrays([pa.array(tokens.hashes.view(np.int64)), pa.array(tokens.units), pa.array(n), pa.nulls(len(n), pa.binary())], names=names)
@@ -164,7 +165,7 @@ def _count_words(train: DataFrame) -> tuple[DataFrame, np.ndarray]:
         used = np.flatnonzero(rows.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), pa.array(used), pa.nulls(len(used), pa.int64()), pa.array([r.tobytes() for r in rows[used]], pa.binary())], names=names)
 
-    found = write_table(train.mapInArrow(run, "word long, unit long, n long, follows binary"), "word-counts-by-task")
+    found = write_table(map_texts(train, run, "word long, unit long, n long, follows binary"), "word-counts-by-task")
     counts = write_table(found.where("follows is null").groupBy("word", "unit").agg(F.sum("n").alias("n")), "word-counts")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,7 +233,7 @@ def _train_round(train: DataFrame, model: MaxentModel, rate: float) -> None:
         own = MaxentModel(start.copy(), shares, classes, *[None] * 3, 0, 0)
         squares, touched = np.full(start.shape, 1e-2, np.float32), np.zeros(len(start), np.int64)
         for batch in batches:
-            for _, texts in text_slices(batch.column(0)):
+            for _, texts in text_slices(batch.column(0), SLICE_BYTES):
                 tokens = tokenise(texts)
                 features = context_features(tokens)
                 nodes, chosen = choices(tokens.hashes, classes[tokens.units])
@@ -257,7 +258,7 @@ def _train_round(train: DataFrame, model: MaxentModel, rate: float) -> None:
         means = [(m / np.maximum(w, 1)[:, None]).astype(np.float32).tobytes() for m, w in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(means, pa.binary())], names=["block", "moved"])
 
-    moves = train.mapInArrow(steps, "block long, moved binary, weight binary").repartition("block").mapInArrow(average, "block long, moved binary")
+    moves = map_texts(train, steps, "block long, moved binary, weight binary").repartition("block").mapInArrow(average, "block long, moved binary")
     weights = start.copy()
     for block, moved in moves.collect():  # as large as the model
         weights[block * BLOCK_ROWS : (block + 1) * BLOCK_ROWS] += np.frombuffer(moved, np.float32).reshape(BLOCK_ROWS, CLASSES)
@@ -317,9 +318,9 @@ def score_texts(docs: DataFrame, model: MaxentModel, id_col: str = "doc_id", tex
         row = TaskContext.get().partitionId() << 33
         leaf_logs = np.log10(model.leaf_totals)
         logs = np.log10(model.head_counts + 1)
-        names = ["row", "word", id_col, "n_tokens", "n_known", "base_score", "score"]
+        names = ["row", "word", id_col, "n_tokens", "n_known", "base_score", "score", "times"]
         for batch in batches:
-            for first, texts in text_slices(batch.column(1)):
+            for first, texts in text_slices(batch.column(1), SLICE_BYTES):
                 tokens = tokenise(texts)
                 place = np.minimum(np.searchsorted(model.head, tokens.hashes), max(0, len(model.head) - 1))
                 known = model.head[place] == tokens.hashes if len(model.head) else np.zeros(len(tokens.hashes), bool)
@@ -340,21 +341,22 @@ def score_texts(docs: DataFrame, model: MaxentModel, id_col: str = "doc_id", tex
                 score = seen + np.add.reduceat(in_context / np.log(10) - leaf_logs[leaf_of(nodes, chosen)][tokens.ids], starts)
                 n_known = np.add.reduceat(known[tokens.ids].astype(np.int64), starts)
                 # A document's own row needs no lookup; its key only spreads such rows.
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(own), batch.column(0).slice(first, len(texts)), pa.array(sizes), pa.array(n_known), pa.array(seen - sizes * space), pa.array(score)], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(own), batch.column(0).slice(first, len(texts)), pa.array(sizes), pa.array(n_known), pa.array(seen - sizes * space), pa.array(score), pa.nulls(len(texts), pa.int64())], names=names)
                 rare = np.flatnonzero(~known[tokens.ids])
-                whose = np.repeat(own, sizes)[rare]
-                empty = [pa.nulls(len(rare), t) for t in (batch.schema[0].type, pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays([pa.array(whose), pa.array(tokens.hashes[tokens.ids[rare]].view(np.int64)), *empty], names=names)
+                cells, times = np.unique(np.repeat(np.arange(len(texts)), sizes)[rare] * len(known) + tokens.ids[rare], return_counts=True)
+                empty = [pa.nulls(len(cells), t) for t in (batch.schema[0].type, pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                rare_words = tokens.hashes[cells % len(known)].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(own[cells // len(known)]), pa.array(rare_words), *empty, pa.array(times)], names=names)
                 row += len(texts)
 
-    parts = source.mapInArrow(run, f"row long, word long, `{id_col}` {kind}, n_tokens long, n_known long, base_score double, score double")
+    parts = map_texts(source, run, f"row long, word long, `{id_col}` {kind}, n_tokens long, n_known long, base_score double, score double, times long")
     looked_up = parts.join(counts.select("word", "n"), "word", "left")
-    n = F.when(F.col("n_tokens").isNull(), F.col("n"))
-    more = F.coalesce(F.sum(F.log10(n + 1)), F.lit(0.0))
+    more = F.coalesce(F.sum(F.col("times") * F.log10(F.col("n") + 1)), F.lit(0.0))
+    found = F.coalesce(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))), F.lit(0))
     return looked_up.groupBy("row").agg(
         F.max(id_col).alias(id_col),
         F.max("n_tokens").alias("n_tokens"),
-        (F.max("n_known") + F.count(n)).alias("n_known"),
+        (F.max("n_known") + found).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.max("base_score") + more).alias("base_score"),
         (F.max("score") + more).alias("score"),
