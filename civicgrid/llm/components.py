@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from civicgrid.session import write_table
 
-SMALL = 1 << 17
+SMALL = 1 << 20
 
 
 def _large_star(links: DataFrame) -> DataFrame:
