@@ -160,6 +160,22 @@ def _week_list(signals: WeeklySignals):
     return table_stat(weeks, F.sort_array(F.collect_set("week_start")))
 
 
+def panel_cells(signals: WeeklySignals, people: DataFrame, districts: DataFrame | None = None, weeks=None, include_crime_districts: bool = True) -> DataFrame:
+    """Every (district, week) of the panel; ``people`` has one row per population district."""
+    if districts is None:
+        src = signals.sources()
+        if not include_crime_districts:
+            src.pop("safety")
+        cand = None
+        for df in src.values():
+            d = df.select("district_norm")
+            cand = d if cand is None else cand.unionByName(d)
+        districts = cand.distinct().join(people.select("district_norm"), "district_norm", "left_semi")
+    if weeks is None:
+        weeks = _week_list(signals)
+    return districts.select("district_norm", F.explode(weeks).alias("week_start"))
+
+
 def weekly_panel(
     signals: WeeklySignals,
     population: DataFrame,
@@ -175,18 +191,7 @@ def weekly_panel(
     a narrow ``explode`` rather than a join.
     """
     pop = population_dedupe(population)
-    if districts is None:
-        src = signals.sources()
-        if not include_crime_districts:
-            src.pop("safety")
-        cand = None
-        for df in src.values():
-            d = df.select("district_norm")
-            cand = d if cand is None else cand.unionByName(d)
-        districts = cand.distinct().join(pop.select("district_norm"), "district_norm", "left_semi")
-    if weeks is None:
-        weeks = _week_list(signals)
-    grid = districts.select("district_norm", F.explode(weeks).alias("week_start"))
+    grid = panel_cells(signals, pop, districts, weeks, include_crime_districts)
     panel = (
         grid.join(signals.health, KEY, "left")
         .join(signals.env, KEY, "left")
@@ -292,3 +297,17 @@ def time_split(features: DataFrame, quantile: float = 0.8) -> DataFrame:
     day = F.unix_date("week_start").cast("double")
     cutoff = table_stat(complete, F.percentile(F.unix_date("week_start").cast("double"), quantile))
     return complete.withColumn("split", F.when(day <= cutoff, "train").otherwise("test"))
+
+
+def crime_rates(signals: WeeklySignals, population: DataFrame) -> DataFrame:
+    """Crimes per 100,000 people for every panel cell and crime type, 0 where none are known.
+
+    The crime types, few enough for one array, are those of any district.
+    """
+    people = population_dedupe(population)
+    types = table_stat(signals.crime, F.sort_array(F.collect_set("crime_type")))
+    cells = panel_cells(signals, people).join(people.select("district_norm", "total_population"), "district_norm")
+    full = cells.withColumn("crime_type", F.explode(types)).join(signals.crime, [*KEY, "crime_type"], "left")
+    count = F.coalesce("count", F.lit(0)).cast("bigint")
+    rate = F.when(F.col("total_population") > 0, count / (F.col("total_population") / 100000.0)).otherwise(0.0)
+    return full.select(*KEY, "crime_type", count.alias("crime_count"), F.coalesce(rate, F.lit(0.0)).alias("crimes_per_100k"))

@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicgrid.session import materialize
 from civicgrid.functions.columns import (
-    clip, fiscal_year_key, minmax_scaled, num, parse_count, round_half_even, table_stat,
+    clip, district_key, fiscal_year_key, minmax_scaled, num, parse_count, round_half_even, table_stat,
 )
+from civicgrid.operators.running import with_running_total
+from civicgrid.session import materialize
 
 # Repair cost in crore per km by surface; any other surface uses the default.
 SURFACE_COST_PER_KM = {"asphalt": 0.8, "concrete": 1.2, "gravel": 0.3, "dirt": 0.2}
@@ -73,14 +74,14 @@ def with_fiscal_year(budgets: DataFrame) -> DataFrame:
     return budgets.withColumn("fiscal_year_key", fiscal_year_key("financial_year"))
 
 
+def _latest_first() -> list[F.Column]:
+    return [F.col(c).desc_nulls_last() for c in ("fiscal_year_key", "last_updated", "dept_id")]
+
+
 def latest_budget(budgets: DataFrame) -> DataFrame:
     """Each district's latest budget line and its utilisation ratio."""
     b = with_fiscal_year(budgets).where(F.col("district").isNotNull())
-    w = Window.partitionBy("district").orderBy(
-        F.col("fiscal_year_key").desc_nulls_last(),
-        F.col("last_updated").desc_nulls_last(),
-        F.col("dept_id").desc_nulls_last(),
-    )
+    w = Window.partitionBy("district").orderBy(*_latest_first())
     alloc = num("total_budget_allocated_cr")
     return (
         b.withColumn("__rn", F.row_number().over(w))
@@ -273,3 +274,31 @@ def district_records(summary: DataFrame) -> DataFrame:
         F.col("critical_roads").alias("critical_roads_count"),
         F.col("top_factor_line").alias("top_factor"),
     )
+
+
+def roads_money_left(budgets: DataFrame) -> DataFrame:
+    """What each district has left of its latest roads budget; of equally late lines the lowest, and never below 0."""
+    left = num("total_budget_allocated_cr") - num("budget_utilized_cr")
+    lines = with_fiscal_year(budgets.where(F.lower("department_name").contains("roads"))).withColumns(
+        {"district_norm": district_key("district"), "budget_left_cr": F.greatest(F.coalesce(left, F.lit(0.0)), F.lit(0.0))}
+    )
+    latest = Window.partitionBy("district_norm").orderBy(*_latest_first(), "budget_left_cr")
+    known = lines.where("district_norm IS NOT NULL").withColumn("__rn", F.row_number().over(latest))
+    return known.where("__rn = 1").select("district_norm", "budget_left_cr")
+
+
+def repair_plan(scores: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Which roads each district can repair with the money left, the most urgent first.
+
+    The running cost goes on past roads that don't fit, so no cheaper road
+    overtakes a more urgent one. Roads without a cost keep their rank, cost
+    nothing and are not planned. Roads without a district have no budget.
+    """
+    roads = scores.select("road_id", district_key("district").alias("district_norm"), "priority_rank_0_100", "repair_cost_estimate_cr")
+    urgency = [F.col("priority_rank_0_100").desc_nulls_last(), F.col("road_id").asc()]
+    ranked = with_running_total(roads, "district_norm", urgency, "repair_cost_estimate_cr", "plan_rank", "cost_to_here_cr")
+    money = F.coalesce("budget_left_cr", F.lit(0.0))
+    fits = F.col("repair_cost_estimate_cr").isNotNull() & (F.round("cost_to_here_cr", 4) <= F.round(money, 4))
+    return ranked.join(roads_money_left(budgets), "district_norm", "left").select(
+        "road_id", "district_norm", "plan_rank", "cost_to_here_cr", money.alias("budget_left_cr"), fits.alias("planned")
+    )

@@ -229,6 +229,11 @@ def latest_panel_row(requests: DataFrame, as_of, count_all_resolutions: bool = F
     )
 
 
+def next_week(mean_7d: F.Column, change: F.Column) -> F.Column:
+    """Requests expected in the next 7 days, by the last week's mean and its change on the week before."""
+    return 7.0 * mean_7d * clip(1.0 + 0.5 * change, 0.5, 1.5)
+
+
 def forecasts(requests: DataFrame, as_of, count_all_resolutions: bool = False) -> DataFrame:
     """Per district and service: next-week and next-month demand, SLA breach,
     satisfaction and backlog clearance time, from the panel's ``as_of`` row."""
@@ -236,7 +241,7 @@ def forecasts(requests: DataFrame, as_of, count_all_resolutions: bool = False) -
     latest = latest_panel_row(requests, as_of, count_all_resolutions)
     ma7 = F.col("req_count_7d_ma")
     rate = F.col("sla_breach_rate_28d")
-    next7 = 7.0 * ma7 * clip(1.0 + 0.5 * F.col("wow_change_pct"), 0.5, 1.5)
+    next7 = next_week(ma7, F.col("wow_change_pct"))
     out = latest.withColumns(
         {
             "forecast_next_7d": next7,
@@ -342,3 +347,54 @@ def recent_demand(requests: DataFrame, as_of, days: int, types: list[str]) -> Da
         .groupBy("district")
         .agg(F.count(F.lit(1)).alias("recent_demand"))
     )
+
+
+def forecast_accuracy(requests: DataFrame, as_of) -> DataFrame:
+    """How the next-7-day forecast of every past day compares with the week that followed.
+
+    Each day of a group's calendar whose next 7 days end by ``as_of`` stands
+    for one nightly run, which knew only the requests up to that day. The
+    weeks overlap, so a request can count up to 7 times. All runs of a group
+    are worked out in one pass over its days.
+    """
+    arrivals = _day_sums(_request_days(requests, as_of)).select(*GROUP, "req_day", "req_count")
+    days = _calendar(arrivals, as_of).join(arrivals, [*GROUP, "req_day"], "left").withColumn("n", F.coalesce("req_count", F.lit(0)))
+    order = Window.partitionBy(*GROUP).orderBy("req_day")
+    last7 = F.sum("n").over(order.rowsBetween(-6, 0))
+    before = F.coalesce(F.sum("n").over(order.rowsBetween(-13, -7)), F.lit(0))
+    runs = days.select(
+        *GROUP,
+        next_week(F.avg("n").over(order.rowsBetween(-6, 0)), F.when(before == 0, 0.0).otherwise((last7 - before) / before)).alias("forecast"),
+        F.sum("n").over(order.rowsBetween(1, 7)).alias("actual"),
+        "req_day",
+    ).where(F.date_add("req_day", 7) <= _date(as_of))
+    totals = runs.groupBy(*GROUP).agg(
+        F.count("*").alias("forecasts"),
+        F.sum("forecast").alias("forecast_total"),
+        F.sum("actual").alias("actual_total"),
+        F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("error"),
+    )
+    error = F.when(F.col("actual_total") != 0, 100.0 * F.col("error") / F.col("actual_total"))
+    return totals.withColumn("error_pct", error).drop("error")
+
+
+def overdue_requests(requests: DataFrame, as_of) -> DataFrame:
+    """Requests that are still open at ``as_of`` and past their time limit.
+
+    Rows with the same id are deliveries or versions of one request, and each
+    field has its own rule for merging them: the earliest request date, the
+    smallest text, the longest limit; and one closed version closes the
+    request. Repeated rows change nothing. Rows without an id are left out.
+    """
+    day = _date(as_of)
+    done = F.lower(F.trim("status")).isin("resolved", "closed")
+    closed = F.when(F.col("resolution_date").isNull(), F.coalesce(done, F.lit(False))).otherwise(F.col("resolution_date") <= day)
+    merged = sla_labels(requests.where("request_id IS NOT NULL")).groupBy("request_id").agg(
+        F.min("district").alias("district"),
+        F.min("service_type").alias("service_type"),
+        F.min("request_date").alias("request_date"),
+        F.max("sla_hours").alias("sla_hours"),
+        F.max(closed).alias("closed"),
+    )
+    late = merged.where(~F.col("closed") & (F.col("request_date") <= day)).withColumn("days_open", F.datediff(day, "request_date"))
+    return late.withColumn("hours_overdue", 24 * F.col("days_open") - F.col("sla_hours")).where("hours_overdue > 0").drop("closed")

@@ -7,10 +7,10 @@ from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicgrid.functions.columns import outbreak_band, round_half_even
+from civicgrid.functions.columns import outbreak_band, round_half_even, table_stat
 from civicgrid.operators import metrics as MX
 from civicgrid.operators import outbreak_models as OM
 from civicgrid.operators import outbreak_panel as O
@@ -246,31 +246,31 @@ def outbreak_notebook_training(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def scoring_features(t: Tables) -> DataFrame:
-    """Latest complete week of every population district with health reports."""
-    hw = O.health_weekly(t.health)
-    ew = O.env_weekly(t.env)
-    pop = O.population_dedupe(t.population)
-    weeks = hw.agg(F.sort_array(F.collect_set("week_start")).alias("w")).first()["w"] or []
-    grid = pop.select("district_norm", F.explode(F.array(*[F.lit(d) for d in weeks]) if weeks else F.array().cast("array<date>")).alias("week_start"))
+def scoring_features(health: DataFrame, env: DataFrame, population: DataFrame) -> DataFrame:
+    """The latest week of every population district, on filled values where it has none of its own.
+
+    The weeks are those of the health reports. A district is left out only if
+    a feature is missing from the whole grid.
+    """
+    weekly = O.health_weekly(health)
+    people = O.population_dedupe(population)
+    weeks = table_stat(weekly, F.sort_array(F.collect_set("week_start")))
     panel = (
-        grid.join(hw, KEY, "left").join(ew, KEY, "left")
-        .join(pop.select("district_norm", *O.POPULATION_FIELDS), "district_norm", "left")
+        people.select("district_norm", *O.POPULATION_FIELDS, F.explode(weeks).alias("week_start"))
+        .join(weekly, KEY, "left").join(O.env_weekly(env), KEY, "left")
         .withColumn("outbreak_count", F.coalesce("outbreak_count", F.lit(0)))
     )
-    feats = O.training_features(O.fill_series(panel, O.FILLED)).na.drop(subset=O.MODEL_FEATURES)
-    feats = feats.join(hw.select("district_norm").distinct(), "district_norm", "left_semi")
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("district_norm").orderBy(F.col("week_start").desc())
-    return feats.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+    filled = O.fill_series(panel, [*O.FILLED, "population_density_per_sqkm", "avg_household_size"])
+    latest = Window.partitionBy("district_norm").orderBy(F.col("week_start").desc())
+    last = O.training_features(filled).withColumn("__rn", F.row_number().over(latest)).where("__rn = 1")
+    return last.drop("__rn").na.drop(subset=O.MODEL_FEATURES)
 
 
 def outbreak_district_scoring(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Risk percentage and band of every population district's latest week."""
     t = Tables(spark, root)
     model = load_model(spark, root, model_path)
-    scored = OM.class1_probability(model, scoring_features(t).select(*KEY, *O.MODEL_FEATURES))
+    scored = OM.class1_probability(model, scoring_features(t.health, t.env, t.population).select(*KEY, *O.MODEL_FEATURES))
     risk = round_half_even(100.0 * F.col("p"), 2)
     return scored.select(*KEY, risk.alias("risk"), outbreak_band(risk).alias("level"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from civicgrid.operators import roads as R
 from civicgrid.operators import road_models as M
 from civicgrid.operators import services as S
 from civicgrid.operators import store
+from civicgrid.operators.metrics import ranking_metrics
 from civicgrid.plans.services import ROAD_DEMAND_TYPES, ROAD_RECENT_DEMAND_SQL
+from civicgrid.plans.signals import district_key_sql
 from civicgrid.sources.tables import Tables
 
 DEFAULT_AS_OF = "2024-09-30"
@@ -65,6 +69,36 @@ def road_rule_scores(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     return R.rule_scores(_features(Tables(spark, root), as_of))
 
 
+def road_repair_plan(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Road repairs that fit each district's remaining roads budget, most urgent roads first."""
+    return R.repair_plan(road_rule_scores(spark, root, as_of), Tables(spark, root).budgets)
+
+
+def road_repair_backtest(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, horizon_days: int = 90) -> DataFrame:
+    """Repair probabilities by a model trained ``horizon_days`` earlier, beside the repairs that followed.
+
+    All labels that the model learns from were known by ``as_of``. With too
+    few of them nothing is trained, and the probabilities are the rule's.
+    """
+    t = Tables(spark, root)
+    earlier = (dt.date.fromisoformat(as_of) - dt.timedelta(days=horizon_days)).isoformat()
+    labelled = _features(t, earlier).join(R.repair_labels(t.roads, t.work_orders, earlier, horizon_days), "road_id")
+    train = M.median_fill(labelled, labelled, M.ROAD_FEATURES)
+    model, _ = M.fit_repair_classifier(train)
+    now = _features(t, as_of)
+    if model is None:
+        scored = R.rule_scores(now)
+    else:
+        scored = M.class1_probability(model, M.median_fill(train, now, M.ROAD_FEATURES), "repair_probability_90d")
+    followed = R.repair_labels(t.roads, t.work_orders, as_of, horizon_days).select("road_id", "repair_in_90d")
+    return scored.join(followed, "road_id").select("road_id", F.lit(model is not None).alias("fitted"), "repair_probability_90d", "repair_in_90d")
+
+
+def backtest_metrics(backtest: DataFrame) -> DataFrame:
+    """ROC AUC, average precision and Brier score over the scored roads of a back-test."""
+    return ranking_metrics(backtest.where("repair_probability_90d IS NOT NULL"), "repair_in_90d", "repair_probability_90d")
+
+
 def road_district_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Roads card per district from the rule scores."""
     return R.district_summary(road_rule_scores(spark, root, as_of))
@@ -349,3 +383,23 @@ SELECT s.d AS district,
 FROM s JOIN top ON top.d = s.d AND top.rn = 1
 GROUP BY s.d
 """
+
+ROAD_REPAIR_PLAN_SQL = "WITH " + _RULES + f""",
+money AS (
+  SELECT *, CASE WHEN isnan(a) OR isnan(u) OR a IS NULL OR u IS NULL OR a < u THEN 0 ELSE a - u END AS budget_left_cr
+  FROM (SELECT *, {district_key_sql('district')} AS district_norm, {_fiscal_year_sql('financial_year')} AS fiscal_year,
+               total_budget_allocated_cr AS a, budget_utilized_cr AS u
+        FROM department_budgets WHERE contains(lower(department_name), 'roads'))
+  WHERE district_norm IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY district_norm ORDER BY fiscal_year DESC NULLS LAST, last_updated DESC NULLS LAST,
+                             dept_id DESC NULLS LAST, budget_left_cr) = 1
+),
+ranked AS (
+  SELECT road_id, district_norm, cost, row_number() OVER w AS plan_rank, sum(coalesce(cost, 0)) OVER w AS cost_to_here_cr
+  FROM (SELECT *, {district_key_sql('district')} AS district_norm, repair_cost_estimate_cr AS cost FROM rules)
+  WINDOW w AS (PARTITION BY district_norm ORDER BY priority_rank_0_100 DESC NULLS LAST, road_id ROWS UNBOUNDED PRECEDING)
+)
+SELECT road_id, district_norm, plan_rank::INTEGER AS plan_rank, cost_to_here_cr, coalesce(budget_left_cr, 0) AS budget_left_cr,
+       cost IS NOT NULL AND round(cost_to_here_cr, 4) <= round(coalesce(budget_left_cr, 0), 4) AS planned
+FROM ranked LEFT JOIN money USING (district_norm)
+"""

@@ -19,6 +19,11 @@ from civicgrid.sources.tables import Tables, read_table
 DEFAULT_AS_OF = "2024-09-30"
 
 
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    """The requests; without a service column all are of the type ``All``."""
+    return read_table(spark, root, "citizen_services_requests", required=("request_date", "district"), absent={"service_type": "All"})
+
+
 def services_sla_labels(spark: SparkSession, root: str) -> DataFrame:
     """Every request with its SLA limit in hours and a breach flag."""
     req = Tables(spark, root).requests
@@ -30,30 +35,29 @@ def services_sla_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def services_daily_arrivals(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Daily arrivals per district and service with quality measures."""
-    return S.daily_arrivals(Tables(spark, root).requests, as_of)
+    return S.daily_arrivals(_requests(spark, root), as_of)
 
 
 def services_daily_resolved(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Daily resolutions per district and service among requests made by ``as_of``."""
-    return S.daily_resolved(Tables(spark, root).requests, as_of)
+    return S.daily_resolved(_requests(spark, root), as_of)
 
 
 def services_daily_panel(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Dense daily panel; resolutions count only on days with arrivals."""
-    return S.daily_panel(Tables(spark, root).requests, as_of)
+    return S.daily_panel(_requests(spark, root), as_of)
 
 
 def services_daily_panel_all_resolutions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Dense daily panel counting every resolution inside the panel's days."""
-    return S.daily_panel(Tables(spark, root).requests, as_of, count_all_resolutions=True).select(
+    return S.daily_panel(_requests(spark, root), as_of, count_all_resolutions=True).select(
         "district", "service_type", "req_day", "req_count", "resolved_count", "open_eod"
     )
 
 
 def services_forecast_batch(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per district and service: demand, breach, satisfaction and backlog forecasts."""
-    requests = read_table(spark, root, "citizen_services_requests", required=("request_date", "district"))
-    return S.forecasts(requests, as_of)
+    return S.forecasts(_requests(spark, root), as_of)
 
 
 def services_district_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -76,6 +80,16 @@ def road_recent_demand(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
     return S.recent_demand(Tables(spark, root).requests, as_of, 90, ROAD_DEMAND_TYPES)
 
 
+def services_forecast_accuracy(spark: SparkSession, root: str, as_of: str = "2024-12-31") -> DataFrame:
+    """The next-7-day forecast of every past day against the week that followed, per district and service."""
+    return S.forecast_accuracy(_requests(spark, root), as_of)
+
+
+def services_overdue_requests(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Worklist of open requests that are past their time limit."""
+    return S.overdue_requests(_requests(spark, root), as_of)
+
+
 # Service types the roads score counts as demand for road work.
 ROAD_DEMAND_TYPES = ["road repair", "pothole", "drainage", "streetlight outage"]
 
@@ -281,3 +295,42 @@ WHERE lower(trim(service_type)) IN ('road repair', 'pothole', 'drainage', 'stree
   AND district IS NOT NULL
 GROUP BY district
 """
+
+SERVICES_FORECAST_ACCURACY_SQL = """
+WITH arrivals AS (
+  SELECT district, service_type, request_date AS day, count(request_id) AS n FROM citizen_services_requests
+  WHERE request_date <= DATE '2024-12-31' AND district IS NOT NULL AND service_type IS NOT NULL GROUP BY ALL
+),
+days AS (
+  SELECT district, service_type, unnest(generate_series(min(day), DATE '2024-12-31', INTERVAL 1 DAY))::DATE AS day
+  FROM arrivals GROUP BY district, service_type
+),
+sums AS (
+  SELECT district, service_type, day, avg(coalesce(n, 0)) OVER (w ROWS 6 PRECEDING) AS mean7,
+         sum(coalesce(n, 0)) OVER (w ROWS 6 PRECEDING) AS last7,
+         coalesce(sum(coalesce(n, 0)) OVER (w ROWS BETWEEN 13 PRECEDING AND 7 PRECEDING), 0) AS prev7,
+         sum(coalesce(n, 0)) OVER (w ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING) AS actual
+  FROM days LEFT JOIN arrivals USING (district, service_type, day) WINDOW w AS (PARTITION BY district, service_type ORDER BY day)
+),
+runs AS (
+  SELECT *, 7 * mean7 * least(greatest(1 + 0.5 * CASE WHEN prev7 = 0 THEN 0 ELSE (last7 - prev7) / prev7 END, 0.5), 1.5) AS forecast
+  FROM sums WHERE day + 7 <= DATE '2024-12-31'
+)
+SELECT district, service_type, count(*) AS forecasts, sum(forecast) AS forecast_total, sum(actual)::BIGINT AS actual_total,
+       CASE WHEN sum(actual) <> 0 THEN 100 * sum(abs(forecast - actual)) / sum(actual) END AS error_pct
+FROM runs GROUP BY ALL
+"""
+
+SERVICES_OVERDUE_REQUESTS_SQL = "WITH " + _LABELS + """,
+merged AS (
+  SELECT request_id, min(district) AS district, min(service_type) AS service_type, min(request_date) AS request_date,
+         max(sla_hours)::DOUBLE AS sla_hours,
+         bool_or(CASE WHEN resolution_date IS NULL THEN coalesce(lower(trim(status)) IN ('resolved', 'closed'), false)
+                      ELSE resolution_date <= DATE '2024-09-30' END) AS closed
+  FROM labels WHERE request_id IS NOT NULL GROUP BY request_id
+)
+SELECT request_id, district, service_type, request_date, sla_hours, (DATE '2024-09-30' - request_date)::INTEGER AS days_open,
+       24 * (DATE '2024-09-30' - request_date) - sla_hours AS hours_overdue
+FROM merged
+WHERE NOT closed AND request_date <= DATE '2024-09-30' AND 24 * (DATE '2024-09-30' - request_date) > sla_hours
+"""

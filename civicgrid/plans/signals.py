@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from civicgrid.functions.columns import district_key, table_stat
 from civicgrid.functions.crime import crime_total, explode_crimes
 from civicgrid.operators import outbreak_panel as O
+from civicgrid.operators import outbreaks
 from civicgrid.sources.tables import Tables, read_table
 
 DEFAULT_AS_OF = "2024-09-30"
@@ -108,6 +109,17 @@ def outbreak_future_labels(spark: SparkSession, root: str) -> DataFrame:
     return O.future_outbreak_labels(panel, t.health)
 
 
+def outbreak_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Outbreak reports joined into episodes per district and disease."""
+    return outbreaks.outbreak_episodes(Tables(spark, root).health)
+
+
+def outbreak_crime_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly crimes per 100,000 people for every panel cell and crime type."""
+    t = Tables(spark, root)
+    return O.crime_rates(_signals(t), t.population)
+
+
 def week_aligned_env(spark: SparkSession, root: str) -> DataFrame:
     """Each hospital report day with its week's mean PM2.5, PM10 and AQI."""
     t = Tables(spark, root)
@@ -516,3 +528,28 @@ SELECT label::INTEGER AS label, count(*)::BIGINT AS rows,
        CASE WHEN any_value(tot.pos) = 0 THEN 1.0 ELSE any_value(tot.neg) / any_value(tot.pos) END AS pos_weight
 FROM tr, tot GROUP BY label
 """
+
+OUTBREAK_EPISODES_SQL = f"""
+WITH reports AS (
+  SELECT *, {district_key_sql('district')} AS district_norm, lower(trim(disease_outbreak)) AS disease FROM health_facilities
+  WHERE report_date IS NOT NULL AND lower(trim(disease_outbreak)) NOT IN ('', 'none', 'null', 'nan')
+),
+starts AS (
+  SELECT *, CASE WHEN report_date - lag(report_date) OVER w <= 14 THEN 0 ELSE 1 END AS starts
+  FROM reports WHERE district_norm IS NOT NULL WINDOW w AS (PARTITION BY district_norm, disease ORDER BY report_date)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY district_norm, disease ORDER BY report_date ROWS UNBOUNDED PRECEDING) AS episode FROM starts
+)
+SELECT district_norm, disease, min(report_date) AS first_report, max(report_date) AS last_report, count(*) AS report_count,
+       count(DISTINCT hospital_name) AS hospital_count, max(patient_inflow_daily) AS peak_inflow
+FROM numbered GROUP BY district_norm, disease, episode
+"""
+
+OUTBREAK_CRIME_RATES_SQL = "WITH " + _PANEL + f""",
+crimes AS ({CRIME_WEEKLY_SQL})
+SELECT p.district_norm, p.week_start, t.crime_type, coalesce(c.count, 0)::BIGINT AS crime_count,
+       CASE WHEN total_population > 0 THEN coalesce(c.count, 0) / (total_population / 100000.0) ELSE 0 END AS crimes_per_100k
+FROM panel p CROSS JOIN (SELECT DISTINCT crime_type FROM crimes) t
+LEFT JOIN crimes c ON c.district_norm = p.district_norm AND c.week_start = p.week_start AND c.crime_type = t.crime_type
+"""

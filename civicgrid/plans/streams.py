@@ -8,10 +8,13 @@ returns the sink's contents: the final result of the stream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from civicgrid.functions.columns import round_half_even
+from civicgrid.operators.outbreaks import alert_followup
 from civicgrid.plans.outbreak import load_model
 from civicgrid.session import work_dir
-from civicgrid.sources.tables import table_path
+from civicgrid.sources.tables import Tables, table_path
 from civicgrid.streaming import score_events as E
 
 
@@ -48,6 +51,12 @@ def outbreak_alert_stream(spark: SparkSession, root: str, model_path: str | None
     return _run(spark, E.alerts(E.score(E.decode(_events(spark, root)), model)), "alerts")
 
 
+def outbreak_alert_followup(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Every past outbreak alert, and whether its district reported an outbreak within 14 days."""
+    sent = outbreak_alert_stream(spark, root, model_path).withColumn("risk_pct", round_half_even(100.0 * F.col("raw_score"), 2))
+    return alert_followup(sent, Tables(spark, root).health)
+
+
 def run_alert_stream(
     spark: SparkSession, events_path: str, alerts_dir: str, rejects_dir: str, checkpoint_dir: str, model_path: str
 ) -> None:

@@ -2,8 +2,9 @@
 
 Each table has one declared schema. ``read_table`` reads the Parquet file,
 keeps only declared columns (so the scan's ReadSchema is pruned by Catalyst
-to what a query uses), casts drifting types, and adds absent optional columns
-as typed NULLs so that downstream code never probes for column names.
+to what a query uses), finds renamed ones by their role, casts drifting types,
+and adds absent optional columns as typed NULLs so that downstream code never
+probes for column names.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civicgrid.sources.roles import conform_table
+
 SCHEMAS: dict[str, str] = {
     "citizen_services_requests": (
         "request_id string, district string, service_type string, request_date date, "
@@ -89,22 +92,6 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
-def conform(df: DataFrame, schema: StructType, keep: list[str] | None = None) -> DataFrame:
-    """Project ``df`` onto ``schema``: cast present columns, add absent ones as NULL.
-
-    Columns named in ``keep`` are carried in front unchanged.
-    """
-    present = {f.name.lower(): f.name for f in df.schema.fields}
-    cols = [F.col(k) for k in (keep or [])]
-    for field in schema.fields:
-        src = present.get(field.name.lower())
-        if src is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.col(f"`{src}`").try_cast(field.dataType).alias(field.name))
-    return df.select(*cols)
-
-
 def with_table_row_index(df: DataFrame) -> DataFrame:
     """``df`` read from Parquet with ``row_index``, its position across all files."""
     located = df.withColumns({"__file": F.col("_metadata.file_path"), "__pos": F.col("_metadata.row_index")})
@@ -125,6 +112,7 @@ def read_table(
     name: str,
     with_row_index: bool = False,
     required: tuple[str, ...] = (),
+    absent: dict[str, object] | None = None,
 ) -> DataFrame:
     """One warehouse table under ``root`` as a typed DataFrame.
 
@@ -132,18 +120,17 @@ def read_table(
     table as read: files in path order, rows in file order. It is the
     reader's position inside the file plus the rows of all earlier files, so
     repeated rows keep distinct identities without ordering the rows
-    themselves; only the one-row-per-file counts are ordered. Columns that
-    the files lack come back as NULL, but those in ``required`` must be there.
+    themselves; only the one-row-per-file counts are ordered. Columns are
+    found by their role (see ``roles``); those that the files lack come back
+    as NULL or as given in ``absent``, but those in ``required`` must be there.
     """
     df = spark.read.parquet(table_path(root, name))
-    if missing := set(required) - {c.lower() for c in df.columns}:
-        raise ValueError(f"{name} lacks required columns: {sorted(missing)}")
     keep = None
     if with_row_index:
         df = with_table_row_index(df)
         keep = ["row_index"]
     if name in SCHEMAS:
-        return conform(df, schema_of(name), keep)
+        return conform_table(df, name, schema_of(name), keep, required, absent)
     return df
 
 

@@ -14,6 +14,11 @@ CASES = [
     (services, "services_weekly_summary"),
     (services, "services_long_eta"),
     (services, "road_recent_demand"),
+    (services, "services_forecast_accuracy"),
+    (services, "services_overdue_requests"),
+    (signals, "outbreak_episodes"),
+    (signals, "outbreak_crime_rates"),
+    (roads, "road_repair_plan"),
     (signals, "health_weekly"),
     (signals, "env_weekly"),
     (signals, "services_weekly"),
