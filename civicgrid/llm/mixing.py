@@ -8,22 +8,27 @@ multivariate hypergeometric draw, so all quotas are met exactly and every
 shard is a fair sample of the mix. Shards then take disjoint runs of the
 permuted blocks and are shuffled on their own.
 
-Only the sizes of sources and blocks reach the driver; there are at most
-``BLOCKS`` blocks, or one for each source.
+Every source is cut into as many blocks, however many sources there are.
+Sources are planned in groups of ``GROUP_SOURCES``, each in a task of its own
+and each with its own tree; only sums over all sources reach the driver.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCKS = 1 << 17
+from civicgrid.operators.running import with_running_total
+from civicgrid.session import write_table
+
 BLOCKS_PER_SOURCE = 1 << 10
+GROUP_SOURCES = 1 << 8
+BROADCAST_BLOCKS = 1 << 17
 
 
 def word_count(text: Column) -> Column:
@@ -31,21 +36,22 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], share: float, most: float) -> list[float]:
-    """Targets that share ``share`` times all sizes by weight, none above ``most`` times its own size.
+def with_targets(sources: DataFrame, share: float, most: int) -> DataFrame:
+    """``sources (size, weight)`` with a ``target``: together ``share`` times all sizes by weight, none above ``most`` times its own size.
 
-    What a capped source can't take is shared again among the others.
+    What a capped source can't take is shared again among the others, until
+    nobody new is capped.
     """
-    targets = [0.0] * len(sizes)
-    left, open_ = share * sum(sizes), set(range(len(sizes)))
-    while open_:
-        unit = left / sum(weights[i] for i in open_)
-        full = {i for i in open_ if weights[i] * unit > most * sizes[i]}
-        for i in full or open_:
-            targets[i] = float(most * sizes[i]) if full else weights[i] * unit
-        left -= sum(targets[i] for i in full)
-        open_ = open_ - full if full else set()
-    return targets
+    size, weight = F.col("size"), F.col("weight")
+    unit, capped = 0.0, -1
+    while True:
+        full = weight * unit > most * size
+        total, taken, open_weight, found = sources.agg(
+            F.sum("size"), F.sum(F.when(full, most * size)), F.sum(F.when(~full, weight)), F.count_if(full)
+        ).first()
+        if found == capped or not open_weight:
+            return sources.withColumn("target", F.when(full, most * size).otherwise(weight * unit).cast("double"))
+        capped, unit = found, (share * total - (taken or 0)) / open_weight
 
 
 def choose_blocks(sizes: Sequence[int], target: float, most: int) -> list[int]:
@@ -82,38 +88,45 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.concatenate([split_quotas(part, left, rng), split_quotas(quotas - part, shards - left, rng)])
 
 
+def _plan_group(table: pa.Table, most: int, shards: int, seed: int) -> pa.Table:
+    """Which shards take each block of some sources."""
+    rows = table.sort_by([("number", "ascending"), ("block", "ascending")])
+    numbers = rows["number"].to_numpy()
+    starts = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1]))
+    names, blocks, sizes, targets = (rows[c].to_pylist() for c in ("source", "block", "size", "target"))
+    taken: list[list[int]] = [[] for _ in names]
+    draws = []
+    for start, stop in zip(starts, [*starts[1:], len(numbers)]):
+        order = sorted(range(start, stop), key=lambda i: (xxhash.xxh64_intdigest(f"{seed} {blocks[i]} {names[i]}"), blocks[i]))
+        times = choose_blocks([sizes[i] for i in order], targets[start], most)
+        # One pass after the other, so that a block's copies lie far apart.
+        draws.append([i for turn in range(most) for i, n in zip(order, times) if n > turn])
+    first = int(numbers[0]) // GROUP_SOURCES
+    quotas = split_quotas(np.array(list(map(len, draws)), np.int64), shards, np.random.default_rng([seed, first] if first else seed))
+    for column, drawn in enumerate(draws):
+        for i, shard in zip(drawn, np.repeat(np.arange(shards), quotas[:, column]).tolist()):
+            taken[i].append(shard)
+    return rows.select(["source", "block", "source_size", "target"]).append_column("draws", pa.array(taken, pa.list_(pa.int32())))
+
+
 def _with_draws(
     docs: DataFrame, size: Column, id_col: str, source_col: str, weights: Sequence[float], share: float, most: int, shards: int, seed: int
 ) -> DataFrame:
     """``docs`` with ``__size``, ``__source_size``, ``__target`` and ``__draws``."""
     key = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
-    sized = docs.withColumn("__size", size.cast("long")).withColumn("__source", key)
-    sources = {r[0]: r[1] for r in sized.groupBy("__source").agg(F.sum("__size")).collect()}
-    names = sorted(sources, key=lambda s: (s == "", s))
-    targets = capped_targets([sources[s] for s in names], [weights[i % len(weights)] for i in range(len(names))], share, most)
-
-    blocks = max(1, min(BLOCKS_PER_SOURCE, BLOCKS // max(1, len(names))))
-    dealt = sized.withColumn("__block", F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(blocks)).cast("int"))
-    found = defaultdict(list)
-    for source, block, total in dealt.groupBy("__source", "__block").agg(F.sum("__size")).collect():
-        found[source].append((xxhash.xxh64_intdigest(f"{seed} {block} {source}"), block, total))
-
-    draws: dict[str, list[int]] = {}
-    for name, target in zip(names, targets):
-        found[name].sort()
-        times = choose_blocks([total for *_, total in found[name]], target, most)
-        # One pass after the other, so that a block's copies lie far apart.
-        draws[name] = [block for turn in range(most) for (_, block, _), n in zip(found[name], times) if n > turn]
-    quotas = split_quotas(np.array([len(draws[s]) for s in names], np.int64), shards, np.random.default_rng(seed))
-
-    taken = defaultdict(list)
-    for column, name in enumerate(names):
-        for block, shard in zip(draws[name], np.repeat(np.arange(shards), quotas[:, column]).tolist()):
-            taken[name, block].append(shard)
-    rows = [(name, block, sources[name], target, taken[name, block]) for name, target in zip(names, targets) for _, block, _ in found[name]]
-    plan = docs.sparkSession.createDataFrame(rows, "__source string, __block int, __source_size long, __target double, __draws array<int>")
-    # There are at most BLOCKS rows, unless there are more sources than that.
-    plan = F.broadcast(plan) if len(rows) <= BLOCKS else plan
+    block = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(BLOCKS_PER_SOURCE)).cast("int")
+    dealt = docs.withColumns({"__size": size.cast("long"), "__source": key, "__block": block})
+    blocks = write_table(dealt.groupBy(F.col("__source").alias("source"), F.col("__block").alias("block")).agg(F.sum("__size").alias("size")), "source-blocks")
+    sources = blocks.groupBy("source").agg(F.sum("size").alias("size")).withColumn("all", F.lit(0))
+    numbered = with_running_total(sources, "all", [F.col("source") == "", F.col("source")], "size", "number", "before")
+    weight = F.get(F.array(*(F.lit(float(w)) for w in weights)), (F.col("number") - 1) % len(weights))
+    numbered = write_table(numbered.select("source", "size", (F.col("number") - 1).alias("number"), weight.alias("weight")), "sources")
+    targets = with_targets(numbered, share, most).select("source", "number", F.col("size").alias("source_size"), "target")
+    plan = blocks.join(targets, "source").groupBy(F.floor(F.col("number") / GROUP_SOURCES)).applyInArrow(
+        lambda table: _plan_group(table, most, shards, seed), "source string, block int, source_size long, target double, draws array<int>"
+    )
+    plan = write_table(plan.withColumnsRenamed({c: f"__{c}" for c in plan.columns}), "source-plan")
+    plan = F.broadcast(plan) if plan.count() <= BROADCAST_BLOCKS else plan
     return dealt.join(plan, ["__source", "__block"]).drop("__source", "__block")
 
 

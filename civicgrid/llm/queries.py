@@ -17,7 +17,7 @@ from civicgrid.llm.packing import pack_documents
 from civicgrid.llm.sharding import shard_by_size
 from civicgrid.llm.shingle_join import shingle_groups
 from civicgrid.llm.simhash import near_duplicate_groups
-from civicgrid.llm.surrogates import replace_personal_data
+from civicgrid.llm.surrogates import replace_personal_data, session_key
 from civicgrid.llm.toxicity import Chain, classify, fit_chain
 from civicgrid.session import write_table
 
@@ -61,15 +61,15 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of every document the mixture of sources takes, repeats counted."""
+    """How many words of every document the mixture of sources takes, repeats counted, and into which shards."""
     sizes = write_table(_documents(spark, root).select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
     mixed = mix_sources(sizes, F.col("size"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.size("draws") * F.col("size")).cast("long").alias("taken"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.size("draws") * F.col("size")).cast("long").alias("taken"), F.col("draws").alias("shards"))
 
 
-def surrogate_texts(spark: SparkSession, root: str, key: str = "documents") -> DataFrame:
-    """Every document's text with personal data replaced, and how many places were."""
-    return replace_personal_data(_documents(spark, root), key, count_col="replaced").select("doc_id", "replaced", "text")
+def surrogate_texts(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """Every document's text with personal data replaced, and how many places were; ``key`` is the session's by default."""
+    return replace_personal_data(_documents(spark, root), key or session_key(spark), count_col="replaced").select("doc_id", "replaced", "text")
 
 
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

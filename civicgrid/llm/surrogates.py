@@ -1,7 +1,7 @@
 """Replacement of personal data by keyed surrogates of the same kind.
 
-E-mail addresses, IP addresses (v4 and v6), card and phone numbers, secret tokens and
-titled names are detected by pattern. All spellings of one entity get the
+E-mail addresses, IP addresses (v4 and v6), card, account, social security and
+phone numbers, access keys, secret tokens and titled names are detected by pattern. All spellings of one entity get the
 same surrogate everywhere, drawn by a keyed hash. Given and family names have
 surrogates of their own, so "Mr John Reed", "Dr Reed" and "John Reed" stay one
 person; names found with a title are replaced without one too in that text.
@@ -16,7 +16,9 @@ and only documents that hold personal data are joined with their surrogates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicgrid.session import write_table
@@ -37,9 +39,16 @@ NAME_SYLLABLES = {
     "cyrillic": ("ба", "де", "фи", "го", "ка", "ле", "ми", "но", "па", "ре", "си", "то", "ве", "ви", "ма", "ру"),
 }
 
-TITLE = rf"(?:{'|'.join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)})\.? "
+# Titles in capitals only count before names in capitals; "MS" and "SR" mean too much else.
+CAPITAL_TITLES = ("MRS", "MR", "MISS", "FRAU", "HERR", "DR", "PROF")
+ONE_TITLE = rf"(?:{'|'.join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)})\.? "
+CAPITAL_TITLE = rf"(?:{'|'.join(CAPITAL_TITLES)})\.? "
+TITLE = rf"(?:(?:{ONE_TITLE})+|(?:{CAPITAL_TITLE})+)"
 # A final "'s" is not part of the name.
-NAME = r"\p{Lu}(?:\p{L}|(?!'s(?!\p{L}))['-](?=\p{L}))+"
+NAME = r"\p{Lu}(?:\p{L}|(?!['’]s(?!\p{L}))['’-](?=\p{L}))+"
+INITIALS = r"(?:\p{Lu}\.-?)+"
+PARTICLES = r"(?:(?:van|von|vom|zu|zur|de|del|della|der|den|di|da|do|dos|du|la|le|ten|ter|af|al|el|bin|ibn) ){1,3}"
+CAPITAL_NAME = r"\p{Lu}(?:\p{Lu}|['’-](?=\p{Lu}))+(?!\p{L})"
 # The country code, as set apart or else as assigned, and a trunk zero: what a surrogate keeps of a phone number.
 PHONE_START = r"^(?:\+(?:\d{1,3}(?=[ .()/-])|1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))?\D*0?"
 HEX = "[0-9A-Fa-f]{1,4}"
@@ -48,14 +57,17 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     # All eight groups, or fewer around "::" with a digit or a third colon, unlike names in program code.
     "ipv6": rf"(?<![\w:.])(?:(?:{HEX}:){{7}}{HEX}|(?=[A-Fa-f:]{{0,39}}\d|(?:(?:{HEX})?:){{3}})(?:{HEX}(?::{HEX}){{0,6}})?::(?:{HEX}(?::{HEX}){{0,6}})?)(?![\w:]|\.\d)",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2}(?:(?: ?[0-9A-Z]{4}){1,5}(?: ?[0-9A-Z]{1,3})?| ?[0-9A-Z]{3})(?!\w)",
+    "key": r"(?<!\w)(?:A(?:KIA|SIA)[0-9A-Z]{16}|gh[opsur]_[0-9A-Za-z]{30,251}|github_pat_\w{22,255}|sk-[0-9A-Za-z_-]{20,200}|xox[abprs]-[0-9A-Za-z-]{10,200}|AIza[\w-]{35})(?![\w-])",
+    "number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w+-])(?:\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5})(?![\w-])",
     "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}|\+\d(?:[ .()/-]{0,3}\d){7,14})(?!\w)",
     "secret": r"(?<!\w)(?=[A-Fa-f]{0,63}\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)",
-    "name": rf"(?<!\w){TITLE}{NAME}(?: {NAME})?",
+    "name": rf"(?<!\w)(?:(?:{ONE_TITLE})+(?!{ONE_TITLE})(?:(?:{NAME}|{INITIALS}) )?(?:{PARTICLES})?{NAME}|(?:{CAPITAL_TITLE})+{CAPITAL_NAME}(?: {CAPITAL_NAME})?)",
 }
 ANY = "|".join(PATTERNS.values())
-# A quick look at each text: nothing is found without a digit, an @, a colon before a letter or colon, or a title.
-HINT = rf"[0-9@]|:[:A-Fa-f]|{'|'.join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)}"
+# A quick look at each text: nothing is found without a digit, an @, a colon before a letter or colon, a title, or the start of a key.
+HINT = rf"[0-9@]|:[:A-Fa-f]|{'|'.join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES + CAPITAL_TITLES)}|gh[opsur]_|github_pat|sk-|xox|AKIA|ASIA|AIza"
 
 
 def _kind(entity: Column) -> Column:
@@ -72,8 +84,12 @@ def _all_groups(address: Column) -> Column:
 
 
 def _names(entity: Column) -> Column:
-    """The family name, after the given name if there is one."""
-    return F.split(F.regexp_replace(entity, f"^{TITLE}", ""), " ")
+    """The family name without particles like "van der", after the given name or initials if there are any."""
+    return F.split(F.regexp_replace(_untitled(entity), rf"(?<!\S){PARTICLES}", ""), " ")
+
+
+def _untitled(entity: Column) -> Column:
+    return F.regexp_replace(entity, f"^{TITLE}", "")
 
 
 def _script(entity: Column) -> Column:
@@ -83,7 +99,7 @@ def _script(entity: Column) -> Column:
 def _given_names(spelled: DataFrame) -> DataFrame:
     """The given names in ``spelled`` by ``script`` and ``name``, with an ``identity`` that holds the gender their titles agree on."""
     entity = F.col("entity")
-    title = F.regexp_extract(entity, r"^([^ .]+)", 1)
+    title = F.initcap(F.regexp_extract(entity, r"^([^ .]+)", 1))
     gender = F.when(title.isin(*FEMALE_TITLES), "female").when(title.isin(*MALE_TITLES), "male")
     names = spelled.where((F.col("kind") == "name") & (F.size(_names(entity)) == 2))
     given = names.select(_script(entity).alias("script"), F.lower(_names(entity)[0]).alias("name"), gender.alias("gender"))
@@ -96,7 +112,9 @@ def _identity(kind: Column, entity: Column) -> Column:
     digits = F.regexp_replace(entity, r"\D", "")
     family = F.lower(F.element_at(_names(entity), -1))
     return (
-        F.when(kind == "card", digits)
+        F.when(kind.isin("card", "number"), digits)
+        .when(kind == "iban", F.regexp_replace(entity, " ", ""))
+        .when(kind == "key", entity)
         .when(kind == "ipv6", _all_groups(entity))
         .when(kind == "phone", F.regexp_replace(F.regexp_replace(entity, PHONE_START, ""), r"\D", ""))
         .when(kind == "name", F.concat_ws(" ", _script(entity), F.lit("other"), family))
@@ -131,7 +149,10 @@ def _draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
 
     def like(text: Column, place: Column) -> Column:
         was = text.substr(place, F.lit(1))
-        return F.when(was.rlike(r"\d"), (byte(place) % 10).cast("string")).when(was.rlike(r"\p{L}"), letter(place)).otherwise(was)
+        return F.when(was.rlike(r"\d"), (byte(place) % 10).cast("string")).when(was.rlike(r"\p{Lu}"), F.upper(letter(place))).when(was.rlike(r"\p{L}"), letter(place)).otherwise(was)
+
+    def after(start: int) -> Column:
+        return F.concat(identity.substr(1, start), run(F.length(identity) - start, lambda i: like(identity, i + start)))
 
     def digits(length: Column) -> Column:
         return run(length, lambda i: F.when(i == 1, 2 + byte(i) % 8).otherwise(byte(i) % 10).cast("string"))
@@ -152,7 +173,9 @@ def _draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
 
     return (
         F.when(kind == "card", F.concat(body, check.cast("string")))
-        .when(kind == "phone", digits(F.length(identity)))
+        .when(kind.isin("phone", "number"), digits(F.length(identity)))
+        .when(kind == "iban", after(2))  # the country stays
+        .when(kind == "key", after(4))  # and what tells the kind of key
         .when(kind == "email", F.concat(run(F.length(local), lambda i: like(local, i)), F.lit("@"), run(F.lit(8), lambda i: letter(i + 50)), F.lit(".example.com")))
         .when(kind == "ip", F.concat_ws(".", *[(1 + byte(F.lit(i)) % 254).cast("string") for i in range(4)]))
         .when(kind == "ipv6", F.concat_ws(":", F.lit("2001:db8"), *[F.concat(F.lit("a"), noise.substr(3 * i + 1, 3)) for i in range(6)]))
@@ -170,13 +193,14 @@ def _render(kind: Column, entity: Column, surrogate: Column, given: Column) -> C
     spelled = F.aggregate(
         F.split(entity.substr(F.length(kept) + 1, F.length(entity)), ""),
         start,
-        lambda done, c: F.when(c.rlike(r"\d"), F.struct((done["at"] + 1).alias("at"), F.concat(done["text"], surrogate.substr(done["at"], F.lit(1))).alias("text")))
+        lambda done, c: F.when(c.rlike(r"[\dA-Z]"), F.struct((done["at"] + 1).alias("at"), F.concat(done["text"], surrogate.substr(done["at"], F.lit(1))).alias("text")))
         .otherwise(F.struct(done["at"].alias("at"), F.concat(done["text"], c).alias("text"))),
         lambda done: done["text"],
     )
     names = F.concat_ws(" ", *[F.initcap(F.regexp_replace(n, r"^\S+ \S+ ", "")) for n in (given, surrogate)])
-    titled = F.concat(F.regexp_extract(entity, f"^{TITLE}", 0), names)
-    return F.when(kind.isin("card", "phone"), F.concat(kept, spelled)).when(kind == "name", titled).when((entity == F.upper(entity)) & (entity != F.lower(entity)), F.upper(surrogate)).otherwise(surrogate)
+    capitals = (entity == F.upper(entity)) & (entity != F.lower(entity))
+    titled = F.concat(F.regexp_extract(entity, f"^{TITLE}", 0), F.when(capitals, F.upper(names)).otherwise(names))
+    return F.when(kind.isin("card", "phone", "number", "iban"), F.concat(kept, spelled)).when(kind == "name", titled).when(capitals, F.upper(surrogate)).otherwise(surrogate)
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -199,7 +223,12 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
         state = state.drop("again")
 
 
-FEW_TEXTS = 1 << 16
+FEW_PLACES = 1 << 18
+
+
+def session_key(spark: SparkSession) -> str:
+    """The setting ``spark.civicgrid.surrogateKey``; without it a new secret, so that runs can't be linked."""
+    return spark.conf.get("spark.civicgrid.surrogateKey", None) or secrets.token_hex(32)
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = None) -> DataFrame:
@@ -217,7 +246,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     entity = F.col("entity")
     # A titled name is looked for without its title as well, whole and by family name.
     titled = F.col("entity").rlike(f"^{TITLE}")
-    untitled = F.array(F.array_join(_names(entity), " "), F.element_at(_names(entity), -1))
+    untitled = F.array_distinct(F.array(_untitled(entity), F.array_join(_names(entity), " "), F.element_at(_names(entity), -1)))
     inside = hits.select("__text", F.explode("entities").alias("entity"))
     inside = inside.select("__text", F.explode(F.when(titled, F.concat(F.array(entity), untitled)).otherwise(F.array(entity))).alias("entity")).distinct()
     spelled = inside.select("entity").distinct().withColumn("kind", _kind(entity))
@@ -233,12 +262,12 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     bare = F.sort_array(F.collect_set(F.when((F.col("kind") == "name") & ~titled, entity)), asc=False)
     # Whole names come first, as they may begin with a family name.
     bare = F.concat(F.filter(bare, lambda n: n.contains(" ")), F.filter(bare, lambda n: ~n.contains(" ")))
-    lookup = F.when(F.size(bare) > 0, F.concat(F.lit(rf"{ANY}|(?<![\p{{L}}\d_-])(?:"), F.array_join(bare, "|"), F.lit(r")(?![\p{L}\d_@-])")))
+    lookup = F.when(F.size(bare) > 0, F.concat(F.lit(rf"{ANY}|(?<![\p{{L}}\d_-])(?:"), F.replace(F.array_join(bare, "|"), F.lit("."), F.lit(r"\.")), F.lit(r")(?![\p{L}\d_@-])")))
     by_text = inside.join(rendered, "entity").groupBy("__text").agg(
         F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("__surrogates"), lookup.alias("__lookup")
     )
     by_text = write_table(by_text, "personal-data-texts")
-    if by_text.count() <= FEW_TEXTS:
+    if (by_text.agg(F.sum(F.size("__surrogates"))).first()[0] or 0) <= FEW_PLACES:
         by_text = F.broadcast(by_text)
 
     pattern = F.coalesce(F.col("__lookup"), F.lit(ANY))

@@ -6,14 +6,29 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civicgrid.llm.mixing import capped_targets, choose_blocks, draw_mix, mix_sources, split_quotas, word_count
+from civicgrid.llm.mixing import choose_blocks, draw_mix, mix_sources, split_quotas, with_targets, word_count
 
 
-def test_targets_share_by_weight_below_their_caps():
-    assert capped_targets([100, 100, 100], [5, 2, 1], 1.5, 2) == pytest.approx([200, 500 / 3, 250 / 3])
-    assert capped_targets([10, 10], [1, 1], 1.5, 2) == [15, 15]
-    assert capped_targets([], [], 1.5, 2) == []
-    assert capped_targets([0, 4], [5, 2], 1.5, 2) == [0, 6]
+def capped_targets(sizes, weights, share, most):
+    """Targets by weight; what capped ones leave is shared again."""
+    targets, left, open_ = [0.0] * len(sizes), share * sum(sizes), set(range(len(sizes)))
+    while open_:
+        unit = left / sum(weights[i] for i in open_)
+        full = {i for i in open_ if weights[i] * unit > most * sizes[i]}
+        for i in full or open_:
+            targets[i] = float(most * sizes[i]) if full else weights[i] * unit
+        left -= sum(targets[i] for i in full)
+        open_ = open_ - full if full else set()
+    return targets
+
+
+@pytest.mark.parametrize("sizes,targets", [([100, 100, 100], [200, 500 / 3, 250 / 3]), ([10, 10], [15, 15]), ([0, 4], [0, 6]), ([], []), ([0, 0], [0, 0]), ([1, 5, 50, 500], None)])
+def test_targets_share_by_weight_below_their_caps(spark, sizes, targets):
+    weights = [1, 1] if sizes == [10, 10] else [5, 2, 1, 5][: len(sizes)]
+    sources = spark.createDataFrame([(i, n, float(w)) for i, (n, w) in enumerate(zip(sizes, weights))], "i int, size long, weight double")
+    got = [r.target for r in with_targets(sources, 1.5, 2).orderBy("i").collect()]
+    assert got == pytest.approx(capped_targets(sizes, weights, 1.5, 2))
+    assert targets is None or got == pytest.approx(targets)
 
 
 def test_blocks_come_near_the_target():
@@ -59,6 +74,18 @@ def test_mix_of_all_documents(spark):
     assert drawn.toPandas().doc_id.value_counts().to_dict() == {d: len(x) for d, x in zip(got.doc_id, got["draws"]) if len(x) and d == d}
 
 
+def test_many_sources_all_come_near_their_targets(spark):
+    docs = spark.range(70_000 * 5).select(F.col("id").alias("doc_id"), (F.col("id") % 70_000).cast("string").alias("source"), (F.col("id") % 3 + 4).alias("n"))
+    mixed = mix_sources(docs, F.col("n"))
+    taken = mixed.groupBy("source").agg(F.sum(F.size("draws") * F.col("size")).alias("taken"), F.first("target").alias("target"), F.first("source_size").alias("size"))
+    # Half a document is the nearest possible; now and then two or three share a block.
+    off = F.abs(F.col("taken") - F.col("target"))
+    found = taken.agg(F.count("*"), F.max(off), F.count_if(off > 3.01), F.count_if(F.col("taken") > 2 * F.col("size"))).first()
+    assert found[0] == 70_000 and found[1] <= 9.01 and found[2] < 200 and found[3] == 0
+    shards = mixed.select(F.explode("draws").alias("shard")).groupBy("shard").count().toPandas()["count"]
+    assert len(shards) == 16 and shards.max() < 1.05 * shards.min()
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_sources(docs, word_count(F.col("text"))).count() == 0
