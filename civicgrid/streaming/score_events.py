@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicgrid.functions.columns import outbreak_band, round_half_even
+from civicgrid.functions.columns import is_whole_json, outbreak_band, round_half_even
 from civicgrid.operators.outbreak_models import class1
 from civicgrid.operators.outbreak_panel import MODEL_FEATURES
 from civicgrid.sources.tables import schema_of
@@ -70,7 +70,11 @@ def _feature_value(m: Column, f: str) -> Column:
 
 
 def reject_reason() -> Column:
-    """Why an event body is rejected, or NULL when it is valid."""
+    """Why an event body is rejected, or NULL when it is valid.
+
+    Text after the JSON value, or a name that an object has twice, makes a
+    body no JSON.
+    """
     body = F.trim(F.coalesce(F.col("body"), F.lit("")))
     parsed = F.try_parse_json("body")
     kind = F.schema_of_variant(parsed)
@@ -80,7 +84,7 @@ def reject_reason() -> Column:
         bad = bad | ~F.coalesce(_feature_ok(m, f), F.lit(False))
     return (
         F.when(body.isin("", "{}", "[]"), F.lit("empty"))
-        .when(parsed.isNull(), F.lit("not_json"))
+        .when(parsed.isNull() | ~is_whole_json("body"), F.lit("not_json"))
         .when(~kind.startswith("OBJECT"), F.lit("not_object"))
         .when(F.size(m) == 0, F.lit("empty"))
         .when(bad, F.lit("bad_feature"))

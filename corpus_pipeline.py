@@ -16,7 +16,7 @@ from civicgrid.llm.mixing import draw_mix, word_count
 from civicgrid.llm.packing import pack_documents
 from civicgrid.llm.queries import drop_toxic
 from civicgrid.llm.simhash import drop_near_duplicates
-from civicgrid.llm.surrogates import replace_personal_data
+from civicgrid.llm.surrogates import replace_personal_data, session_key
 from civicgrid.session import write_table
 
 
@@ -31,8 +31,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal data by surrogates."""
-    return replace_personal_data(docs, key="documents").withColumn("n_chars", F.char_length("text").cast("long"))
+    """Replace personal data by surrogates, under the session's secret key."""
+    return replace_personal_data(docs, session_key(spark)).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
