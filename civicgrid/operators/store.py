@@ -4,11 +4,17 @@ Plain Parquet has no in-place merge, so an upsert reads the current snapshot,
 keeps the records whose key was not re-scored (an anti-join on the key, a
 single shuffle on the key), adds the new records, and writes the result to a
 new snapshot folder. The folder being read is never overwritten.
+
+Two jobs that run at once start from the same snapshot, so neither's result
+holds what the other wrote. Readers therefore take each key's newest record
+over all snapshots: no job waits for another, and no record is lost. All but
+the newest snapshot can be deleted while no job is running.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,24 +32,27 @@ def upsert(existing: DataFrame | None, new: DataFrame, key: str, written_at: dt.
     return kept.unionByName(fresh, allowMissingColumns=True)
 
 
-def read_store(spark: SparkSession, store_dir: str | None) -> DataFrame | None:
-    """The newest snapshot under ``store_dir``, on any storage Spark reads; None if there is no store yet."""
+def read_store(spark: SparkSession, store_dir: str | None, key: str = "district") -> DataFrame | None:
+    """Each key's newest record under ``store_dir``, on any storage Spark reads; None if there is no store yet."""
     if not store_dir:
         return None
     try:
-        snapshots = spark.read.parquet(store_dir)
+        snapshots = spark.read.option("mergeSchema", "true").parquet(store_dir)
     except AnalysisException as missing:
         if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
-    # Snapshot names sort by time.
-    newest = snapshots.agg(F.max(F.col("snapshot").cast("string"))).first()[0]
-    return spark.read.parquet(f"{store_dir.rstrip('/')}/snapshot={newest}") if newest else None
+    # Snapshot names sort by time; they decide between records of the same instant.
+    age = F.struct("last_updated", F.col("snapshot").cast("string"))
+    columns = [c for c in snapshots.columns if c != "snapshot"]
+    newest = snapshots.groupBy(F.col(key).alias("__key")).agg(F.max_by(F.struct(*columns), age).alias("record"))
+    return newest.select("record.*")
 
 
 def write_snapshot(df: DataFrame, store_dir: str, written_at: dt.datetime | None = None) -> str:
     """Write ``df`` as a new snapshot folder and return its path."""
     stamp = (written_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S%f")
+    stamp = f"{stamp}-{uuid.uuid4().hex[:8]}"
     path = f"{store_dir.rstrip('/')}/snapshot={stamp}"
     df.write.mode("errorifexists").parquet(path)
     return path

@@ -21,7 +21,7 @@ ROAD_SUMMARY_RECORD = (
 
 
 def keyed_feed_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The roads card published as one object keyed by district, read back as rows."""
+    """The roads card published as objects keyed by district, one a line, read back as rows."""
     t = Tables(spark, root)
     summary = R.district_summary(R.rule_scores(PR._features(t, PR.DEFAULT_AS_OF)))
     return FD.keyed_to_rows(FD.keyed_object_text(summary, "district"), ROAD_SUMMARY_RECORD)

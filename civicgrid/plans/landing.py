@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from civicgrid.sources import landing as L
-from civicgrid.session import work_dir
+from civicgrid.session import work_dir, write_table
 from civicgrid.sources.tables import Tables
 
 # Reference instant for alert ages, so the feed is reproducible.
 DEFAULT_NOW = "2025-01-01T00:00:00Z"
 ALERT_LIMIT = 5
+# Names the folders of loaded tables; no cleaned column name has a hyphen, so it clashes with none.
+TABLE_PARTITION = "table-name"
 
 
 def _landing(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +40,12 @@ def clean_headers(spark: SparkSession, root: str) -> DataFrame:
 def _report(landing: DataFrame) -> DataFrame:
     files = L.upload_files(landing)
     pages = L.document_pages(landing).groupBy("file_name").agg(F.count(F.lit(1)).alias("pages"))
-    pages = pages.select(F.col("file_name").alias("doc_name"), "pages")
+    # A document counts as extracted as soon as its object is there, even if no page can be read from it.
+    extracted = L.under(landing, "extracted/").where(F.col("path").endswith(".json"))
+    extracted = extracted.select(L.document_name(F.col("path")).alias("doc_name")).distinct()
+    pages = extracted.join(pages, F.col("doc_name") == F.col("file_name"), "left").select(
+        "doc_name", F.coalesce("pages", F.lit(0)).alias("pages")
+    )
     rows = L.data_rows(F.col("lines"))
     is_csv = F.col("ext") == ".csv"
     is_pdf = F.col("ext") == ".pdf"
@@ -62,13 +71,6 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     return _report(_landing(spark, root)).select("path", "ext", "ok", "rows_loaded", "message")
 
 
-def upload_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of ingesting every uploaded file (the report the ingest job writes)."""
-    return _report(_landing(spark, root)).select(
-        "path", "file_name", "table_name", "ok", "rows_loaded", "message"
-    )
-
-
 def document_page_text(spark: SparkSession, root: str) -> DataFrame:
     """One text row per page of each extracted document."""
     return L.document_pages(_landing(spark, root))
@@ -84,66 +86,80 @@ def factor_reply_clean(spark: SparkSession, root: str) -> DataFrame:
     return L.factor_replies(_landing(spark, root))
 
 
-def run_upload_ingest(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def upload_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Load every accepted CSV upload as its own table and report each file.
 
-    Each CSV is parsed by Spark's CSV reader (header row, inferred types) from
-    its decoded lines, renamed to the cleaned headers, and written to
-    ``out_dir/tables/<table_name>`` (created or replaced; files that share a
-    table name are written in path order, so the last path wins). The page
-    rows of extracted documents are appended to ``out_dir/document_pages``. A
-    failing file is recorded in the report and does not stop the others.
-
-    Every file has its own schema, so each table is its own write. The lines
-    of all accepted files are decoded once and staged under the session's
-    checkpoint folder, partitioned by a hash of the path: each per-file read
-    then lists one partition folder instead of re-decoding the landing area,
-    and a lost executor re-reads the staged lines rather than the objects.
+    Under ``out_dir`` (a new folder of the session's checkpoint folder if not
+    given) this writes
+
+    * ``tables/table-name=<name>``: one table per CSV, created or replaced,
+      with cleaned column names; of files that share a table name, the last
+      path is loaded;
+    * ``document_pages``: the pages of extracted documents; a page that is
+      there already with the same text is not added again;
+    * ``ingest_report``: the outcome of every file, which is also returned.
+
+    Files with the same header line are read and written by one job and share
+    their inferred column types, so the number of jobs grows with the kinds of
+    files, not with the files. A header that fails is reported for its files
+    and does not stop the others.
     """
+    out_dir = out_dir or work_dir(spark, "ingest")
     landing = _landing(spark, root)
-    report = _report(landing)
-    files = L.upload_files(landing)
-    accepted = report.where(F.col("ok") & (F.col("ext") == ".csv")).select("path", "table_name")
-    staged_dir = f"{work_dir(spark, 'upload-lines')}/lines"
-    files.join(accepted, "path", "left_semi").select(
-        F.xxhash64("path").alias("file_key"), "path", F.posexplode("lines").alias("line_no", "value")
-    ).where(F.col("value") != "").write.partitionBy("file_key").parquet(staged_dir)
-    staged = spark.read.parquet(staged_dir)
-    # Per-file metadata only: one short row per accepted file and one per
-    # header column of those files.
-    targets = accepted.select("path", "table_name", F.xxhash64("path").alias("file_key")).orderBy("path").collect()
-    names_by_path: dict[str, list[str]] = {}
-    header_rows = L.csv_headers(files).join(accepted.select("path"), "path", "left_semi")
-    for r in header_rows.select("path", "position", "column_name").orderBy("path", "position").collect():
-        names_by_path.setdefault(r["path"], []).append(r["column_name"])
-    outcomes = {}
-    for row in targets:
+    report = write_table(_report(landing), "upload-report")
+    loads = report.where(F.col("ok") & (F.col("ext") == ".csv")).groupBy("table_name").agg(F.max("path").alias("path"))
+    staged = f"{work_dir(spark, 'upload-texts')}/texts"
+    texts = L.upload_texts(L.upload_files(landing).join(loads, "path")).dropDuplicates(["table_name"])
+    texts = write_table(texts, "upload-headers")
+    # Every file's text becomes one text file, so that its header stays its first line.
+    texts.select("header_key", F.col("table_name").alias(TABLE_PARTITION), "value").write.partitionBy(
+        "header_key", TABLE_PARTITION
+    ).text(staged)
+    errors = {}
+    for kind in texts.groupBy("header_key").agg(F.first("names").alias("names")).toLocalIterator():
         try:
-            lines = staged.where((F.col("file_key") == row["file_key"]) & (F.col("path") == row["path"]))
-            lines = lines.orderBy("line_no").select("value")
-            parsed = spark.read.option("header", "true").option("inferSchema", "true").csv(
-                lines.rdd.map(lambda r: r[0])
-            )
-            names = names_by_path.get(row["path"], [])
-            if len(names) == len(parsed.columns):
-                parsed = parsed.toDF(*names)
-            parsed.write.mode("overwrite").parquet(f"{out_dir}/tables/{row['table_name']}")
-            outcomes[row["path"]] = None
-        except Exception as exc:  # one bad file must not stop the others
-            outcomes[row["path"]] = f"{type(exc).__name__}: {exc}"
-    pages = L.document_pages(landing)
-    pages.write.mode("append").parquet(f"{out_dir}/document_pages")
-    failures = spark.createDataFrame(
-        [(p, m) for p, m in outcomes.items() if m is not None], "path string, error string"
-    )
-    final = report.join(failures, "path", "left").select(
+            _load_tables(spark, f"{staged}/header_key={kind.header_key}", kind.names, f"{out_dir}/tables")
+        except (PySparkException, ValueError) as failure:  # one bad header must not stop the others
+            errors[kind.header_key] = f"{type(failure).__name__}: {failure}"
+    _add_pages(L.document_pages(landing), f"{out_dir}/document_pages")
+    failed = spark.createDataFrame(list(errors.items()), "header_key long, error string")
+    failed = texts.join(failed, "header_key").select("table_name", "error")
+    done = report.join(failed, "table_name", "left").select(
         "path", "file_name", "table_name",
         (F.col("ok") & F.col("error").isNull()).alias("ok"),
-        F.when(F.col("error").isNull(), F.col("rows_loaded")).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.when(F.col("error").isNull(), F.col("rows_loaded")).otherwise(0).cast("bigint").alias("rows_loaded"),
         F.coalesce("error", "message").alias("message"),
     )
-    final.write.mode("overwrite").parquet(f"{out_dir}/ingest_report")
-    return final
+    done.write.mode("overwrite").parquet(f"{out_dir}/ingest_report")
+    return spark.read.schema(done.schema).parquet(f"{out_dir}/ingest_report")
+
+
+def _load_tables(spark: SparkSession, texts: str, names: list[str], tables: str) -> None:
+    """Parse the staged files of one header and replace the table of each."""
+    reader = spark.read.option("header", "true").option("lineSep", "\n")
+    found = reader.option("inferSchema", "true").option("recursiveFileLookup", "true").csv(texts).schema
+    if len(found) != len(names):
+        raise ValueError(f"{len(names)} column names for {len(found)} columns")
+    schema = StructType([StructField(n, f.dataType) for n, f in zip(names, found)]).add(TABLE_PARTITION, "string")
+    rows = spark.read.schema(schema).option("header", "true").option("lineSep", "\n").csv(texts)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(TABLE_PARTITION).parquet(tables)
+
+
+def _add_pages(pages: DataFrame, path: str) -> None:
+    """Append the pages that the table at ``path`` does not hold yet, with the time of loading.
+
+    A document extracted anew adds the pages whose text has changed; the
+    latest ``loaded_at`` of a page tells which one holds.
+    """
+    pages = pages.distinct()
+    try:
+        known = pages.sparkSession.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        pages = pages.join(known, ["file_name", "page_number", "text_content"], "left_anti")
+    pages.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(path)
 
 
 # The stored alert documents as rows, one CTE named ``alerts``.

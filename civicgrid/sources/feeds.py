@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 def keyed_object_text(df: DataFrame, key: str) -> DataFrame:
-    """One row holding ``{key: record, ...}`` as JSON text (a per-district summary)."""
-    rest = [c for c in df.columns if c != key]
-    return df.where(F.col(key).isNotNull()).agg(
-        F.to_json(
-            F.map_from_entries(F.collect_list(F.struct(F.col(key), F.struct(*rest)))), {"ignoreNullFields": "false"}
-        ).alias("value")
-    )
+    """Every record as a line of JSON text, ``{key: record}``, so that a feed is written and parsed in parallel."""
+    record = F.struct(*[c for c in df.columns if c != key])
+    line = F.to_json(F.create_map(F.col(key), record), {"ignoreNullFields": "false"})
+    return df.where(F.col(key).isNotNull()).select(line.alias("value"))
 
 
 def keyed_to_rows(feed: DataFrame, record_schema: str, text_col: str = "value", key_name: str = "district") -> DataFrame:
@@ -36,29 +34,32 @@ def keyed_to_rows(feed: DataFrame, record_schema: str, text_col: str = "value",
     return entries.select(*cols)
 
 
-def first_available(
-    spark: SparkSession, candidates: list[DataFrame | None], schema: str
-) -> DataFrame:
-    """The first candidate feed that has at least one valid row, else an empty
-    frame of ``schema``. Candidates are tried in order; each check reads one row."""
+def first_available(spark: SparkSession, candidates: list[DataFrame], schema: str) -> DataFrame:
+    """The first candidate feed with any row, else an empty frame of ``schema``.
+
+    Candidates are tried in order; each check reads one row. A feed that
+    cannot be read raises its error: an outage must not look like an empty or
+    an older feed.
+    """
     for df in candidates:
-        if df is None:
-            continue
-        try:
-            if not df.limit(1).isEmpty():
-                return df
-        except Exception:
-            continue
+        if not df.isEmpty():
+            return df
     return spark.createDataFrame([], schema)
 
 
 def read_first_json(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    """The first of ``paths`` that holds a readable JSON document or JSON Lines
-    file with at least one row, read with ``schema``; empty when none does."""
-    cands = []
+    """The first of ``paths`` that holds a JSON document or JSON Lines file with
+    at least one record, read with ``schema``; empty when none does.
+
+    A path that does not exist, or whose text is no JSON, counts as missing.
+    """
+    found = []
     for path in paths:
         try:
-            cands.append(spark.read.schema(schema).option("multiLine", "true").json(path))
-        except Exception:
-            cands.append(None)
-    return first_available(spark, cands, schema)
+            feed = spark.read.schema(schema).option("multiLine", "true").option("mode", "DROPMALFORMED").json(path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            found.append(feed)
+    return first_available(spark, found, schema)

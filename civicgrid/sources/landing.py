@@ -214,6 +214,19 @@ def data_rows(lines: Column) -> Column:
     return F.size(F.filter(F.slice(lines, 2, 1 << 30), lambda ln: ln != "")).cast("bigint")
 
 
+def upload_texts(files: DataFrame) -> DataFrame:
+    """Each CSV's text from its header line on, without empty lines, with the
+    cleaned column names and a key that files with the same header share."""
+    kept = files.withColumn("lines", F.filter("lines", lambda line: line != ""))
+    header = F.col("lines")[0]
+    return kept.select(
+        "table_name",
+        F.xxhash64(header).alias("header_key"),
+        unique_names(F.transform(header_fields(header), clean_name)).alias("names"),
+        F.array_join("lines", "\n").alias("value"),
+    )
+
+
 # ---------------------------------------------------------------- extracted documents
 
 _DOC_SCHEMA = (
@@ -222,13 +235,18 @@ _DOC_SCHEMA = (
 )
 
 
+def document_name(path: Column) -> Column:
+    """The name of the upload that an extracted object belongs to."""
+    return F.regexp_replace(file_name(path), r"\.json$", "")
+
+
 def document_pages(landing: DataFrame) -> DataFrame:
     """One text row per page of each extracted document, sliced by its anchors."""
     docs = under(landing, "extracted/").select(
         "path", F.col("content").cast("string").alias("__t")
     ).where(F.json_object_keys("__t").isNotNull() & is_whole_json("__t"))
     docs = docs.select(
-        F.regexp_replace(file_name(F.col("path")), r"\.json$", "").alias("file_name"),
+        document_name(F.col("path")).alias("file_name"),
         F.from_json("__t", _DOC_SCHEMA).alias("d"),
     )
 
@@ -248,12 +266,10 @@ def document_pages(landing: DataFrame) -> DataFrame:
         return strip_ws(F.array_join(pieces, ""))
 
     has_pages = F.coalesce(F.size("d.pages"), F.lit(0)) > 0
-    # ``d.text`` is needed inside the page slicing; keep it beside each page.
+    # Pages are cut before they become rows, so that no row carries the whole document.
     paged = docs.where(has_pages).select(
-        "file_name", "d", F.posexplode("d.pages").alias("i", "p")
-    ).select(
-        "file_name", (F.col("i") + 1).cast("int").alias("page_number"), page_text(F.col("p")).alias("text_content")
-    )
+        "file_name", F.posexplode(F.transform("d.pages", page_text)).alias("i", "text_content")
+    ).select("file_name", (F.col("i") + 1).cast("int").alias("page_number"), "text_content")
     whole = docs.where(~has_pages).select(
         "file_name", F.lit(1).alias("page_number"), strip_ws(F.coalesce("d.text", F.lit(""))).alias("text_content")
     )

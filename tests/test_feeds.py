@@ -3,7 +3,9 @@
 import os
 import tempfile
 
-from civicgrid.sources.feeds import keyed_object_text, keyed_to_rows, read_first_json
+import pytest
+
+from civicgrid.sources.feeds import first_available, keyed_object_text, keyed_to_rows, read_first_json
 
 RECORD = "district string, risk double, level string"
 
@@ -29,7 +31,18 @@ def test_first_available_json(spark):
     good = os.path.join(base, "good.json")
     with open(good, "w") as fh:
         fh.write('[{"district": "Pune", "risk": 1.5, "level": "low"}]')
+    torn = os.path.join(base, "torn.json")
+    with open(torn, "w") as fh:
+        fh.write('[{"district": "Pu')
     missing = os.path.join(base, "missing.json")
-    got = read_first_json(spark, [missing, empty, good], RECORD).collect()
+    got = read_first_json(spark, [missing, empty, torn, good], RECORD).collect()
     assert [tuple(r) for r in got] == [("Pune", 1.5, "low")]
     assert read_first_json(spark, [missing, empty], RECORD).count() == 0
+
+
+def test_unreadable_feed_is_an_error(spark):
+    """An outage, made up here by a feed that fails as soon as it is read."""
+    broken = spark.range(1).selectExpr("cast(raise_error('storage is down') as string) district")
+    whole = spark.createDataFrame([("Pune",)], "district string")
+    with pytest.raises(Exception, match="storage is down"):
+        first_available(spark, [broken.where("district != ''"), whole], "district string")
