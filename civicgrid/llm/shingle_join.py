@@ -261,7 +261,10 @@ def _gather(docs: DataFrame, text_col: str, words: int, wanted: DataFrame) -> Da
 
 
 def _with_blocks(members: DataFrame, *group: str) -> DataFrame:
-    """``members`` with how many ``blocks`` their group needs, and their own ``block``."""
+    """``members`` with how many ``blocks`` their group needs, and their own ``block``.
+
+    Both sides of the join may be shuffled, so ``members`` should come without their shingles.
+    """
     totals = members.groupBy(*group).agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     return members.join(totals, list(group)).withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
 
@@ -315,7 +318,8 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = _share_a_part(marked.select(F.explode("parts").alias("part"), "node"))
     distinct = marked.where("size > 0").groupBy("key", "node", "size").agg(F.min("text_hash").alias("text_hash"))
     wanted = write_table(distinct.join(groups, "node").select("key", "node", "size", "text_hash", "root"), "shingle-groups")
-    members = _with_blocks(write_table(_gather(docs, text_col, words, wanted), "shingle-members"), "root")
+    wanted = write_table(_with_blocks(wanted, "root"), "shingle-groups")
+    members = write_table(_gather(docs, text_col, words, wanted), "shingle-members")
 
     # Chance agreements join large groups of unlike sets, but hardly ever again when the parts are dealt anew.
     large, deal = members.where("blocks > 1"), 0
@@ -333,8 +337,8 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)), pa.array(node)], names=["part", "node"])
 
         again = _share_a_part(map_texts(parts, redeal, "part long, node long"))
-        large = write_table(large.drop("root", "blocks", "block").join(again, "node"), "shingle-members")
-        large = _with_blocks(large, "root")
+        regrouped = _with_blocks(large.select("key", "node", "size").join(again, "node"), "root")
+        large = write_table(regrouped.join(large.select("key", "shingles"), "key"), "shingle-members")
         settled.append(large.where("blocks = 1"))
         large = large.where("blocks > 1")
         before, left = left, large.count()
