@@ -44,27 +44,32 @@ def crime_counts(text_col: str | Column = "crime_reports") -> Column:
         lambda e: F.struct(F.get_json_object(e, "$.type").alias("t"), element_count(e).alias("n")),
     )
     pairs = F.filter(pairs, lambda p: p["t"].isNotNull() & (p["t"] != ""))
-    types = F.array_distinct(F.transform(pairs, lambda p: p["t"]))
-    per_type = F.transform(
-        types,
-        lambda t: F.struct(
-            t.alias("crime_type"),
-            F.aggregate(
-                F.filter(pairs, lambda p: p["t"] == t), F.lit(0).cast("bigint"), lambda acc, p: acc + p["n"]
-            ).alias("count"),
-        ),
-    )
-    return F.filter(per_type, lambda x: x["count"] > 0)
+
+    def totals(pairs: Column) -> Column:
+        per_type = F.transform(
+            F.array_distinct(F.transform(pairs, lambda p: p["t"])),
+            lambda t: F.struct(
+                t.alias("crime_type"),
+                F.aggregate(
+                    F.filter(pairs, lambda p: p["t"] == t), F.lit(0).cast("bigint"), lambda acc, p: acc + p["n"]
+                ).alias("count"),
+            ),
+        )
+        return F.filter(per_type, lambda x: x["count"] > 0)
+
+    # Inside a lambda the parsed pairs are a value; elsewhere each type would parse the report again.
+    return F.transform(F.array(pairs), totals)[0]
 
 
 def explode_crimes(df: DataFrame, text_col: str = "crime_reports", keep: list[str] | None = None) -> DataFrame:
     """One row per (input row, crime type) with the summed positive count.
 
     The per-type sums are computed inside each row's array, so the expansion
-    is a narrow ``explode`` with no shuffle.
+    is a narrow ``explode`` with no shuffle. It is an outer one, as Spark
+    would put a filter before an inner one and so parse each report again.
     """
     keep = keep or []
-    return df.select(*keep, F.inline(crime_counts(text_col)))
+    return df.select(*keep, F.inline_outer(crime_counts(text_col))).where("crime_type is not null")
 
 
 def crime_total(text_col: str = "crime_reports") -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicgrid.operators.outbreak_panel import LABEL, MODEL_FEATURES
+from civicgrid.session import reload_model
 
 FILLED = [f"{c}__f" for c in MODEL_FEATURES]
 SEED = 42
@@ -72,7 +73,7 @@ def fit_forest(train: DataFrame, max_depth: int = 10) -> PipelineModel:
         maxDepth=max_depth, seed=SEED,
     )
     data = with_weights(train, "balanced").withColumn("label_d", F.col(LABEL).cast("double"))
-    return Pipeline(stages=_base_stages() + [rf]).fit(data)
+    return reload_model(train.sparkSession, Pipeline(stages=_base_stages() + [rf]).fit(data))
 
 
 def fit_boosting(train: DataFrame) -> PipelineModel:
@@ -123,7 +124,8 @@ class KernelSVM:
         data = with_weights(self._rff(self.prep.transform(train)), "balanced").withColumn(
             "label_d", F.col(LABEL).cast("double")
         )
-        self.svm = LinearSVC(featuresCol="rff", labelCol="label_d", weightCol="weight", maxIter=100, regParam=0.01).fit(data)
+        svm = LinearSVC(featuresCol="rff", labelCol="label_d", weightCol="weight", maxIter=100, regParam=0.01)
+        self.svm = reload_model(train.sparkSession, svm.fit(data))
         return self
 
     def margin(self, rows: DataFrame, out: str = "raw_score") -> DataFrame:

@@ -8,12 +8,14 @@ that works on the small district-by-week panel, partitioned by district.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicgrid.functions.columns import district_key, num, outbreak_flag, table_stat, week_start
 from civicgrid.functions.crime import explode_crimes
-from civicgrid.session import materialize
+from civicgrid.session import materialize, write_table
 
 KEY = ["district_norm", "week_start"]
 ENV_MEANS = [
@@ -117,13 +119,30 @@ def population_dedupe(population: DataFrame) -> DataFrame:
 
 
 class WeeklySignals:
-    """The four weekly signal sources built once from the raw tables."""
+    """The four weekly signal sources.
+
+    Each is written when it is first needed, so that its raw table is read
+    once, however many steps use it.
+    """
 
     def __init__(self, health: DataFrame, env: DataFrame, requests: DataFrame, safety: DataFrame):
-        self.health = health_weekly(health)
-        self.env = env_weekly(env)
-        self.services = services_weekly(requests)
-        self.crime = crime_weekly(safety)
+        self._health, self._env, self._requests, self._safety = health, env, requests, safety
+
+    @cached_property
+    def health(self) -> DataFrame:
+        return write_table(health_weekly(self._health), "health-weeks")
+
+    @cached_property
+    def env(self) -> DataFrame:
+        return write_table(env_weekly(self._env), "env-weeks")
+
+    @cached_property
+    def services(self) -> DataFrame:
+        return write_table(services_weekly(self._requests), "services-weeks")
+
+    @cached_property
+    def crime(self) -> DataFrame:
+        return write_table(crime_weekly(self._safety), "crime-weeks")
 
     def crime_cells(self) -> DataFrame:
         return self.crime.select(*KEY).distinct()

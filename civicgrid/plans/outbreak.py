@@ -15,7 +15,7 @@ from civicgrid.operators import metrics as MX
 from civicgrid.operators import outbreak_models as OM
 from civicgrid.operators import outbreak_panel as O
 from civicgrid.operators import store
-from civicgrid.session import ensure_checkpoint_dir, materialize
+from civicgrid.session import ensure_checkpoint_dir, materialize, write_table
 from civicgrid.plans.signals import OUTBREAK_CLASS_WEIGHTS_SQL
 from civicgrid.sources.sinks import write_csv
 from civicgrid.sources.tables import Tables
@@ -252,7 +252,7 @@ def scoring_features(health: DataFrame, env: DataFrame, population: DataFrame) -
     The weeks are those of the health reports. A district is left out only if
     a feature is missing from the whole grid.
     """
-    weekly = O.health_weekly(health)
+    weekly = write_table(O.health_weekly(health), "health-weeks")
     people = O.population_dedupe(population)
     weeks = table_stat(weekly, F.sort_array(F.collect_set("week_start")))
     panel = (

@@ -6,7 +6,7 @@ from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from civicgrid.operators.outbreak_panel import MODEL_FEATURES
+from civicgrid.operators.outbreak_panel import MODEL_FEATURES, WeeklySignals
 from civicgrid.operators.outbreaks import alert_followup, followup_by_level, outbreak_episodes
 from civicgrid.plans import signals
 from civicgrid.plans.outbreak import scoring_features
@@ -75,3 +75,11 @@ def test_every_population_district_can_be_scored(spark, sf001):
     assert {r.district_norm for r in rows} == {r.district_norm for r in signals.population_dedupe(spark, sf001).collect()}
     assert len({r.week_start for r in rows}) == 1
     assert all(r[c] is not None for r in rows for c in MODEL_FEATURES)
+
+
+def test_weekly_signals_read_each_table_once(sf001, spark):
+    t = Tables(spark, sf001)
+    weekly = WeeklySignals(t.health, t.env, t.requests, t.safety)
+    raw = {file for table in (t.health, t.env, t.requests, t.safety) for file in table.inputFiles()}
+    assert len(raw) == 4
+    assert not raw & set(weekly.keys().inputFiles())
