@@ -11,6 +11,7 @@ file sink whose checkpoint makes a restart neither repeat nor skip events.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -44,8 +45,17 @@ def read_events(spark: SparkSession, path: str, streaming: bool = True) -> DataF
     return reader.parquet(path)
 
 
-def _body_map() -> Column:
-    return F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>")
+def _from_body(use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of the parsed body and of the map of its fields.
+
+    Both are arguments of a lambda, so a body is parsed once, however many
+    fields are looked up.
+    """
+    def with_fields(parsed: Column) -> Column:
+        fields = F.try_variant_get(parsed, "$", "map<string,variant>")
+        return F.transform(F.array(fields), lambda m: use(parsed, m))[0]
+
+    return F.transform(F.array(F.try_parse_json("body")), with_fields)[0]
 
 
 def _is_numeric(v: Column) -> Column:
@@ -69,16 +79,9 @@ def _feature_value(m: Column, f: str) -> Column:
     )
 
 
-def reject_reason() -> Column:
-    """Why an event body is rejected, or NULL when it is valid.
-
-    Text after the JSON value, or a name that an object has twice, makes a
-    body no JSON.
-    """
+def _reason(parsed: Column, m: Column) -> Column:
     body = F.trim(F.coalesce(F.col("body"), F.lit("")))
-    parsed = F.try_parse_json("body")
     kind = F.schema_of_variant(parsed)
-    m = _body_map()
     bad = F.lit(False)
     for f in MODEL_FEATURES:
         bad = bad | ~F.coalesce(_feature_ok(m, f), F.lit(False))
@@ -91,6 +94,15 @@ def reject_reason() -> Column:
     )
 
 
+def reject_reason() -> Column:
+    """Why an event body is rejected, or NULL when it is valid.
+
+    Text after the JSON value, or a name that an object has twice, makes a
+    body no JSON.
+    """
+    return _from_body(_reason)
+
+
 def with_reason(events: DataFrame) -> DataFrame:
     return events.withColumn("reason", reject_reason())
 
@@ -105,22 +117,27 @@ def dedupe(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def decode(events: DataFrame) -> DataFrame:
-    """Valid events as a district and the 14 model features."""
-    m = _body_map()
-    dist = F.element_at(m, F.lit("district"))
-    district = (
+def _district(m: Column) -> Column:
+    sent = F.element_at(m, F.lit("district"))
+    return (
         F.when(~F.map_contains_key(m, "district"), F.lit("Unknown"))
-        .when(F.is_variant_null(dist), F.lit(None).cast("string"))
-        .otherwise(F.try_variant_get(dist, "$", "string"))
+        .when(F.is_variant_null(sent), F.lit(None).cast("string"))
+        .otherwise(F.try_variant_get(sent, "$", "string"))
     )
-    valid = with_reason(dedupe(events)).where(F.col("reason").isNull())
-    return valid.select(
-        "event_id", "received_at", district.alias("district"),
-        *[_feature_value(m, f).alias(f) for f in MODEL_FEATURES],
-        _sent_text(m, "water_quality_index").alias("__sent_wq"),
-        _sent_text(m, "pm25_level").alias("__sent_pm25"),
+
+
+def decode(events: DataFrame) -> DataFrame:
+    """Valid events as a district and the 14 model features."""
+    read = _from_body(
+        lambda parsed, m: F.struct(
+            _reason(parsed, m).alias("reason"),
+            _district(m).alias("district"),
+            *[_feature_value(m, f).alias(f) for f in MODEL_FEATURES],
+            _sent_text(m, "water_quality_index").alias("__sent_wq"),
+            _sent_text(m, "pm25_level").alias("__sent_pm25"),
+        )
     )
+    return dedupe(events).select("event_id", "received_at", read.alias("read")).where("read.reason is null").select("event_id", "received_at", "read.*").drop("reason")
 
 
 def _sent_text(m: Column, f: str) -> Column:

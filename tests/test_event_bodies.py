@@ -1,6 +1,6 @@
 """Why event bodies are rejected."""
 
-from civicgrid.streaming.score_events import with_reason
+from civicgrid.streaming.score_events import decode, with_reason
 
 
 def test_reasons(spark):
@@ -19,3 +19,10 @@ def test_reasons(spark):
     }
     rows = with_reason(spark.createDataFrame([(b,) for b in bodies], "body string")).collect()
     assert {r.body: r.reason for r in rows} == bodies
+
+
+def test_bodies_are_parsed_once_for_all_features(spark, capsys):
+    events = spark.createDataFrame([(1, None, "s", '{"pm25_level": 1}')], "event_id bigint, received_at timestamp, source string, body string")
+    decode(events).explain()
+    # Once to leave out rejected events, and once for all columns.
+    assert 1 <= capsys.readouterr().out.count("parseJson") <= 2
