@@ -11,7 +11,6 @@ file sink whose checkpoint makes a restart neither repeat nor skip events.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -23,8 +22,6 @@ from civicgrid.operators.outbreak_models import class1
 from civicgrid.operators.outbreak_panel import MODEL_FEATURES
 from civicgrid.sources.tables import schema_of
 
-NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
 HIGH_RISK_ACTIONS = ["Deploy Health Teams", "Sanitation Drive"]
 LOW_RISK_ACTIONS = ["Monitor"]
 ALERT_DESCRIPTION = "ETA: 14 Days (model T+14)"
@@ -45,66 +42,52 @@ def read_events(spark: SparkSession, path: str, streaming: bool = True) -> DataF
     return reader.parquet(path)
 
 
-def _from_body(use: Callable[[Column, Column], Column]) -> Column:
-    """``use`` of the parsed body and of the map of its fields.
+def _number(v: Column) -> Column:
+    """The number that a body's field holds, as a number or as text, and whether the field is ``valid``.
 
-    Both are arguments of a lambda, so a body is parsed once, however many
-    fields are looked up.
+    A missing field counts as 0, and null stays NULL.
     """
-    def with_fields(parsed: Column) -> Column:
-        fields = F.try_variant_get(parsed, "$", "map<string,variant>")
-        return F.transform(F.array(fields), lambda m: use(parsed, m))[0]
-
-    return F.transform(F.array(F.try_parse_json("body")), with_fields)[0]
-
-
-def _is_numeric(v: Column) -> Column:
-    t = F.schema_of_variant(v)
-    return t.isin(*NUMERIC_TYPES) | t.startswith("DECIMAL")
-
+    number = F.try_variant_get(v, "$", "double")
+    valid = v.isNull() | F.is_variant_null(v) | (number.isNotNull() & (F.schema_of_variant(v) != "BOOLEAN"))
+    return F.struct(valid.alias("valid"), F.when(v.isNull(), F.lit(0.0)).otherwise(number).alias("value"))
 
-def _feature_ok(m: Column, f: str) -> Column:
-    v = F.element_at(m, F.lit(f))
-    text_num = (F.schema_of_variant(v) == "STRING") & F.try_variant_get(v, "$", "string").try_cast("double").isNotNull()
-    return (~F.map_contains_key(m, f)) | F.is_variant_null(v) | _is_numeric(v) | text_num
-
-
-def _feature_value(m: Column, f: str) -> Column:
-    v = F.element_at(m, F.lit(f))
-    return (
-        F.when(~F.map_contains_key(m, f), F.lit(0.0))
-        .when(F.is_variant_null(v), F.lit(None).cast("double"))
-        .when(_is_numeric(v), F.try_variant_get(v, "$", "double"))
-        .otherwise(F.try_variant_get(v, "$", "string").try_cast("double"))
-    )
 
+def _read_bodies(events: DataFrame) -> DataFrame:
+    """``events`` with ``sent``: what each body holds, ``features`` in the order of ``MODEL_FEATURES``.
 
-def _reason(parsed: Column, m: Column) -> Column:
-    body = F.trim(F.coalesce(F.col("body"), F.lit("")))
-    kind = F.schema_of_variant(parsed)
-    bad = F.lit(False)
-    for f in MODEL_FEATURES:
-        bad = bad | ~F.coalesce(_feature_ok(m, f), F.lit(False))
-    return (
-        F.when(body.isin("", "{}", "[]"), F.lit("empty"))
-        .when(parsed.isNull() | ~is_whole_json("body"), F.lit("not_json"))
-        .when(~kind.startswith("OBJECT"), F.lit("not_object"))
-        .when(F.size(m) == 0, F.lit("empty"))
-        .when(bad, F.lit("bad_feature"))
+    Columns made by ``explode`` are computed once, however many later columns
+    and filters use them.
+    """
+    parsed = events.select("*", F.explode(F.array(F.try_parse_json("body"))).alias("parsed"))
+    sent = F.struct(
+        F.col("parsed").isNotNull().alias("is_json"),
+        is_whole_json("body").alias("is_whole"),
+        F.array_size(F.map_keys(F.try_variant_get("parsed", "$", "map<string,variant>"))).alias("fields"),
+        F.try_variant_get("parsed", "$.district", "variant").alias("district"),
+        F.transform(F.array(*[F.try_variant_get("parsed", f"$.{f}", "variant") for f in MODEL_FEATURES]), _number).alias("features"),
     )
+    return parsed.select(*events.columns, F.explode(F.array(sent)).alias("sent"))
 
 
-def reject_reason() -> Column:
+def _reason() -> Column:
     """Why an event body is rejected, or NULL when it is valid.
 
     Text after the JSON value, or a name that an object has twice, makes a
     body no JSON.
     """
-    return _from_body(_reason)
+    body = F.trim(F.coalesce(F.col("body"), F.lit("")))
+    return (
+        F.when(body.isin("", "{}", "[]"), F.lit("empty"))
+        .when(~F.col("sent.is_json") | ~F.col("sent.is_whole"), F.lit("not_json"))
+        .when(F.col("sent.fields").isNull(), F.lit("not_object"))
+        .when(F.col("sent.fields") == 0, F.lit("empty"))
+        .when(F.exists("sent.features", lambda f: ~f["valid"]), F.lit("bad_feature"))
+    )
 
 
 def with_reason(events: DataFrame) -> DataFrame:
-    return events.withColumn("reason", reject_reason())
+    """``events`` with the ``reason`` why each is rejected, NULL for valid ones."""
+    return _read_bodies(events).select(*events.columns, _reason().alias("reason"))
 
 
 def dedupe(events: DataFrame) -> DataFrame:
@@ -117,33 +100,30 @@ def dedupe(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def _district(m: Column) -> Column:
-    sent = F.element_at(m, F.lit("district"))
+def _district() -> Column:
+    v = F.col("sent.district")
     return (
-        F.when(~F.map_contains_key(m, "district"), F.lit("Unknown"))
-        .when(F.is_variant_null(sent), F.lit(None).cast("string"))
-        .otherwise(F.try_variant_get(sent, "$", "string"))
+        F.when(v.isNull(), F.lit("Unknown"))
+        .when(F.is_variant_null(v), F.lit(None).cast("string"))
+        .otherwise(F.try_variant_get(v, "$", "string"))
     )
 
 
 def decode(events: DataFrame) -> DataFrame:
     """Valid events as a district and the 14 model features."""
-    read = _from_body(
-        lambda parsed, m: F.struct(
-            _reason(parsed, m).alias("reason"),
-            _district(m).alias("district"),
-            *[_feature_value(m, f).alias(f) for f in MODEL_FEATURES],
-            _sent_text(m, "water_quality_index").alias("__sent_wq"),
-            _sent_text(m, "pm25_level").alias("__sent_pm25"),
-        )
+    return _read_bodies(dedupe(events)).where(_reason().isNull()).select(
+        "event_id",
+        "received_at",
+        _district().alias("district"),
+        *[F.col("sent.features")[i]["value"].alias(f) for i, f in enumerate(MODEL_FEATURES)],
+        _sent_text("water_quality_index").alias("__sent_wq"),
+        _sent_text("pm25_level").alias("__sent_pm25"),
     )
-    return dedupe(events).select("event_id", "received_at", read.alias("read")).where("read.reason is null").select("event_id", "received_at", "read.*").drop("reason")
 
 
-def _sent_text(m: Column, f: str) -> Column:
-    v = F.element_at(m, F.lit(f))
+def _sent_text(f: str) -> Column:
     # A variant drops a number's trailing zeros; the body still has them.
-    return F.when(~F.map_contains_key(m, f) | F.is_variant_null(v), F.lit("None")).otherwise(F.get_json_object("body", f"$.{f}"))
+    return F.coalesce(F.get_json_object("body", f"$.{f}"), F.lit("None"))
 
 
 DECODED_COLUMNS = ["event_id", "received_at", "district", *MODEL_FEATURES]
