@@ -10,7 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from civicgrid.llm import maxent_lm
-from civicgrid.llm.maxent_lm import choices, context_features, fit_maxent, leaf_of, score_texts, tokenise
+from civicgrid.llm.maxent_lm import MaxentModel, aligned, choices, context_features, fit_maxent, leaf_of, score_texts, take_step, tokenise
 
 KIND = "doc_id long, text string, word string"
 
@@ -39,6 +39,31 @@ def test_tokens_and_contexts():
     assert (features[2] != features[1]).any()
 
 
+def test_step_follows_the_slopes():
+    """A step over cache-aligned tables moves every bucket by the sum of its uses' slopes."""
+    rng = np.random.default_rng(3)
+    start = rng.normal(size=(64, maxent_lm.CLASSES)).astype(np.float32)
+    shares = rng.normal(size=(maxent_lm.NODES, maxent_lm.CLASSES)).astype(np.float32)
+    model = MaxentModel(aligned(start), shares, *[None] * 4, 0, 0)
+    squares, touched = aligned(np.full(start.shape, 1e-2, np.float32)), np.zeros(len(start), np.int64)
+    assert model.weights.ctypes.data % 64 == squares.ctypes.data % 64 == 0
+    features = rng.integers(0, 1 << 63, (30, 4)).astype(np.uint64)
+    nodes, chosen = rng.integers(0, maxent_lm.NODES, 30), rng.integers(0, maxent_lm.CLASSES, 30)
+    used = model.buckets(features, nodes)
+    slopes, times = np.zeros(start.shape), np.zeros(len(start), int)
+    for buckets, node, choice in zip(used, nodes, chosen):
+        error = np.exp(shares[node] + start[buckets].sum(axis=0), dtype=float)
+        error /= error.sum()
+        error[choice] -= 1
+        for bucket in buckets:
+            slopes[bucket] += error
+            times[bucket] += 1
+    take_step(model, squares, touched, features, nodes, chosen, 0.1)
+    assert (touched == times).all() and times.max() > 2 and times.min() == 0
+    assert squares == pytest.approx(1e-2 + slopes**2, rel=1e-3)
+    assert model.weights == pytest.approx(start - 0.1 * slopes / np.sqrt(1e-2 + slopes**2), abs=1e-4)
+
+
 @pytest.mark.parametrize("head", [1 << 18, 10])
 def test_scores(spark, monkeypatch, head):
     monkeypatch.setattr(maxent_lm, "HEAD_WORDS", head)
