@@ -8,8 +8,9 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
+from civicgrid.llm import packing
 from civicgrid.llm.packing import SequencePacker, WordEncoder, pack_documents
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -72,6 +73,33 @@ def test_word_by_word_encoding_is_the_tokenizers_own():
         assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@needs_tokenizer
+def test_words_met_often_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 8)
+    encoder, whole, seen = WordEncoder(PATH), Tokenizer.from_file(PATH), []
+
+    class Recorded:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(w for text in texts for w in text.split())
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recorded()
+    for turn in range(40):
+        text = f"Often, läßt слово {'abcdefgh'[turn % 8] * (turn + 1)} {turn}.5"
+        (ids,) = encoder.encode(pa.array([text]))
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert [seen.count(w) for w in ("often", "läßt", "слово")] == [1, 1, 1]
+    assert len(encoder.known) < 8 + 5
+
+
+def test_tokenizer_without_marks_at_word_ends(tmp_path):
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "one": 1, "two": 2, ".": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(str(tmp_path / "words.json"))
+    ids = WordEncoder(str(tmp_path / "words.json")).encode(pa.array(["two one. three", None, "one"]))
+    assert [i.tolist() for i in ids] == [[2, 1, 3, 0], [], [1]]
+
+
 @needs_tokenizer
 def test_table_of_pieces(spark):
     rng = random.Random(5)
